@@ -1,0 +1,124 @@
+"""Per-key issue state machine used by ``replay_issue_state``.
+
+Kept in its own module with no package imports, and registered with
+cloudpickle to be shipped by value, so Python workers can run it without
+the package installed on the executors.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+
+KEY = ["issue_type", "component"]
+
+SCHEMA = T.StructType(
+    [
+        T.StructField("issue_type", T.StringType()),
+        T.StructField("component", T.StringType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("severity", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("first_seen", T.TimestampNTZType()),
+        T.StructField("last_seen", T.TimestampNTZType()),
+        T.StructField("occurrence_count", T.LongType()),
+        T.StructField("resolved", T.BooleanType()),
+        T.StructField("resolved_at", T.TimestampNTZType()),
+        T.StructField("resolved_by", T.StringType()),
+        T.StructField("notes", T.StringType()),
+    ]
+)
+
+
+def replay_key(pdf):
+    """Replay one key's events over its open rows (pandas, one key per call).
+
+    Rows are dicts; a new row has ``id`` None and ``created_at`` set, and
+    ranks above every existing row of the key, and above earlier new rows,
+    when the open row with the greatest (last_seen, id) is chosen.
+    """
+    import pandas as pd
+
+    rows = []
+    events = []
+    for rec in pdf.to_dict("records"):
+        if rec["kind"] == -1:
+            rows.append(
+                {
+                    "id": int(rec["id"]),
+                    "created_at": None,
+                    "severity": rec["severity"],
+                    "description": rec["description"],
+                    "first_seen": rec["first_seen"],
+                    "last_seen": rec["last_seen"],
+                    "occurrence_count": None if pd.isna(rec["occurrence_count"]) else int(rec["occurrence_count"]),
+                    "resolved": False,
+                    "resolved_at": None,
+                    "resolved_by": None,
+                    "notes": None,
+                    "_rank": (0, int(rec["id"])),
+                }
+            )
+        else:
+            events.append(rec)
+    events.sort(key=lambda e: (e["t"], e["kind"], str(e["resolved_by"]), str(e["notes"])))
+    created = 0
+
+    def target():
+        open_rows = [r for r in rows if not r["resolved"]]
+        if not open_rows:
+            return None
+        return max(open_rows, key=lambda r: (r["last_seen"], r["_rank"]))
+
+    for e in events:
+        row = target()
+        if e["kind"] == 0:
+            n = None if pd.isna(e["occurrence_count"]) else int(e["occurrence_count"])
+            if row is None:
+                created += 1
+                rows.append(
+                    {
+                        "id": None,
+                        "created_at": e["t"],
+                        "severity": e["severity"],
+                        "description": e["description"],
+                        "first_seen": e["t"],
+                        "last_seen": e["t"],
+                        "occurrence_count": n,
+                        "resolved": False,
+                        "resolved_at": None,
+                        "resolved_by": None,
+                        "notes": None,
+                        "_rank": (1, created),
+                    }
+                )
+            else:
+                row["occurrence_count"] = (
+                    None if row["occurrence_count"] is None or n is None else row["occurrence_count"] + n
+                )
+                row["severity"] = e["severity"]
+                row["description"] = e["description"]
+                row["last_seen"] = e["t"]
+        elif row is not None:
+            row["resolved"] = True
+            row["resolved_at"] = e["resolved_at"]
+            row["resolved_by"] = e["resolved_by"]
+            row["notes"] = e["notes"]
+    key = pdf.iloc[0]
+    out = pd.DataFrame(
+        [{k: v for k, v in r.items() if k != "_rank"} for r in rows],
+        columns=[f.name for f in SCHEMA.fields if f.name not in KEY],
+    )
+    out.insert(0, "component", key["component"])
+    out.insert(0, "issue_type", key["issue_type"])
+    out["id"] = out["id"].astype("Int64")
+    out["occurrence_count"] = out["occurrence_count"].astype("Int64")
+    return out
+
+
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+
+Each statement runs over the input tables registered as views under their
+names and states the query's result independently of the Spark plan; the
+test suite compares the two.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

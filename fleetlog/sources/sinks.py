@@ -30,3 +30,10 @@ def append(df: DataFrame, path: str, partition_cols: list[str] | None = None) ->
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
