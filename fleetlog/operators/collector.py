@@ -118,16 +118,27 @@ def late_arrivals(entries: DataFrame, late_seconds: int = 120) -> DataFrame:
     )
 
 
-def event_time_disorder(entries: DataFrame) -> DataFrame:
+def event_time_disorder(entries: DataFrame, chunk_bytes: int = 1 << 26) -> DataFrame:
     """Per file: entries whose event time is earlier than the latest event
     time of the file's earlier entries, and the worst such lag in seconds.
 
-    The running maximum is a window per file ordered by byte offset; each
-    file is scanned once in order within one task.
+    The running maximum is computed in two levels so no file has to fit in
+    one task: each file is cut into chunks of ``chunk_bytes`` of byte offsets;
+    a small per-chunk aggregate gives every chunk the maximum of all chunks
+    before it, and a window over each (file, chunk) finishes the scan.
     """
-    w = Window.partitionBy("file_path").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.max("log_timestamp").over(w)
-    marked = entries.select("file_path", "host", "log_timestamp", prior.alias("_prior"))
+    chunked = entries.select(
+        "file_path", "host", "byte_offset", "log_timestamp",
+        F.floor(F.col("byte_offset") / F.lit(chunk_bytes)).alias("_chunk"),
+    )
+    per_chunk = chunked.groupBy("file_path", "_chunk").agg(F.max("log_timestamp").alias("_chunk_max"))
+    before = Window.partitionBy("file_path").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_chunk.select("file_path", "_chunk", F.max("_chunk_max").over(before).alias("_carry"))
+    inside = Window.partitionBy("file_path", "_chunk").orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, -1)
+    marked = chunked.join(carried, ["file_path", "_chunk"]).select(
+        "file_path", "host", "log_timestamp",
+        F.greatest(F.max("log_timestamp").over(inside), F.col("_carry")).alias("_prior"),
+    )
     lag = F.when(F.col("log_timestamp") < F.col("_prior"), whole_seconds(F.col("log_timestamp"), F.col("_prior")))
     return (
         marked.withColumn("_lag", lag)

@@ -37,17 +37,23 @@ def run(query_builder, trigger: dict, checkpoint: str) -> StreamingQuery:
     return query_builder.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def earlier_keys(spark: SparkSession, paths: list[str], keys: list[str], batch_id: int) -> DataFrame | None:
+def earlier_keys(spark: SparkSession, paths: list[str], keys: list[str], batch_id: int,
+                 narrow: tuple[str, list] | None = None) -> DataFrame | None:
     """Keys stored by batches before ``batch_id`` in the given tables.
 
     The tables are partitioned by ``batch_id``, so the filter prunes
     partitions; a replayed batch never sees its own earlier output.
+    ``narrow = (column, values)`` adds an ``isin`` filter that Parquet
+    evaluates against row-group statistics; batches are written sorted on
+    that column, so row groups of other values are skipped unread.
     """
-    parts = [
-        spark.read.parquet(p).filter(F.col("batch_id") < batch_id).select(*keys)
-        for p in paths
-        if path_exists(spark, p)
-    ]
+    def read(p):
+        df = spark.read.parquet(p).filter(F.col("batch_id") < batch_id)
+        if narrow is not None:
+            df = df.filter(F.col(narrow[0]).isin(narrow[1]))
+        return df.select(*keys)
+
+    parts = [read(p) for p in paths if path_exists(spark, p)]
     if not parts:
         return None
     out = parts[0]
@@ -69,8 +75,11 @@ def drop_seen(batch: DataFrame, seen: DataFrame | None, keys: list[str]) -> Data
     return batch.join(present, keys, "left_anti")
 
 
-def write_batch(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Overwrite exactly the partitions this batch produces."""
+def write_batch(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str] | None = None) -> None:
+    """Overwrite exactly the partitions this batch produces, optionally
+    sorting rows within each output file so Parquet statistics are tight."""
+    if sort_cols:
+        df = df.sortWithinPartitions(*sort_cols)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -79,6 +88,13 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     )
 
 
+def distinct_values(df: DataFrame, col: str, limit: int = 10000) -> list | None:
+    """Distinct values of ``col`` in a micro-batch when there are at most
+    ``limit`` of them (the files a batch touches), else None."""
+    rows = df.select(col).distinct().limit(limit + 1).collect()
+    return None if len(rows) > limit else [r[0] for r in rows]
+
+
 def touched_days(df: DataFrame, col: str) -> list:
     """The distinct dates of a batch (a handful per batch), for pruning."""
     return [r[0] for r in df.select(col).distinct().collect() if r[0] is not None]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fleetlog.functions.time import day_of, hour_of
 from fleetlog.operators import analytics, collector, detect, ingest, issues as issue_ops
 from fleetlog.sources.sinks import path_exists
-from fleetlog.streaming.common import drop_seen, earlier_keys, touched_days, write_batch
+from fleetlog.streaming.common import distinct_values, drop_seen, earlier_keys, touched_days, write_batch
 
 POSITION_KEYS = ["file_path", "byte_offset"]
 VIEWS = ("hourly_error_rate", "error_summary", "issues", "progress")
@@ -56,21 +56,25 @@ class LogStream:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = ingest.first_deliveries(ingest.app_log_lines(batch))
-        seen = earlier_keys(spark, [self.paths["log_entries"], self.paths["log_rejects"]], POSITION_KEYS, batch_id)
+        app = ingest.app_log_lines(batch).persist()
+        first = ingest.first_deliveries(app)
+        files = distinct_values(app, "file_path")
+        seen = earlier_keys(spark, [self.paths["log_entries"], self.paths["log_rejects"]], POSITION_KEYS, batch_id,
+                            None if files is None else ("file_path", files))
         fresh = drop_seen(first, seen, POSITION_KEYS)
         parsed = ingest.parse_deliveries(fresh).withColumn("batch_id", F.lit(batch_id)).persist()
         try:
             entries = ingest.accepted(parsed.drop("batch_id")).withColumn("batch_id", F.lit(batch_id))
             entries = entries.withColumn("log_date", day_of(F.col("log_timestamp")))
-            write_batch(entries, self.paths["log_entries"], ["log_date", "batch_id"])
+            write_batch(entries, self.paths["log_entries"], ["log_date", "batch_id"], POSITION_KEYS)
             rejects = ingest.rejected(parsed.drop("batch_id")).withColumn("batch_id", F.lit(batch_id))
-            write_batch(rejects, self.paths["log_rejects"], ["batch_id"])
+            write_batch(rejects, self.paths["log_rejects"], ["batch_id"], POSITION_KEYS)
             if "progress" in self.views:
-                self._progress(spark, ingest.app_log_lines(batch), fresh, batch_id)
+                self._progress(spark, app, fresh, batch_id)
             days = touched_days(entries, "log_date") if set(self.views) - {"progress"} else []
         finally:
             parsed.unpersist()
+            app.unpersist()
         if days and path_exists(spark, self.paths["log_entries"]):
             stored = self.entries(spark, days).select(*ingest.ENTRY_COLUMNS, "log_date")
             if "hourly_error_rate" in self.views:
@@ -140,6 +144,14 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The snapshot of the batch before ``batch_id``.
+
+    Executed batch ids are consecutive, so the previous snapshot is read by
+    its path; only when it is missing are the snapshot names listed.
+    """
+    direct = os.path.join(path, f"batch_id={batch_id - 1}")
+    if batch_id > 0 and path_exists(spark, direct):
+        return spark.read.parquet(direct)
     if not path_exists(spark, path):
         return None
     df = spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
