@@ -16,13 +16,13 @@ count toward several of them:
 
 All four are computed from one grouped aggregation per (batch, component),
 so the entries are scanned and shuffled once, after map-side partial
-aggregation; only the slow-response rule re-aggregates that small result
-per batch. Comparisons are strict and components compare exactly.
+aggregation; only the small aggregate is re-partitioned per batch for the
+slow-response totals. Comparisons are strict and components compare exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.text import fixed
@@ -66,48 +66,40 @@ def rule_counts(
         ),
         F.count_if(slow).alias("slow"),
         F.sum(F.when(slow, rt.cast("bigint"))).alias("slow_ms"),
+        F.count_if(level == F.lit("WARN")).alias("warnings"),
+        F.sum(rt.cast("bigint")).alias("rt_sum"),
+        F.count(rt).alias("rt_count"),
+        F.max(rt).alias("rt_max"),
     )
 
 
-def error_rate_rule(counts: DataFrame, batch_cols: list[str]) -> DataFrame:
-    """``High Error Rate`` rows from :func:`rule_counts`."""
-    errors, total = F.col("errors"), F.col("total")
+def _error_rate_row(errors: Column, total: Column, component: Column) -> Column:
     rate = F.lit(100.0) * errors / total
-    return counts.filter(errors * 10 > total).select(
-        *batch_cols,
+    return F.struct(
         F.lit(HIGH_ERROR_RATE).alias("issue_type"),
         F.when(errors * 5 > total, F.lit("HIGH")).otherwise(F.lit("MEDIUM")).alias("severity"),
         F.concat(
-            F.col("component"), F.lit(" has "), fixed(rate, 1), F.lit("% error rate ("),
+            component, F.lit(" has "), fixed(rate, 1), F.lit("% error rate ("),
             errors.cast("string"), F.lit("/"), total.cast("string"), F.lit(" entries)"),
         ).alias("description"),
-        F.col("component"),
-        errors.alias("occurrence_count"),
+        component.alias("component"),
+        errors.cast("bigint").alias("occurrence_count"),
     )
 
 
-def db_timeout_rule(counts: DataFrame, batch_cols: list[str], database: str = "Database") -> DataFrame:
-    """``Database Timeout`` rows: the batch's ``Database`` group with a timeout."""
-    n = F.col("timeouts")
-    return counts.filter((F.col("component") == F.lit(database)) & (n >= 1)).select(
-        *batch_cols,
+def _timeout_row(n: Column, database: str) -> Column:
+    return F.struct(
         F.lit(DATABASE_TIMEOUT).alias("issue_type"),
         F.when(n > 5, F.lit("CRITICAL")).otherwise(F.lit("HIGH")).alias("severity"),
         F.concat(F.lit("Database timeouts detected: "), n.cast("string"), F.lit(" occurrences")).alias("description"),
         F.lit(database).alias("component"),
-        n.alias("occurrence_count"),
+        n.cast("bigint").alias("occurrence_count"),
     )
 
 
-def slow_response_rule(counts: DataFrame, batch_cols: list[str], blamed: str = "API") -> DataFrame:
-    """``Slow Response Time`` rows: slow entries of all components of a batch."""
-    per_batch = counts.groupBy(*batch_cols).agg(
-        F.sum("slow").alias("n"), F.sum("slow_ms").alias("slow_ms")
-    )
-    n = F.col("n")
-    mean = F.col("slow_ms").cast("double") / n.cast("double")
-    return per_batch.filter(n >= 1).select(
-        *batch_cols,
+def _slow_row(n: Column, slow_ms: Column, blamed: str) -> Column:
+    mean = slow_ms.cast("double") / n.cast("double")
+    return F.struct(
         F.lit(SLOW_RESPONSE).alias("issue_type"),
         F.lit("MEDIUM").alias("severity"),
         F.concat(
@@ -119,37 +111,65 @@ def slow_response_rule(counts: DataFrame, batch_cols: list[str], blamed: str = "
     )
 
 
-def auth_failure_rule(counts: DataFrame, batch_cols: list[str], auth: str = "Auth") -> DataFrame:
-    """``Authentication Failures`` rows: more than five in the ``Auth`` group."""
-    n = F.col("auth_failures")
-    return counts.filter((F.col("component") == F.lit(auth)) & (n > 5)).select(
-        *batch_cols,
+def _auth_row(n: Column, auth: str) -> Column:
+    return F.struct(
         F.lit(AUTH_FAILURES).alias("issue_type"),
         F.lit("HIGH").alias("severity"),
         F.concat(F.lit("Multiple failed authentication attempts: "), n.cast("string"), F.lit(" occurrences")).alias(
             "description"
         ),
         F.lit(auth).alias("component"),
-        n.alias("occurrence_count"),
+        n.cast("bigint").alias("occurrence_count"),
     )
 
 
-RULES = {
-    HIGH_ERROR_RATE: error_rate_rule,
-    DATABASE_TIMEOUT: db_timeout_rule,
-    SLOW_RESPONSE: slow_response_rule,
-    AUTH_FAILURES: auth_failure_rule,
-}
+RULES = [HIGH_ERROR_RATE, DATABASE_TIMEOUT, SLOW_RESPONSE, AUTH_FAILURES]
+
+
+def detect_from_counts(
+    counts: DataFrame,
+    batch_cols: list[str],
+    rules: list[str] | None = None,
+    database: str = "Database",
+    auth: str = "Auth",
+    blamed: str = "API",
+) -> DataFrame:
+    """Rule rows from the per-(batch, component) counts of :func:`rule_counts`.
+
+    One linear plan: a window over each batch's few component rows supplies
+    the batch-wide slow-response totals, and a generator emits each row's
+    firing rules. Branching into one query per rule would make Catalyst push
+    each rule's filter below the aggregation and re-run the whole input four
+    times.
+    """
+    wanted = set(rules or RULES)
+    batch = Window.partitionBy(*batch_cols)
+    comp, errors, total = F.col("component"), F.col("errors"), F.col("total")
+    per_batch = counts.select(
+        "*",
+        F.sum("slow").over(batch).alias("_slow_n"),
+        F.sum("slow_ms").over(batch).alias("_slow_ms"),
+        (F.row_number().over(batch.orderBy(comp)) == 1).alias("_first"),
+    )
+    candidates = []
+    if HIGH_ERROR_RATE in wanted:
+        candidates.append(F.when(errors * 10 > total, _error_rate_row(errors, total, comp)))
+    if DATABASE_TIMEOUT in wanted:
+        n = F.col("timeouts")
+        candidates.append(F.when((comp == F.lit(database)) & (n >= 1), _timeout_row(n, database)))
+    if SLOW_RESPONSE in wanted:
+        n = F.col("_slow_n")
+        candidates.append(F.when(F.col("_first") & (n >= 1), _slow_row(n, F.col("_slow_ms"), blamed)))
+    if AUTH_FAILURES in wanted:
+        n = F.col("auth_failures")
+        candidates.append(F.when((comp == F.lit(auth)) & (n > 5), _auth_row(n, auth)))
+    fired = per_batch.select(*batch_cols, F.explode(F.array(*candidates)).alias("_d"))
+    return fired.filter(F.col("_d").isNotNull()).select(*batch_cols, "_d.*")
 
 
 def detect(entries: DataFrame, batch_cols: list[str], rules: list[str] | None = None) -> DataFrame:
-    """Run the rules (all four by default, in rule order) over every batch."""
-    counts = rule_counts(entries, batch_cols)
-    parts = [RULES[name](counts, batch_cols) for name in (rules or list(RULES))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Run the rules (all four by default) over every batch."""
+    return detect_from_counts(rule_counts(entries, batch_cols), batch_cols, rules)
 
 
 def with_daily_batch(entries: DataFrame) -> DataFrame:
@@ -157,10 +177,19 @@ def with_daily_batch(entries: DataFrame) -> DataFrame:
     return entries.withColumn("batch_day", day_of(F.col("log_timestamp")))
 
 
+def daily_counts(entries: DataFrame) -> DataFrame:
+    """Rule counts per (calendar day, component)."""
+    return rule_counts(with_daily_batch(entries), ["batch_day"])
+
+
+def daily_detections_from_counts(counts: DataFrame, rules: list[str] | None = None) -> DataFrame:
+    d = detect_from_counts(counts, ["batch_day"], rules)
+    return d.select("batch_day", next_midnight(F.col("batch_day")).alias("detected_at"), *DETECTION_FIELDS)
+
+
 def daily_detections(entries: DataFrame, rules: list[str] | None = None) -> DataFrame:
     """Detections per calendar day, stamped at the following midnight."""
-    d = detect(with_daily_batch(entries), ["batch_day"], rules)
-    return d.select("batch_day", next_midnight(F.col("batch_day")).alias("detected_at"), *DETECTION_FIELDS)
+    return daily_detections_from_counts(daily_counts(entries), rules)
 
 
 def poll_start(read_at: Column, seconds: int = 5) -> Column:

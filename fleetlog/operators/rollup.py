@@ -13,19 +13,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlog.functions.time import as_of_literal, day_of
+from fleetlog.operators import detect
 from fleetlog.operators.analytics import exact_mean, error_share, linear_score
 
 
-def daily_health_reports(entries: DataFrame, metrics: DataFrame, detections: DataFrame) -> DataFrame:
-    """One row per date with entries or metrics."""
-    logs = entries.groupBy(day_of(F.col("log_timestamp")).alias("report_date")).agg(
-        F.count(F.lit(1)).alias("total_log_entries"),
-        F.count_if(F.col("log_level") == "ERROR").alias("total_errors"),
-        F.count_if(F.col("log_level") == "WARN").alias("total_warnings"),
+def daily_health_reports(entries: DataFrame, metrics: DataFrame, detections: DataFrame | None = None) -> DataFrame:
+    """One row per date with entries or metrics.
+
+    The log side and the detections both come from one aggregation of the
+    entries per (day, component); without ``detections`` they are derived
+    from it, so the entries are read and shuffled once.
+    """
+    counts = detect.daily_counts(entries)
+    if detections is None:
+        detections = detect.daily_detections_from_counts(counts)
+    logs = counts.groupBy(F.col("batch_day").alias("report_date")).agg(
+        F.sum("total").alias("total_log_entries"),
+        F.sum("errors").alias("total_errors"),
+        F.sum("warnings").alias("total_warnings"),
         F.round(
-            F.try_divide(F.sum("response_time").cast("decimal(38,0)"), F.count("response_time").cast("decimal(38,0)")), 0
+            F.try_divide(F.sum("rt_sum").cast("decimal(38,0)"), F.sum("rt_count").cast("decimal(38,0)")), 0
         ).cast("int").alias("avg_response_time"),
-        F.max("response_time").alias("max_response_time"),
+        F.max("rt_max").alias("max_response_time"),
     )
     res = metrics.groupBy(day_of(F.col("metric_timestamp")).alias("report_date")).agg(
         F.round(exact_mean("cpu_usage"), 2).cast("double").alias("avg_cpu_usage"),

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.functions.time import day_of
+from fleetlog.functions.time import day_of, trailing
 from fleetlog.operators import (
     analytics,
     collector,
@@ -119,7 +119,7 @@ def init_tables(spark: SparkSession, d: str) -> DataFrame:
     tables.issues(spark, d).select(*issue_ops.ISSUE_COLUMNS).write.mode("overwrite").parquet(paths["issues"])
     entries = jobs.read_entries(spark, ingest_paths["log_entries"])
     metrics = spark.read.parquet(metric_paths["system_metrics"]).select(*metric_ops.METRIC_COLUMNS)
-    reports = rollup.daily_health_reports(entries, metrics, detect.daily_detections(entries))
+    reports = rollup.daily_health_reports(entries, metrics)
     reports.write.mode("overwrite").parquet(paths["health_reports"])
     parts = []
     for name, path in [("log_entries", ingest_paths["log_entries"]), ("system_metrics", metric_paths["system_metrics"]),
@@ -299,15 +299,27 @@ def host_error_summary(spark: SparkSession, d: str, as_of: str | None = None) ->
 
 
 def health_report(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
-    return report.health_report(_entries(spark, d), _metrics(spark, d), tables.issues(spark, d),
-                                resolve_as_of(spark, as_of))
+    """The six-section report, written to the run directory and read back.
+
+    Every section reads the last 24 hours, so that slice of entries and
+    metrics is computed once and cached while the report is assembled.
+    """
+    as_of = resolve_as_of(spark, as_of)
+    entries = analytics.in_window(_entries(spark, d), as_of, 24).persist()
+    metrics = _metrics(spark, d).filter(trailing(F.col("metric_timestamp"), as_of, 24)).persist()
+    path = os.path.join(run_dir(spark, "health_report"), "report")
+    try:
+        report.health_report(entries, metrics, tables.issues(spark, d), as_of).write.parquet(path)
+    finally:
+        entries.unpersist()
+        metrics.unpersist()
+    return spark.read.parquet(path).orderBy("section", "position")
 
 
 def daily_health_reports(spark: SparkSession, d: str) -> DataFrame:
     """Daily rollup; writes the reports table overwriting only the dates it
     recomputes, and returns it."""
-    entries = _entries(spark, d)
-    reports = rollup.daily_health_reports(entries, _metrics(spark, d), detect.daily_detections(entries))
+    reports = rollup.daily_health_reports(_entries(spark, d), _metrics(spark, d))
     path = os.path.join(run_dir(spark, "daily_health_reports"), "health_reports")
     jobs.write_daily_reports(reports, path)
     stored = spark.read.parquet(path)
