@@ -1,0 +1,32 @@
+"""Read or write the tables through JDBC, for deployments that keep them in
+an existing relational database. Thin wrappers over Spark's JDBC source;
+the driver jar must be on the classpath."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int | None = None) -> DataFrame:
+    """A table over JDBC, read in ``partitions`` parallel ranges of
+    ``partition_column`` when given."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower))
+                  .option("upperBound", str(upper)).option("numPartitions", str(partitions)))
+    return reader.load()
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+                batch_size: int = 10000) -> None:
+    """Append ``df`` to a JDBC table in batched inserts, one transaction per
+    partition."""
+    writer = df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
+    writer = writer.option("batchsize", str(batch_size))
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()

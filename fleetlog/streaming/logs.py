@@ -172,3 +172,14 @@ def start_log_stream(lines: DataFrame, out_dir: str, checkpoint: str, views: tup
     writer = lines.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
     query = writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
     return job, query
+
+
+def start_directory_stream(spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str,
+                           views: tuple[str, ...] = VIEWS, pattern: str = "app*.log", trigger: dict | None = None):
+    """Tail the application log files under ``log_dir`` (files growing in
+    place) and run the log stream over them."""
+    from fleetlog.sources.logfiles import register
+
+    register(spark)
+    lines = spark.readStream.format("fleetlog_logfiles").option("path", log_dir).option("pattern", pattern).load()
+    return start_log_stream(lines, out_dir, checkpoint, views, trigger)
