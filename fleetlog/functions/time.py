@@ -32,6 +32,17 @@ def trailing(ts: Column, as_of: str | _dt.datetime | None, hours: int) -> Column
     return (ts > end - F.make_dt_interval(F.lit(0), F.lit(hours))) & (ts <= end)
 
 
+def trailing_dates(date: Column, as_of: str | _dt.datetime | None, hours: int) -> Column:
+    """The dates a trailing window can touch, for pruning date partitions.
+
+    Catalyst does not derive a partition filter from a filter on the
+    timestamp, so tables partitioned by event date get this one as well.
+    """
+    end = as_of_literal(as_of)
+    start = end - F.make_dt_interval(F.lit(0), F.lit(hours))
+    return (date >= F.to_date(start)) & (date <= F.to_date(end))
+
+
 def hour_of(ts: Column) -> Column:
     """Truncate to the hour, keeping ``timestamp_ntz``."""
     return F.date_trunc("hour", ts).cast("timestamp_ntz")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlog.functions.numeric import percent
-from fleetlog.functions.time import hour_of, trailing
+from fleetlog.functions.time import hour_of, trailing, trailing_dates
 
 TS = "log_timestamp"
 MTS = "metric_timestamp"
@@ -36,8 +36,20 @@ def is_error() -> Column:
     return F.col("log_level") == F.lit("ERROR")
 
 
-def in_window(entries: DataFrame, as_of, hours: int = 24, ts: str = TS) -> DataFrame:
-    return entries.filter(trailing(F.col(ts), as_of, hours))
+DATE_PARTITIONS = {TS: "log_date", MTS: "metric_date"}
+
+
+def in_window(rows: DataFrame, as_of, hours: int = 24, ts: str = TS) -> DataFrame:
+    """Rows with ``as_of - hours < ts <= as_of``.
+
+    On a stored table partitioned by date (``log_date``/``metric_date``) the
+    matching date filter is added, so only the touched partitions are read.
+    """
+    out = rows.filter(trailing(F.col(ts), as_of, hours))
+    date_col = DATE_PARTITIONS.get(ts)
+    if date_col in rows.columns:
+        out = out.filter(trailing_dates(F.col(date_col), as_of, hours))
+    return out
 
 
 def error_summary(entries: DataFrame, as_of, hours: int = 24) -> DataFrame:
@@ -121,7 +133,7 @@ def database_problems(entries: DataFrame, as_of, hours: int = 24, k: int = 20, c
 
 def hourly_resources(metrics: DataFrame, as_of, hours: int = 24) -> DataFrame:
     """Fleet CPU, memory and disk per hour, newest first, means unrounded."""
-    win = metrics.filter(trailing(F.col(MTS), as_of, hours))
+    win = in_window(metrics, as_of, hours, MTS)
     return (
         win.groupBy(hour_of(F.col(MTS)).alias("hour"))
         .agg(
@@ -141,7 +153,7 @@ def _log_window_counts(entries: DataFrame, as_of, hours: int, group: list[str])
 
 
 def _metric_window_means(metrics: DataFrame, as_of, hours: int, group: list[str]) -> DataFrame:
-    win = metrics.filter(trailing(F.col(MTS), as_of, hours))
+    win = in_window(metrics, as_of, hours, MTS)
     return win.groupBy(*group).agg(
         mean_double("cpu_usage").alias("cpu"),
         mean_double("memory_usage").alias("mem"),

@@ -21,7 +21,7 @@ TS = "log_timestamp"
 
 def resource_summary(metrics: DataFrame, as_of, hours: int = 24) -> DataFrame:
     """Mean and peak CPU, memory and disk, rounded to 1 decimal half up."""
-    win = metrics.filter(trailing(F.col("metric_timestamp"), as_of, hours))
+    win = analytics.in_window(metrics, as_of, hours, "metric_timestamp")
     aggs = []
     for col, name in [("cpu_usage", "cpu"), ("memory_usage", "memory"), ("disk_usage", "disk")]:
         aggs.append(F.round(analytics.exact_mean(col), 1).cast("double").alias(f"{name}_avg"))
@@ -32,7 +32,7 @@ def resource_summary(metrics: DataFrame, as_of, hours: int = 24) -> DataFrame:
 def log_statistics(entries: DataFrame, as_of, hours: int = 24) -> DataFrame:
     """Entries, errors and warnings with percentages to 1 decimal; with no
     entries the total is 0 and the rest NULL."""
-    win = entries.filter(trailing(F.col(TS), as_of, hours))
+    win = analytics.in_window(entries, as_of, hours)
     counted = win.agg(
         F.count(F.lit(1)).alias("total_logs"),
         F.count_if(F.col("log_level") == "ERROR").alias("_errors"),
@@ -53,7 +53,7 @@ def log_statistics(entries: DataFrame, as_of, hours: int = 24) -> DataFrame:
 def top_errors(entries: DataFrame, as_of, hours: int = 24, k: int = 5, width: int = 60) -> DataFrame:
     """The ``k`` most frequent (component, full message) error groups, ranked,
     with the message shown cut to ``width`` characters."""
-    errs = entries.filter(trailing(F.col(TS), as_of, hours) & (F.col("log_level") == "ERROR"))
+    errs = analytics.in_window(entries, as_of, hours).filter(F.col("log_level") == "ERROR")
     top = (
         errs.groupBy("component", "message")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -69,7 +69,7 @@ def top_errors(entries: DataFrame, as_of, hours: int = 24, k: int = 5, width: in
 
 def performance_summary(entries: DataFrame, as_of, hours: int = 24) -> DataFrame:
     """Requests, mean (rounded half up to whole ms) and maximum per component."""
-    timed = entries.filter(trailing(F.col(TS), as_of, hours) & F.col("response_time").isNotNull())
+    timed = analytics.in_window(entries, as_of, hours).filter(F.col("response_time").isNotNull())
     mean = F.try_divide(F.sum("response_time").cast("decimal(38,0)"), F.count(F.lit(1)).cast("decimal(38,0)"))
     return (
         timed.groupBy("component")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions.numeric import percent
 from fleetlog.functions.time import day_of, hour_of, trailing
-from fleetlog.operators.analytics import is_error, mean_double
+from fleetlog.operators.analytics import in_window, is_error, mean_double
 
 TS = "log_timestamp"
 
@@ -109,7 +109,7 @@ def user_activity_summary(entries: DataFrame) -> DataFrame:
 
 
 def host_error_summary(entries: DataFrame, as_of, hours: int = 24) -> DataFrame:
-    errs = entries.filter(trailing(F.col(TS), as_of, hours) & is_error())
+    errs = in_window(entries, as_of, hours).filter(is_error())
     return errs.groupBy("host", "component").agg(
         F.count(F.lit(1)).alias("error_count"),
         F.count_distinct("message").alias("unique_errors"),

@@ -34,3 +34,20 @@ def test_retention_prunes_date_partitions(spark):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(log_date" in plan or "PartitionFilters" in plan
     assert df.filter("log_timestamp < '2026-03-02'").count() == 0
+
+
+def test_window_queries_prune_stored_date_partitions(spark, tmp_root):
+    import os
+
+    from fleetlog.operators import analytics, ingest
+    from fleetlog.plans import jobs
+    from fleetlog.sources import tables
+
+    out = os.path.join(tmp_root, "stored")
+    paths = jobs.ingest_logs_job(tables.log_lines(spark, tables_dir("sf0.001")), out)
+    stored = spark.read.parquet(paths["log_entries"])
+    df = analytics.error_summary(stored, "2026-03-09 00:00:00")
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(log_date" in plan
+    raw = analytics.error_summary(ingest.ingest_entries(tables.log_lines(spark, tables_dir("sf0.001"))), "2026-03-09 00:00:00")
+    assert sorted(df.collect()) == sorted(raw.collect())
