@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetlog.functions import logline
 from fleetlog.functions.text import strip_ws
 from fleetlog.functions.text import directory, file_name
+from fleetlog.operators.selection import keep_where
 
 DELIVERY_COLUMNS = ["host", "file_path", "byte_offset", "read_at"]
 ENTRY_FIELDS = [
@@ -102,27 +103,15 @@ def parse_deliveries(lines: DataFrame, trim_component: bool = True) -> DataFrame
     return typed.select(*DELIVERY_COLUMNS, "value", *ENTRY_FIELDS, reason.alias("reject_reason"))
 
 
-def _keep_where(parsed: DataFrame, cond: Column, cols: list[Column]) -> DataFrame:
-    """Rows of ``parsed`` meeting ``cond``, projected to ``cols``.
-
-    A plain ``filter`` here would be pushed below the parse projections with
-    every parsed expression inlined into the predicate, parsing each line
-    twice. Emitting the kept rows through a generator (``inline`` of a one-
-    or zero-element array) evaluates the parse once and keeps later filters
-    above it.
-    """
-    return parsed.select(F.inline(F.when(cond, F.array(F.struct(*cols)))))
-
-
 def accepted(parsed: DataFrame) -> DataFrame:
     """Accepted rows of :func:`parse_deliveries` in entry layout."""
-    return _keep_where(parsed, F.col("reject_reason").isNull(), [F.col(c) for c in ENTRY_COLUMNS])
+    return keep_where(parsed, F.col("reject_reason").isNull(), [F.col(c) for c in ENTRY_COLUMNS])
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """Rejected rows of :func:`parse_deliveries`, raw line kept unchanged."""
     cols = [F.col(c) for c in ("file_path", "byte_offset", "read_at", "value")] + [F.col("reject_reason").alias("reason")]
-    return _keep_where(parsed, F.col("reject_reason").isNotNull(), cols)
+    return keep_where(parsed, F.col("reject_reason").isNotNull(), cols)
 
 
 def parse_logs(lines: DataFrame, trim_component: bool = True) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions import probes
 from fleetlog.functions.time import second_of
+from fleetlog.operators.selection import keep_where
 
 SAMPLE_COLUMNS = ["host", "sampled_at", "cpu_line", "mem_line", "df_line", "ps_lines", "uptime_line"]
 METRIC_COLUMNS = [
@@ -64,14 +65,24 @@ def parse_samples(samples: DataFrame) -> DataFrame:
     return with_mem.withColumn("reason", reason)
 
 
+def valid(parsed: DataFrame) -> DataFrame:
+    """Metric rows of the valid samples of :func:`parse_samples`."""
+    return keep_where(parsed, F.col("reason").isNull(), [F.col(c) for c in METRIC_COLUMNS])
+
+
+def invalid(parsed: DataFrame) -> DataFrame:
+    """Raw columns and reason of the invalid samples of :func:`parse_samples`."""
+    return keep_where(parsed, F.col("reason").isNotNull(), [F.col(c) for c in SAMPLE_COLUMNS + ["reason"]])
+
+
 def normalize_metrics(samples: DataFrame) -> DataFrame:
     """Typed metric rows of the valid distinct samples."""
-    return parse_samples(samples).filter(F.col("reason").isNull()).select(*METRIC_COLUMNS)
+    return valid(parse_samples(samples))
 
 
 def metric_rejects(samples: DataFrame) -> DataFrame:
     """Distinct samples that cannot become metric rows, raw columns unchanged."""
-    return parse_samples(samples).filter(F.col("reason").isNotNull()).select(*SAMPLE_COLUMNS, "reason")
+    return invalid(parse_samples(samples))
 
 
 ALERT_TYPES = {"cpu": "High CPU Usage", "memory": "High Memory Usage", "disk": "High Disk Usage"}

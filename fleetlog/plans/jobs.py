@@ -49,9 +49,9 @@ def ingest_metrics_job(samples: DataFrame, out_dir: str) -> dict[str, str]:
     try:
         metrics_path = os.path.join(out_dir, "system_metrics")
         rejects_path = os.path.join(out_dir, "metric_rejects")
-        good = parsed.filter(F.col("reason").isNull()).select(*metric_ops.METRIC_COLUMNS)
+        good = metric_ops.valid(parsed)
         write_partitions(good.withColumn("metric_date", day_of(F.col("metric_timestamp"))), metrics_path, ["metric_date"])
-        bad = parsed.filter(F.col("reason").isNotNull()).select(*metric_ops.SAMPLE_COLUMNS, "reason")
+        bad = metric_ops.invalid(parsed)
         write_partitions(bad, rejects_path, ["reason"])
     finally:
         parsed.unpersist()
