@@ -58,6 +58,16 @@ def head_field(head: Column, index: int) -> Column:
     return F.regexp_extract(head, HEAD_FIELDS, index)
 
 
+def head_fields(head: Column) -> Column:
+    """``[timestamp text, level, bracket text]`` of a matched head.
+
+    One rewrite of the head to ``ts]level]bracket`` and a split on ``]``
+    replace three separate extractions; none of the three fields can
+    contain ``]``. An unmatched (empty) head gives ``['']``.
+    """
+    return F.split(F.regexp_replace(head, HEAD_FIELDS, "$1]$2]$3"), "]", 3)
+
+
 def message_of(line: Column, head: Column) -> Column:
     """The rest of the line after its head, up to any ``'\\n'``."""
     return F.substring_index(F.substring(line, F.length(head) + 1, 1 << 30), "\n", 1)

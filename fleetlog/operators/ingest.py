@@ -74,13 +74,14 @@ def parse_deliveries(lines: DataFrame, trim_component: bool = True) -> DataFrame
     col = F.col
     stripped = lines.select(*DELIVERY_COLUMNS, "value", strip_ws(col("value")).alias("_line"))
     headed = stripped.withColumn("_head", logline.head_of(col("_line")))
-    split = headed.select(
+    fields = headed.select("*", logline.head_fields(col("_head")).alias("_fields"))
+    split = fields.select(
         *DELIVERY_COLUMNS,
         "value",
         (col("_head") != F.lit("")).alias("_matched"),
-        logline.head_field(col("_head"), 1).alias("_ts"),
-        logline.head_field(col("_head"), 2).alias("log_level"),
-        logline.head_field(col("_head"), 3).alias("_bracket"),
+        F.get(col("_fields"), 0).alias("_ts"),
+        F.get(col("_fields"), 1).alias("log_level"),
+        F.get(col("_fields"), 2).alias("_bracket"),
         logline.message_of(col("_line"), col("_head")).alias("message"),
     )
     digits = split.select(

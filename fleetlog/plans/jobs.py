@@ -29,7 +29,9 @@ def ingest_logs_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
     try:
         entries_path = os.path.join(out_dir, "log_entries")
         rejects_path = os.path.join(out_dir, "log_rejects")
-        entries = ingest.accepted(parsed).withColumn("log_date", day_of(F.col("log_timestamp")))
+        entries = ingest.accepted(parsed).withColumn("created_at", F.localtimestamp()).withColumn(
+            "log_date", day_of(F.col("log_timestamp"))
+        )
         write_partitions(entries, entries_path, ["log_date"])
         write_partitions(ingest.rejected(parsed), rejects_path, ["reason"])
     finally:
@@ -50,7 +52,8 @@ def ingest_metrics_job(samples: DataFrame, out_dir: str) -> dict[str, str]:
         metrics_path = os.path.join(out_dir, "system_metrics")
         rejects_path = os.path.join(out_dir, "metric_rejects")
         good = metric_ops.valid(parsed)
-        write_partitions(good.withColumn("metric_date", day_of(F.col("metric_timestamp"))), metrics_path, ["metric_date"])
+        stamped = good.withColumn("created_at", F.localtimestamp())
+        write_partitions(stamped.withColumn("metric_date", day_of(F.col("metric_timestamp"))), metrics_path, ["metric_date"])
         bad = metric_ops.invalid(parsed)
         write_partitions(bad, rejects_path, ["reason"])
     finally:
@@ -65,8 +68,9 @@ def write_detections(detections: DataFrame, path: str) -> str:
 
 
 def write_daily_reports(reports: DataFrame, path: str) -> str:
-    """Overwrite only the report dates present in ``reports``."""
-    write_partitions(reports, path, ["report_date"])
+    """Overwrite only the report dates present in ``reports``, stamped with
+    the generation time."""
+    write_partitions(reports.withColumn("generated_at", F.localtimestamp()), path, ["report_date"])
     return path
 
 
@@ -79,7 +83,9 @@ def resume_ingest_job(lines: DataFrame, positions: DataFrame, entries_path: str,
     nothing twice.
     """
     spark = lines.sparkSession
-    fresh = ingest.resume_entries(lines, positions).withColumn("log_date", day_of(F.col("log_timestamp")))
+    fresh = ingest.resume_entries(lines, positions).withColumn("created_at", F.localtimestamp()).withColumn(
+        "log_date", day_of(F.col("log_timestamp"))
+    )
     if path_exists(spark, entries_path):
         stored = spark.read.parquet(entries_path).select("file_path", "byte_offset")
         fresh = fresh.join(stored, ["file_path", "byte_offset"], "left_anti")

@@ -120,7 +120,7 @@ def init_tables(spark: SparkSession, d: str) -> DataFrame:
     entries = jobs.read_entries(spark, ingest_paths["log_entries"])
     metrics = spark.read.parquet(metric_paths["system_metrics"]).select(*metric_ops.METRIC_COLUMNS)
     reports = rollup.daily_health_reports(entries, metrics)
-    reports.write.mode("overwrite").parquet(paths["health_reports"])
+    reports.withColumn("generated_at", F.localtimestamp()).write.mode("overwrite").parquet(paths["health_reports"])
     parts = []
     for name, path in [("log_entries", ingest_paths["log_entries"]), ("system_metrics", metric_paths["system_metrics"]),
                        ("issues", paths["issues"]), ("health_reports", paths["health_reports"])]:
@@ -323,7 +323,7 @@ def daily_health_reports(spark: SparkSession, d: str) -> DataFrame:
     path = os.path.join(run_dir(spark, "daily_health_reports"), "health_reports")
     jobs.write_daily_reports(reports, path)
     stored = spark.read.parquet(path)
-    return stored.select("report_date", *[c for c in reports.columns if c != "report_date"])
+    return stored.select("report_date", *[c for c in reports.columns if c != "report_date"])  # generated_at left out
 
 
 def apply_retention(spark: SparkSession, d: str, as_of: str | None = None, days: int = 7) -> DataFrame:

@@ -19,7 +19,8 @@ LOG_LINES = _struct(("host", S, False), ("file_path", S, False), ("byte_offset",
 LOG_ENTRIES = _struct(
     ("host", S, True), ("file_path", S, True), ("byte_offset", L, True), ("read_at", TS, True),
     ("log_timestamp", TS, False), ("log_level", S, False), ("component", S, False), ("message", S, False),
-    ("response_time", I, True), ("error_code", S, True), ("user_id", I, True), ("log_date", D, False),
+    ("response_time", I, True), ("error_code", S, True), ("user_id", I, True), ("created_at", TS, True),
+    ("log_date", D, False),
 )
 
 LOG_REJECTS = _struct(("file_path", S, True), ("byte_offset", L, True), ("read_at", TS, True),
@@ -33,7 +34,7 @@ SYSTEM_METRICS = _struct(
     ("host", S, True), ("metric_timestamp", TS, False), ("cpu_usage", PCT, False), ("memory_usage", PCT, False),
     ("memory_total_mb", I, False), ("memory_used_mb", I, False), ("disk_usage", PCT, False),
     ("disk_total_gb", I, False), ("disk_used_gb", I, False), ("active_processes", I, False),
-    ("load_average", LOAD, True), ("metric_date", D, False),
+    ("load_average", LOAD, True), ("created_at", TS, True), ("metric_date", D, False),
 )
 
 ISSUES = _struct(
@@ -52,7 +53,7 @@ HEALTH_REPORTS = _struct(
     ("total_warnings", L, True), ("avg_cpu_usage", T.DoubleType(), True), ("max_cpu_usage", PCT, True),
     ("avg_memory_usage", T.DoubleType(), True), ("max_memory_usage", PCT, True),
     ("avg_response_time", I, True), ("max_response_time", I, True), ("critical_issues_count", L, True),
-    ("high_issues_count", L, True), ("system_health_score", I, True),
+    ("high_issues_count", L, True), ("system_health_score", I, True), ("generated_at", TS, True),
 )
 
 # The four stored tables, with the column each is partitioned by (if any).
