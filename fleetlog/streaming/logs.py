@@ -20,6 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlog.functions.numeric import percent
 from fleetlog.functions.time import day_of, hour_of
 from fleetlog.operators import analytics, collector, detect, ingest, issues as issue_ops
 from fleetlog.sources.sinks import path_exists
@@ -183,3 +184,28 @@ def start_directory_stream(spark: SparkSession, log_dir: str, out_dir: str, chec
     register(spark)
     lines = spark.readStream.format("fleetlog_logfiles").option("path", log_dir).option("pattern", pattern).load()
     return start_log_stream(lines, out_dir, checkpoint, views, trigger)
+
+
+def windowed_error_rate(lines: DataFrame, lateness: str = "2 minutes", window: str = "1 hour") -> DataFrame:
+    """Hourly error rate by event time with bounded streaming state.
+
+    A dashboard feed built from Structured Streaming's own state: an
+    event-time watermark ``lateness`` behind the latest event time,
+    re-deliveries dropped within that watermark, and tumbling ``window``
+    aggregates emitted (append mode) once the watermark passes their end.
+    Unlike the exact views of :class:`LogStream`, entries arriving later
+    than ``lateness`` are dropped, which keeps the state to the open windows.
+    """
+    entries = ingest.accepted(ingest.parse_deliveries(ingest.app_log_lines(lines)))
+    # Watermarks need a zoned timestamp; the window start is cast back.
+    timed = entries.withColumn("_event", F.col("log_timestamp").cast("timestamp")).withWatermark("_event", lateness)
+    unique = timed.dropDuplicatesWithinWatermark(POSITION_KEYS)
+    counts = unique.groupBy(F.window("_event", window).alias("_w")).agg(
+        F.count(F.lit(1)).alias("total_logs"), F.count_if(analytics.is_error()).alias("errors")
+    )
+    return counts.select(
+        F.col("_w.start").cast("timestamp_ntz").alias("hour"),
+        "total_logs",
+        "errors",
+        percent(F.col("errors"), F.col("total_logs"), 2).alias("error_rate_percent"),
+    )

@@ -98,3 +98,26 @@ def test_metric_stream_equals_batch(spark):
         "host", "metric", "day", "issue_type", "severity", "samples", "over_warning", "over_critical", "peak")
     assert _same(alerts, metric_ops.resource_alerts(metric_ops.normalize_metrics(samples),
                                                     tables.alert_thresholds(spark, d)))
+
+
+def test_windowed_error_rate_emits_closed_hours(spark):
+    from fleetlog.operators import analytics
+    from fleetlog.streaming.logs import windowed_error_rate
+
+    d = tables_dir("sf0.001")
+    lines = tables.log_lines(spark, d)
+    work = tempfile.mkdtemp(prefix="fleetlog-wm-")
+    stream = parquet_stream(spark, tables.table_path(d, "log_lines"), lines.schema)
+    out = os.path.join(work, "out")
+    q = (windowed_error_rate(stream).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", os.path.join(work, "ckpt")).outputMode("append")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(out)
+    entries = ingest.ingest_entries(lines)
+    last = entries.agg(F.max("log_timestamp")).first()[0]
+    exact = (entries.groupBy(F.date_trunc("hour", "log_timestamp").cast("timestamp_ntz").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("total_logs"), F.count_if(analytics.is_error()).alias("errors")))
+    closed = exact.filter(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.lit(last) - F.expr("INTERVAL 2 MINUTES"))
+    assert got.count() > 0
+    assert _same(got.select("hour", "total_logs", "errors"), closed)
