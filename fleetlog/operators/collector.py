@@ -150,3 +150,23 @@ def event_time_disorder(entries: DataFrame, chunk_bytes: int = 1 << 26) -> DataF
             F.coalesce(F.max("_lag"), F.lit(0)).cast("bigint").alias("worst_lag_seconds"),
         )
     )
+
+
+def host_silence(lines: DataFrame, min_gap_minutes: int = 15) -> DataFrame:
+    """Stretches of at least ``min_gap_minutes`` whole minutes in which a host
+    delivered no line, between two minutes in which it did.
+
+    Deliveries are first reduced to the distinct minutes each host was heard
+    from, so the per-host ordering runs over at most one row per minute of
+    the period, however many lines the host sends.
+    """
+    minutes = lines.select("host", F.date_trunc("minute", F.col("read_at")).cast("timestamp_ntz").alias("minute")).distinct()
+    w = Window.partitionBy("host").orderBy("minute")
+    gaps = minutes.select("host", F.lag("minute").over(w).alias("_last"), F.col("minute").alias("heard_again"))
+    silent = F.timestamp_diff("MINUTE", F.col("_last"), F.col("heard_again")) - F.lit(1)
+    return gaps.filter(silent >= F.lit(min_gap_minutes)).select(
+        "host",
+        (F.col("_last") + F.expr("INTERVAL 1 MINUTE")).alias("silent_from"),
+        "heard_again",
+        silent.cast("bigint").alias("silent_minutes"),
+    )

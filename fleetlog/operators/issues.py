@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlog.functions.time import as_of_literal, whole_seconds
 from fleetlog.operators import issue_replay
@@ -377,3 +376,21 @@ def detection_timeline(detections: DataFrame) -> DataFrame:
         F.sum("occurrence_count").alias("total_occurrences"),
         F.element_at(F.array(*[F.lit(s) for s in order]), worst.cast("int")).alias("worst_severity"),
     )
+
+
+def issue_flapping(episodes: DataFrame, within_hours: int = 24) -> DataFrame:
+    """Per issue key: episodes, and how often an issue was detected again
+    within ``within_hours`` of being resolved (a fix that did not hold).
+
+    ``episodes`` are issue rows as :func:`resolve_issues` returns them. The
+    window runs per key over its episodes, a handful per key.
+    """
+    w = Window.partitionBy(*KEY).orderBy("first_seen")
+    prev = episodes.select(*KEY, "first_seen", F.lag("resolved_at").over(w).alias("_prev_resolved"))
+    gap = whole_seconds(F.col("_prev_resolved"), F.col("first_seen"))
+    quick = F.col("_prev_resolved").isNotNull() & (gap <= F.lit(within_hours * 3600))
+    return prev.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.count_if(quick).alias("reopened_quickly"),
+        F.min(F.when(F.col("_prev_resolved").isNotNull(), gap)).alias("shortest_reopen_seconds"),
+    )

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.numeric import percent
-from fleetlog.functions.time import trailing
 from fleetlog.operators import analytics, issues as issue_ops
 
 TS = "log_timestamp"

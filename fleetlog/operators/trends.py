@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.numeric import percent
-from fleetlog.functions.time import day_of, hour_of, trailing
+from fleetlog.functions.time import day_of, hour_of
 from fleetlog.operators.analytics import in_window, is_error, mean_double
 
 TS = "log_timestamp"
@@ -72,7 +72,7 @@ def error_code_counts(entries: DataFrame) -> DataFrame:
     )
 
 
-def _auth_failure(database_free=None):
+def _auth_failure():
     msg = F.lower(F.col("message"))
     return (
         (F.col("component") == "Auth")
@@ -186,3 +186,30 @@ def approx_top_error_users(entries: DataFrame, k: int = 10) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select("day", "rank", "user_id", "errors_approx")
     )
+
+
+def component_latency_regressions(entries: DataFrame, factor: float = 1.5, days: int = 7) -> DataFrame:
+    """Per day and component: the day's exact p95 response time against a
+    baseline, the median of the component's daily p95 over the previous
+    ``days`` days with requests; ``regression`` when the day exceeds
+    ``factor`` times the baseline.
+
+    Daily percentiles are not mergeable, so the baseline is taken over the
+    small per-day table with a range window on the day number, not over the
+    raw entries.
+    """
+    timed = entries.filter(F.col("response_time").isNotNull())
+    daily = timed.groupBy(day_of(F.col(TS)).alias("day"), "component").agg(
+        F.count(F.lit(1)).alias("requests"), F.percentile("response_time", 0.95).alias("p95_ms")
+    )
+    prior = (
+        Window.partitionBy("component")
+        .orderBy(F.unix_date(F.col("day")))
+        .rangeBetween(-days, -1)
+    )
+    with_base = daily.withColumn("baseline_p95_ms", F.percentile("p95_ms", 0.5).over(prior))
+    ratio = F.try_divide(F.col("p95_ms"), F.col("baseline_p95_ms"))
+    return with_base.select(
+        "day", "component", "requests", "p95_ms", "baseline_p95_ms", ratio.alias("ratio"),
+        F.coalesce(ratio > F.lit(factor), F.lit(False)).alias("regression"),
+    )

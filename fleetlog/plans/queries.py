@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.functions.time import day_of, trailing
+from fleetlog.functions.time import trailing
 from fleetlog.operators import (
     analytics,
     collector,
@@ -206,6 +206,14 @@ def replay_issue_state(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def issue_flapping(spark: SparkSession, d: str) -> DataFrame:
+    """Keys whose issue came back soon after an operator resolved it."""
+    episodes = issue_ops.resolve_issues(
+        _stored_detections(spark, d, "issue_flapping"), tables.issue_resolutions(spark, d)
+    )
+    return issue_ops.issue_flapping(episodes)
+
+
 def active_issues(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
     return issue_ops.active_issues(tables.issues(spark, d), resolve_as_of(spark, as_of))
 
@@ -378,6 +386,10 @@ def user_activity_summary(spark: SparkSession, d: str) -> DataFrame:
     return trends.user_activity_summary(_entries(spark, d))
 
 
+def component_latency_regressions(spark: SparkSession, d: str) -> DataFrame:
+    return trends.component_latency_regressions(_entries(spark, d))
+
+
 def approx_response_percentiles(spark: SparkSession, d: str) -> DataFrame:
     return trends.approx_response_percentiles(_entries(spark, d))
 
@@ -404,5 +416,9 @@ def redelivered_lines(spark: SparkSession, d: str) -> DataFrame:
     return collector.redelivered_lines(tables.log_lines(spark, d))
 
 
+def host_silence(spark: SparkSession, d: str) -> DataFrame:
+    return collector.host_silence(tables.log_lines(spark, d))
+
+
 def host_log_throughput(spark: SparkSession, d: str) -> DataFrame:
     return collector.host_log_throughput(tables.log_lines(spark, d))

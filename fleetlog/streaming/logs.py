@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions.numeric import percent
 from fleetlog.functions.time import day_of, hour_of
-from fleetlog.operators import analytics, collector, detect, ingest, issues as issue_ops
+from fleetlog.operators import analytics, detect, ingest, issues as issue_ops
 from fleetlog.sources.sinks import path_exists
 from fleetlog.streaming.common import distinct_values, drop_seen, earlier_keys, touched_days, write_batch
 
