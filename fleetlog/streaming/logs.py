@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.functions.numeric import percent
+from fleetlog.functions.text import strip_ws
 from fleetlog.functions.time import day_of, hour_of
 from fleetlog.operators import analytics, detect, ingest, issues as issue_ops
 from fleetlog.sources.sinks import path_exists
-from fleetlog.streaming.common import distinct_values, drop_seen, earlier_keys, touched_days, write_batch
+from fleetlog.streaming.common import drop_seen, earlier_keys, write_batch
 
 POSITION_KEYS = ["file_path", "byte_offset"]
 VIEWS = ("hourly_error_rate", "error_summary", "issues", "progress")
@@ -59,7 +60,7 @@ class LogStream:
         spark = batch.sparkSession
         app = ingest.app_log_lines(batch).persist()
         first = ingest.first_deliveries(app)
-        files = distinct_values(app, "file_path")
+        files, days = batch_files_and_days(app)
         seen = earlier_keys(spark, [self.paths["log_entries"], self.paths["log_rejects"]], POSITION_KEYS, batch_id,
                             None if files is None else ("file_path", files))
         fresh = drop_seen(first, seen, POSITION_KEYS)
@@ -69,14 +70,16 @@ class LogStream:
             entries = entries.withColumn("log_date", day_of(F.col("log_timestamp")))
             write_batch(entries, self.paths["log_entries"], ["log_date", "batch_id"], POSITION_KEYS)
             rejects = ingest.rejected(parsed.drop("batch_id")).withColumn("batch_id", F.lit(batch_id))
-            write_batch(rejects, self.paths["log_rejects"], ["batch_id"], POSITION_KEYS)
+            # Most polls have no rejected line; skip the write job for them.
+            # A replay of a batch that had rejects writes them again.
+            if parsed.filter(F.col("reject_reason").isNotNull()).limit(1).count():
+                write_batch(rejects, self.paths["log_rejects"], ["batch_id"], POSITION_KEYS)
             if "progress" in self.views:
-                self._progress(spark, app, fresh, batch_id)
-            days = touched_days(entries, "log_date") if set(self.views) - {"progress"} else []
+                self._progress(spark, app, parsed, batch_id)
         finally:
             parsed.unpersist()
             app.unpersist()
-        if days and path_exists(spark, self.paths["log_entries"]):
+        if days and set(self.views) - {"progress"} and path_exists(spark, self.paths["log_entries"]):
             stored = self.entries(spark, days).select(*ingest.ENTRY_COLUMNS, "log_date")
             if "hourly_error_rate" in self.views:
                 rates = (
@@ -97,33 +100,53 @@ class LogStream:
                 )
 
     def _progress(self, spark: SparkSession, lines: DataFrame, fresh: DataFrame, batch_id: int) -> None:
-        """Per-file read progress after this batch: the previous snapshot
-        merged with this batch's deliveries; one small row per file.
+        """Per-file read progress after this batch: the previous snapshot,
+        this batch's deliveries (latest read time) and its new positions
+        (lines read, end of the last line) folded in one aggregation; one
+        small row per file.
 
         ``end_position`` is the offset just past the greatest delivered line,
         so a reader resumes at the start of the next complete line.
         """
-        seen = lines.groupBy("file_path").agg(
-            F.max("host").alias("host"),
-            F.max("byte_offset").alias("_last_offset"),
-            (F.max("byte_offset") + F.max_by(F.octet_length("value"), "byte_offset") + F.lit(1)).alias("end_position"),
-            F.max("read_at").alias("last_read"),
-        )
-        counted = fresh.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines_read"))
-        new = seen.join(counted, "file_path", "left").select(
-            "file_path", "host", F.coalesce(F.col("lines_read"), F.lit(0)).alias("lines_read"),
-            "end_position", "last_read", "_last_offset",
-        )
+        none_l, none_t = F.lit(None).cast("bigint"), F.lit(None).cast("timestamp_ntz")
+        delivered = lines.select("file_path", "host", F.lit(0).cast("bigint").alias("lines_read"),
+                                 none_l.alias("_last_offset"), none_l.alias("end_position"),
+                                 F.col("read_at").alias("last_read"))
+        new = fresh.select("file_path", "host", F.lit(1).cast("bigint").alias("lines_read"),
+                           F.col("byte_offset").alias("_last_offset"),
+                           (F.col("byte_offset") + F.octet_length("value") + F.lit(1)).alias("end_position"),
+                           none_t.alias("last_read"))
+        parts = delivered.unionByName(new)
         prev = previous_snapshot(spark, self.paths["progress"], batch_id)
         if prev is not None:
-            new = prev.unionByName(new).groupBy("file_path").agg(
-                F.max("host").alias("host"),
-                F.sum("lines_read").alias("lines_read"),
-                F.max_by("end_position", "_last_offset").alias("end_position"),
-                F.max("last_read").alias("last_read"),
-                F.max("_last_offset").alias("_last_offset"),
-            )
-        new.write.mode("overwrite").parquet(os.path.join(self.paths["progress"], f"batch_id={batch_id}"))
+            parts = parts.unionByName(prev.select(*parts.columns))
+        merged = parts.groupBy("file_path").agg(
+            F.max("host").alias("host"),
+            F.sum("lines_read").alias("lines_read"),
+            F.max_by("end_position", "_last_offset").alias("end_position"),
+            F.max("last_read").alias("last_read"),
+            F.max("_last_offset").alias("_last_offset"),
+        )
+        merged.write.mode("overwrite").parquet(os.path.join(self.paths["progress"], f"batch_id={batch_id}"))
+
+
+def batch_files_and_days(app: DataFrame, limit: int = 10000) -> tuple[list | None, list]:
+    """The files of a micro-batch and the event days its lines can belong to,
+    from one small distinct job.
+
+    The days are read from the head of each raw line, a superset of the days
+    of its accepted entries; recomputing a day's views with nothing new in it
+    reproduces the same rows. ``files`` is None beyond ``limit`` files (the
+    stored-key scan is then not narrowed).
+    """
+    head = F.substring(strip_ws(F.col("value")), 1, 10)
+    day = F.when(head.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), head.try_cast("date"))
+    pairs = app.select("file_path", day.alias("day")).distinct().limit(limit * 4 + 1).collect()
+    files = sorted({r[0] for r in pairs})
+    days = sorted({r[1] for r in pairs if r[1] is not None})
+    if len(pairs) > limit * 4 or len(files) > limit:
+        files = None
+    return files, days
 
 
 def daily_error_summary(entries: DataFrame) -> DataFrame:
