@@ -51,3 +51,11 @@ def test_window_queries_prune_stored_date_partitions(spark, tmp_root):
     assert "PartitionFilters: [isnotnull(log_date" in plan
     raw = analytics.error_summary(ingest.ingest_entries(tables.log_lines(spark, tables_dir("sf0.001"))), "2026-03-09 00:00:00")
     assert sorted(df.collect()) == sorted(raw.collect())
+
+
+def test_command_line_lists_every_query():
+    from fleetlog.__main__ import available
+
+    names = set(available())
+    assert {"ingest_logs", "error_summary", "stream_issues", "replay_issue_state", "host_silence"} <= names
+    assert len(names) >= 70
