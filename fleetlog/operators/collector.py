@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.text import file_name
-from fleetlog.functions.time import day_of, hour_of, whole_seconds
+from fleetlog.functions.time import day_of, hour_of, minute_of, whole_seconds
 from fleetlog.operators.ingest import is_app_log
 
 
@@ -160,10 +160,10 @@ def host_silence(lines: DataFrame, min_gap_minutes: int = 15) -> DataFrame:
     from, so the per-host ordering runs over at most one row per minute of
     the period, however many lines the host sends.
     """
-    minutes = lines.select("host", F.date_trunc("minute", F.col("read_at")).cast("timestamp_ntz").alias("minute")).distinct()
+    minutes = lines.select("host", minute_of(F.col("read_at")).alias("minute")).distinct()
     w = Window.partitionBy("host").orderBy("minute")
     gaps = minutes.select("host", F.lag("minute").over(w).alias("_last"), F.col("minute").alias("heard_again"))
-    silent = F.timestamp_diff("MINUTE", F.col("_last"), F.col("heard_again")) - F.lit(1)
+    silent = F.floor(whole_seconds(F.col("_last"), F.col("heard_again")) / F.lit(60)) - F.lit(1)
     return gaps.filter(silent >= F.lit(min_gap_minutes)).select(
         "host",
         (F.col("_last") + F.expr("INTERVAL 1 MINUTE")).alias("silent_from"),

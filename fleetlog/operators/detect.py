@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.text import fixed
-from fleetlog.functions.time import day_of, next_midnight
+from fleetlog.functions.time import day_of, minute_of, next_midnight
 
 HIGH_ERROR_RATE = "High Error Rate"
 DATABASE_TIMEOUT = "Database Timeout"
@@ -194,9 +194,8 @@ def daily_detections(entries: DataFrame, rules: list[str] | None = None) -> Data
 
 def poll_start(read_at: Column, seconds: int = 5) -> Column:
     """``read_at`` truncated to a multiple of ``seconds`` from midnight."""
-    minute = F.date_trunc("minute", read_at).cast("timestamp_ntz")
     sec = F.floor(F.second(read_at) / F.lit(seconds)) * F.lit(seconds)
-    return minute + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), sec.cast("decimal(18,6)"))
+    return minute_of(read_at) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), sec.cast("decimal(18,6)"))
 
 
 def live_detections(entries: DataFrame, poll_seconds: int = 5) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlog.functions.time import as_of_literal, whole_seconds
+from fleetlog.functions.time import as_of_literal, seconds_between, whole_seconds
 from fleetlog.operators import issue_replay
 from fleetlog.operators.numbering import number_rows
 
@@ -287,7 +287,7 @@ def active_issues(issues: DataFrame, as_of) -> DataFrame:
     seconds since the last occurrence."""
     open_rows = issues.filter(is_open(F.col("resolved"))).withColumn("_rank", severity_rank(F.col("severity")))
     numbered = number_rows(open_rows, [F.col("_rank"), F.desc("last_seen"), F.col("id")], "position")
-    since = F.timestamp_diff("SECOND", F.col("last_seen"), as_of_literal(as_of))
+    since = seconds_between(F.col("last_seen"), as_of_literal(as_of))
     return numbered.select(
         F.col("position").cast("int"),
         "id",

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions.numeric import percent
 from fleetlog.functions.text import strip_ws
-from fleetlog.functions.time import day_of, hour_of
+from fleetlog.functions.time import as_instant, day_of, hour_of, wall_clock
 from fleetlog.operators import analytics, detect, ingest, issues as issue_ops
 from fleetlog.sources.sinks import path_exists
 from fleetlog.streaming.common import drop_seen, earlier_keys, write_batch
@@ -220,14 +220,15 @@ def windowed_error_rate(lines: DataFrame, lateness: str = "2 minutes", window: s
     than ``lateness`` are dropped, which keeps the state to the open windows.
     """
     entries = ingest.accepted(ingest.parse_deliveries(ingest.app_log_lines(lines)))
-    # Watermarks need a zoned timestamp; the window start is cast back.
-    timed = entries.withColumn("_event", F.col("log_timestamp").cast("timestamp")).withWatermark("_event", lateness)
+    # Watermarks need a zoned timestamp; the conversion keeps wall-clock
+    # hours independent of the session time zone.
+    timed = entries.withColumn("_event", as_instant(F.col("log_timestamp"))).withWatermark("_event", lateness)
     unique = timed.dropDuplicatesWithinWatermark(POSITION_KEYS)
     counts = unique.groupBy(F.window("_event", window).alias("_w")).agg(
         F.count(F.lit(1)).alias("total_logs"), F.count_if(analytics.is_error()).alias("errors")
     )
     return counts.select(
-        F.col("_w.start").cast("timestamp_ntz").alias("hour"),
+        wall_clock(F.col("_w.start")).alias("hour"),
         "total_logs",
         "errors",
         percent(F.col("errors"), F.col("total_logs"), 2).alias("error_rate_percent"),
