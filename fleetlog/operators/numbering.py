@@ -6,8 +6,12 @@ task. Here the rows are sorted by a range-partitioned ``orderBy``; each row's
 its position inside the partition (lower 33 bits). A tiny aggregate with one
 row per partition gives each partition its offset, which is broadcast back:
 its size is bounded by the number of shuffle partitions, not by the data.
-The ordering columns must identify rows uniquely for the numbering to be
-deterministic.
+
+The tagged rows are checkpointed (written to the session's checkpoint
+directory) before the sizes are counted, so the sizes and the rows come from
+the same materialized partitions even if a re-execution, a lost executor or
+a cached plan would partition them differently. The ordering columns must
+identify rows uniquely for the numbering to be deterministic.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlog.workspace import ensure_checkpoint_dir
+
 _LOW_BITS = 33
 
 
@@ -24,7 +30,8 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "id", star
     ``start`` may be a literal or a one-value column expression such as the
     result of a scalar subquery.
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _LOW_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

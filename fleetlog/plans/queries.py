@@ -28,7 +28,7 @@ from fleetlog.operators import (
     trends,
 )
 from fleetlog.plans import jobs
-from fleetlog.plans.workspace import run_dir
+from fleetlog.workspace import run_dir
 from fleetlog.sources import tables
 
 # Report instant used when neither an argument nor ``fleetlog.asOf`` is set:

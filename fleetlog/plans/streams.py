@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions.numeric import percent
 from fleetlog.operators import ingest, issues as issue_ops, metrics as metric_ops
-from fleetlog.plans.workspace import run_dir
+from fleetlog.workspace import run_dir
 from fleetlog.sources import tables
 from fleetlog.streaming.common import parquet_stream
 from fleetlog.streaming.logs import latest_snapshot, start_log_stream

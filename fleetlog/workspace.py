@@ -30,6 +30,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint()`` has a directory; returns it."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new directory for one run of ``job``."""
     return os.path.join(checkpoint_root(spark), "fleetlog", job, uuid.uuid4().hex)
