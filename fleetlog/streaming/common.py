@@ -88,13 +88,10 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str], sort_cols:
     )
 
 
-def distinct_values(df: DataFrame, col: str, limit: int = 10000) -> list | None:
-    """Distinct values of ``col`` in a micro-batch when there are at most
-    ``limit`` of them (the files a batch touches), else None."""
+def touched_days(df: DataFrame, col: str, limit: int = 10000) -> list | None:
+    """The distinct dates of a batch (a handful per batch), for pruning;
+    None beyond ``limit`` dates, meaning every date."""
     rows = df.select(col).distinct().limit(limit + 1).collect()
-    return None if len(rows) > limit else [r[0] for r in rows]
-
-
-def touched_days(df: DataFrame, col: str) -> list:
-    """The distinct dates of a batch (a handful per batch), for pruning."""
-    return [r[0] for r in df.select(col).distinct().collect() if r[0] is not None]
+    if len(rows) > limit:
+        return None
+    return [r[0] for r in rows if r[0] is not None]

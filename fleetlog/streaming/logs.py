@@ -79,7 +79,7 @@ class LogStream:
         finally:
             parsed.unpersist()
             app.unpersist()
-        if days and set(self.views) - {"progress"} and path_exists(spark, self.paths["log_entries"]):
+        if days != [] and set(self.views) - {"progress"} and path_exists(spark, self.paths["log_entries"]):
             stored = self.entries(spark, days).select(*ingest.ENTRY_COLUMNS, "log_date")
             if "hourly_error_rate" in self.views:
                 rates = (
@@ -130,22 +130,23 @@ class LogStream:
         merged.write.mode("overwrite").parquet(os.path.join(self.paths["progress"], f"batch_id={batch_id}"))
 
 
-def batch_files_and_days(app: DataFrame, limit: int = 10000) -> tuple[list | None, list]:
+def batch_files_and_days(app: DataFrame, limit: int = 10000) -> tuple[list | None, list | None]:
     """The files of a micro-batch and the event days its lines can belong to,
     from one small distinct job.
 
     The days are read from the head of each raw line, a superset of the days
     of its accepted entries; recomputing a day's views with nothing new in it
-    reproduces the same rows. ``files`` is None beyond ``limit`` files (the
-    stored-key scan is then not narrowed).
+    reproduces the same rows. Beyond ``limit`` distinct (file, day) pairs
+    both are None: the stored-key scan is not narrowed and the views are
+    refreshed for every day, so nothing is missed.
     """
     head = F.substring(strip_ws(F.col("value")), 1, 10)
     day = F.when(head.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), head.try_cast("date"))
-    pairs = app.select("file_path", day.alias("day")).distinct().limit(limit * 4 + 1).collect()
+    pairs = app.select("file_path", day.alias("day")).distinct().limit(limit + 1).collect()
+    if len(pairs) > limit:
+        return None, None
     files = sorted({r[0] for r in pairs})
     days = sorted({r[1] for r in pairs if r[1] is not None})
-    if len(pairs) > limit * 4 or len(files) > limit:
-        files = None
     return files, days
 
 

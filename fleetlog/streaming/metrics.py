@@ -51,8 +51,10 @@ class MetricStream:
             days = touched_days(metrics, "metric_date") if self.thresholds is not None else []
         finally:
             parsed.unpersist()
-        if days:
-            stored = spark.read.parquet(self.paths["system_metrics"]).filter(F.col("metric_date").isin(days))
+        if days != []:
+            stored = spark.read.parquet(self.paths["system_metrics"])
+            if days is not None:
+                stored = stored.filter(F.col("metric_date").isin(days))
             alerts = metric_ops.resource_alerts(stored.select(*metric_ops.METRIC_COLUMNS), self.thresholds)
             write_batch(alerts, self.paths["resource_alerts"], ["day"])
 

@@ -121,3 +121,13 @@ def test_windowed_error_rate_emits_closed_hours(spark):
     closed = exact.filter(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.lit(last) - F.expr("INTERVAL 2 MINUTES"))
     assert got.count() > 0
     assert _same(got.select("hour", "total_logs", "errors"), closed)
+
+
+def test_batch_beyond_the_narrowing_limit_refreshes_every_day(spark):
+    from fleetlog.streaming import logs as stream_logs
+
+    lines = tables.log_lines(spark, tables_dir("sf0.001"))
+    files, days = stream_logs.batch_files_and_days(ingest.app_log_lines(lines), limit=3)
+    assert files is None and days is None
+    files, days = stream_logs.batch_files_and_days(ingest.app_log_lines(lines))
+    assert files and days
