@@ -30,10 +30,10 @@ def ratio(part: Column, total: Column) -> Column:
 
 
 def round_half_up(col: Column, decimals: int = 0) -> Column:
-    """Round half away from zero (PostgreSQL ``ROUND(numeric)``)."""
+    """Round half away from zero (SQL ``ROUND`` of a decimal)."""
     return F.round(col, decimals)
 
 
 def round_half_even(col: Column, decimals: int = 0) -> Column:
-    """Round half to even (PostgreSQL ``ROUND(double precision)``)."""
+    """Round half to even (SQL ``ROUND`` of a double on most systems)."""
     return F.bround(col, decimals)

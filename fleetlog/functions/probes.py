@@ -3,7 +3,7 @@
 A probe sample carries the raw text of a ``top``-style CPU line, a ``free``
 ``Mem:`` line, a ``df`` root file-system line, the process listing's line
 count and an ``uptime`` line. These expressions reproduce the field picking
-of the shell probes (``sed``, ``awk``, ``bc``) with built-in functions.
+of the probe lines with built-in functions.
 Every reading is NULL when it is missing, empty, non-numeric or out of range
 for its column type.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# awk's default field separation: runs of blanks, leading blanks ignored.
+# Fields are separated by runs of blanks; leading blanks are ignored.
 _BLANKS = " \t\n"
 _FIELD_SPLIT = r"[ \t\n]+"
 
@@ -35,7 +35,7 @@ def _number(text: Column, type_name: str) -> Column:
 
 
 def cpu_usage(cpu_line: Column) -> Column:
-    """``100 - idle`` as ``decimal(5,2)``, rounded half up like PostgreSQL."""
+    """``100 - idle`` as ``decimal(5,2)``, rounded half away from zero."""
     idle_text = F.regexp_extract(cpu_line, IDLE_PATTERN, 1)
     idle = _number(idle_text, "decimal(38,18)")
     return (F.lit(100).cast("decimal(38,18)") - idle).try_cast("decimal(5,2)")

@@ -1,8 +1,8 @@
 """Issue detection rules over batches of log entries.
 
 A batch is a set of entries sharing the batch columns: a calendar day when
-replaying stored logs, or a host's 5-second collector poll when reproducing
-the live analyzer. Four independent rules run over each batch; one entry can
+replaying stored logs, or a host's 5-second collector poll when detecting
+live, batch by batch. Four independent rules run over each batch; one entry can
 count toward several of them:
 
 * ``High Error Rate`` per component: ERROR entries above 10 % of the
@@ -199,7 +199,7 @@ def poll_start(read_at: Column, seconds: int = 5) -> Column:
 
 
 def live_detections(entries: DataFrame, poll_seconds: int = 5) -> DataFrame:
-    """Detections per host and collector poll, as the live analyzer sees them."""
+    """Detections per host and collector poll, as live detection sees them."""
     batched = entries.withColumn("batch_start", poll_start(F.col("read_at"), poll_seconds))
     d = detect(batched, ["host", "batch_start"])
     detected = F.col("batch_start") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(poll_seconds).cast("decimal(18,6)"))

@@ -119,8 +119,8 @@ def parse_logs(lines: DataFrame, trim_component: bool = True) -> DataFrame:
     """Structure every delivered line, whatever its file, repeats kept.
 
     One output row per accepted input row. With ``trim_component=False`` the
-    component keeps the writer's padding (``'Database  '``), the way the
-    original analyzer stored it.
+    component keeps the writer's padding (``'Database  '``) exactly as it
+    stands between the brackets.
     """
     return accepted(parse_deliveries(lines, trim_component))
 
