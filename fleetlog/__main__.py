@@ -37,7 +37,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     names = available()
     if args.list or not args.query:
-        print("\n".join(sorted(names)))
+        for name in sorted(names):
+            doc = (names[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name:32s} {doc}")
         return 0
     if args.query not in names or not args.tables_dir:
         parser.error(f"unknown query {args.query!r} or missing tables directory")

@@ -87,14 +87,17 @@ def ingest_logs(spark: SparkSession, d: str) -> DataFrame:
 
 
 def log_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Application-log positions whose line is not accepted, with the first failing reason."""
     return ingest.log_rejects(tables.log_lines(spark, d))
 
 
 def scan_log_files(spark: SparkSession, d: str) -> DataFrame:
+    """File inventory: name, application-log match, distinct lines, deliveries, size, read times."""
     return collector.scan_log_files(tables.log_lines(spark, d))
 
 
 def scan_latest_log_file(spark: SparkSession, d: str) -> DataFrame:
+    """Entries of the newest application log file of each directory only."""
     return ingest.scan_latest_log_file(tables.log_lines(spark, d))
 
 
@@ -142,24 +145,29 @@ def ingest_metrics(spark: SparkSession, d: str) -> DataFrame:
 
 
 def metric_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct host samples that cannot become metric rows, with the first failing reading."""
     return metric_ops.metric_rejects(tables.metric_samples(spark, d))
 
 
 # -- detection ----------------------------------------------------------------
 
 def detect_error_rate(spark: SparkSession, d: str) -> DataFrame:
+    """Daily High Error Rate detections per component."""
     return detect.daily_detections(_entries(spark, d), [detect.HIGH_ERROR_RATE])
 
 
 def detect_db_timeouts(spark: SparkSession, d: str) -> DataFrame:
+    """Daily Database Timeout detections."""
     return detect.daily_detections(_entries(spark, d), [detect.DATABASE_TIMEOUT])
 
 
 def detect_slow_responses(spark: SparkSession, d: str) -> DataFrame:
+    """Daily Slow Response Time detections, attributed to API."""
     return detect.daily_detections(_entries(spark, d), [detect.SLOW_RESPONSE])
 
 
 def detect_auth_failures(spark: SparkSession, d: str) -> DataFrame:
+    """Daily Authentication Failures detections."""
     return detect.daily_detections(_entries(spark, d), [detect.AUTH_FAILURES])
 
 
@@ -170,20 +178,24 @@ def detect_issues(spark: SparkSession, d: str) -> DataFrame:
 
 
 def detect_issues_live(spark: SparkSession, d: str) -> DataFrame:
+    """The four rules per host and 5-second collector poll."""
     return detect.live_detections(_entries(spark, d))
 
 
 def detect_issues_literal(spark: SparkSession, d: str) -> DataFrame:
+    """The four rules per day over components with their bracket padding kept."""
     return detect.daily_detections(ingest.padded_entries(tables.log_lines(spark, d)))
 
 
 def detection_timeline(spark: SparkSession, d: str) -> DataFrame:
+    """Per issue key: days the rules fired, first and last day, total count, worst severity."""
     return issue_ops.detection_timeline(_stored_detections(spark, d, "detection_timeline"))
 
 
 # -- issues -------------------------------------------------------------------
 
 def fold_issues(spark: SparkSession, d: str) -> DataFrame:
+    """One tracked issue per issue type and component from all daily detections."""
     return issue_ops.fold_issues(_stored_detections(spark, d, "fold_issues"))
 
 
@@ -197,10 +209,12 @@ def merge_issues(spark: SparkSession, d: str) -> DataFrame:
 
 
 def resolve_issues(spark: SparkSession, d: str) -> DataFrame:
+    """Issue episodes from detections and operator resolutions; closed issues stay closed."""
     return issue_ops.resolve_issues(_stored_detections(spark, d, "resolve_issues"), tables.issue_resolutions(spark, d))
 
 
 def replay_issue_state(spark: SparkSession, d: str) -> DataFrame:
+    """The week replayed event by event onto the existing issues table."""
     return issue_ops.replay_issue_state(
         tables.issues(spark, d), _stored_detections(spark, d, "replay_issue_state"), tables.issue_resolutions(spark, d)
     )
@@ -215,94 +229,116 @@ def issue_flapping(spark: SparkSession, d: str) -> DataFrame:
 
 
 def active_issues(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """Unresolved issues by severity, then most recent, with seconds since last occurrence."""
     return issue_ops.active_issues(tables.issues(spark, d), resolve_as_of(spark, as_of))
 
 
 def latest_open_issue_per_key(spark: SparkSession, d: str) -> DataFrame:
+    """Per issue key, the open row a new detection would update, and the open row count."""
     return issue_ops.latest_open_issue_per_key(tables.issues(spark, d))
 
 
 def open_issue_count(spark: SparkSession, d: str) -> DataFrame:
+    """How many issues are open, and whether the report shows the no-issues line."""
     return issue_ops.open_issue_count(tables.issues(spark, d))
 
 
 def open_issue_list(spark: SparkSession, d: str) -> DataFrame:
+    """Open issues labelled with severity and type, with count and HH:mm of last occurrence."""
     return issue_ops.open_issue_list(tables.issues(spark, d))
 
 
 def open_issues_by_severity(spark: SparkSession, d: str) -> DataFrame:
+    """Open issues per severity: count, occurrences, oldest and latest times."""
     return issue_ops.open_issues_by_severity(tables.issues(spark, d))
 
 
 def issue_resolution_times(spark: SparkSession, d: str) -> DataFrame:
+    """How long closed issues stayed open, per issue type."""
     return issue_ops.issue_resolution_times(tables.issues(spark, d))
 
 
 # -- metrics ------------------------------------------------------------------
 
 def hourly_resources(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """Fleet CPU, memory and disk per hour over the last 24 hours."""
     return analytics.hourly_resources(_metrics(spark, d), resolve_as_of(spark, as_of))
 
 
 def resource_summary(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """Mean and peak CPU, memory and disk over the last 24 hours, one decimal."""
     return report.resource_summary(_metrics(spark, d), resolve_as_of(spark, as_of))
 
 
 def resource_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """Host-days whose readings exceed the configured warning or critical limits."""
     return metric_ops.resource_alerts(_metrics(spark, d), tables.alert_thresholds(spark, d))
 
 
 def host_hourly_resources(spark: SparkSession, d: str) -> DataFrame:
+    """Per-host hourly resource profile over the whole period."""
     return trends.host_hourly_resources(_metrics(spark, d))
 
 
 # -- trailing-window log queries ----------------------------------------------
 
 def error_summary(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """Errors, distinct error messages and latest error per component, last 24 hours."""
     return analytics.error_summary(_entries(spark, d), resolve_as_of(spark, as_of))
 
 
 def slowest_components(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """Request count, mean, maximum and exact p95 response time per component, last 24 hours."""
     return analytics.slowest_components(_entries(spark, d), resolve_as_of(spark, as_of))
 
 
 def hourly_error_rate(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """Entries, errors and error percentage per hour, last 24 hours."""
     return analytics.hourly_error_rate(_entries(spark, d), resolve_as_of(spark, as_of))
 
 
 def top_error_users(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """The ten users with most errors (more than five) in the last 24 hours."""
     return analytics.top_error_users(_entries(spark, d), resolve_as_of(spark, as_of))
 
 
 def database_problems(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """The twenty most frequent Database warning and error messages of the last 24 hours."""
     return analytics.database_problems(_entries(spark, d), resolve_as_of(spark, as_of))
 
 
 def health_score_capped(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """Health score of the last hour with capped resource penalties and the error penalty."""
     return analytics.health_score_capped(_entries(spark, d), _metrics(spark, d), resolve_as_of(spark, as_of))
 
 
 def health_score_linear(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """Health score out of 100 with linear CPU, memory and error penalties, last hour."""
     return analytics.health_score_linear(_entries(spark, d), _metrics(spark, d), resolve_as_of(spark, as_of))
 
 
 def host_health_scores(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """The capped health score of the last hour per host."""
     return analytics.host_health_scores(_entries(spark, d), _metrics(spark, d), resolve_as_of(spark, as_of))
 
 
 def log_statistics(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """Entries, errors and warnings of the last 24 hours with percentages."""
     return report.log_statistics(_entries(spark, d), resolve_as_of(spark, as_of))
 
 
 def top_errors(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """The five most frequent error messages of the last 24 hours, shown cut to 60 characters."""
     return report.top_errors(_entries(spark, d), resolve_as_of(spark, as_of))
 
 
 def performance_summary(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """Requests, rounded mean and maximum response time per component, last 24 hours."""
     return report.performance_summary(_entries(spark, d), resolve_as_of(spark, as_of))
 
 
 def host_error_summary(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """Errors of the last 24 hours per host and component."""
     return trends.host_error_summary(_entries(spark, d), resolve_as_of(spark, as_of))
 
 
@@ -351,74 +387,92 @@ def apply_retention(spark: SparkSession, d: str, as_of: str | None = None, days:
 # -- trends over all entries ----------------------------------------------------
 
 def errors_vs_cpu_hourly(spark: SparkSession, d: str) -> DataFrame:
+    """Per host and hour: log rows and errors next to CPU samples."""
     return trends.errors_vs_cpu_hourly(_entries(spark, d), _metrics(spark, d))
 
 
 def daily_component_error_trend(spark: SparkSession, d: str) -> DataFrame:
+    """Daily error rate per component and its change from the previous day."""
     return trends.daily_component_error_trend(_entries(spark, d))
 
 
 def hourly_level_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Entries and distinct hosts per hour and level."""
     return trends.hourly_level_counts(_entries(spark, d))
 
 
 def distinct_messages_daily(spark: SparkSession, d: str) -> DataFrame:
+    """Entries and distinct messages per day, component and level."""
     return trends.distinct_messages_daily(_entries(spark, d))
 
 
 def response_time_percentiles(spark: SparkSession, d: str) -> DataFrame:
+    """Exact p50, p95 and p99 response times per day and component."""
     return trends.response_time_percentiles(_entries(spark, d))
 
 
 def slow_requests_hourly(spark: SparkSession, d: str) -> DataFrame:
+    """Share of requests slower than 3000 ms per hour and component."""
     return trends.slow_requests_hourly(_entries(spark, d))
 
 
 def error_code_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Three-digit codes found in messages per component and level."""
     return trends.error_code_counts(_entries(spark, d))
 
 
 def auth_failures_by_user(spark: SparkSession, d: str) -> DataFrame:
+    """Failed authentication errors per user over the whole log."""
     return trends.auth_failures_by_user(_entries(spark, d))
 
 
 def user_activity_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per user: actions, errors, error rate, components and first and last times."""
     return trends.user_activity_summary(_entries(spark, d))
 
 
 def component_latency_regressions(spark: SparkSession, d: str) -> DataFrame:
+    """Daily p95 per component against the median daily p95 of the previous week."""
     return trends.component_latency_regressions(_entries(spark, d))
 
 
 def approx_response_percentiles(spark: SparkSession, d: str) -> DataFrame:
+    """Sketch-based p50, p95 and p99 per component with exact request counts."""
     return trends.approx_response_percentiles(_entries(spark, d))
 
 
 def approx_distinct_messages(spark: SparkSession, d: str) -> DataFrame:
+    """HyperLogLog distinct message counts per day and component."""
     return trends.approx_distinct_messages(_entries(spark, d))
 
 
 def approx_top_error_users(spark: SparkSession, d: str) -> DataFrame:
+    """Per day, the ten users with most error entries."""
     return trends.approx_top_error_users(_entries(spark, d))
 
 
 # -- collector ------------------------------------------------------------------
 
 def event_time_disorder(spark: SparkSession, d: str) -> DataFrame:
+    """Per file: entries whose event time runs backwards, and the worst lag."""
     return collector.event_time_disorder(_entries(spark, d))
 
 
 def late_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """Per host and day of reading: entries read more than two minutes after their event."""
     return collector.late_arrivals(_entries(spark, d))
 
 
 def redelivered_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Per file: positions delivered more than once, extra rows and exact repeats."""
     return collector.redelivered_lines(tables.log_lines(spark, d))
 
 
 def host_silence(spark: SparkSession, d: str) -> DataFrame:
+    """Stretches of 15 or more minutes with no delivery from a host."""
     return collector.host_silence(tables.log_lines(spark, d))
 
 
 def host_log_throughput(spark: SparkSession, d: str) -> DataFrame:
+    """Per host and hour of reading: deliveries, new positions, bytes and files."""
     return collector.host_log_throughput(tables.log_lines(spark, d))

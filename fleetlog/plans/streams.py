@@ -42,11 +42,13 @@ def _drain_logs(spark: SparkSession, d: str, job_name: str, views: tuple[str, ..
 
 
 def stream_ingest_logs(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming ingestion drained to the end: the stored entries."""
     job = _drain_logs(spark, d, "stream_ingest_logs", ())
     return job.entries(spark).select(*ingest.ENTRY_COLUMNS)
 
 
 def stream_tail_files(spark: SparkSession, d: str) -> DataFrame:
+    """Per-file read progress kept by the stream: lines read, next offset, last read."""
     job = _drain_logs(spark, d, "stream_tail_files", ("progress",))
     return job.progress(spark).select(
         "file_path", "host", F.col("lines_read").cast("bigint"), F.col("end_position").cast("bigint"), "last_read"
@@ -54,6 +56,7 @@ def stream_tail_files(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_hourly_error_rate(spark: SparkSession, d: str) -> DataFrame:
+    """Hourly error rate by event time, kept current by the stream; late lines count."""
     job = _drain_logs(spark, d, "stream_hourly_error_rate", ("hourly_error_rate",))
     rates = spark.read.parquet(job.paths["hourly_error_rate"])
     return rates.select(
@@ -62,6 +65,7 @@ def stream_hourly_error_rate(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_error_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per day and component error counts kept current by the stream."""
     job = _drain_logs(spark, d, "stream_error_summary", ("error_summary",))
     return spark.read.parquet(job.paths["error_summary"]).select(
         "day", "component", "error_count", "unique_errors", "last_error"
@@ -69,6 +73,7 @@ def stream_error_summary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_issues(spark: SparkSession, d: str) -> DataFrame:
+    """Issue state kept current by the stream, batch by batch."""
     job = _drain_logs(spark, d, "stream_issues", ("issues",))
     return latest_snapshot(spark, job.paths["issues"]).select(*issue_ops.ISSUE_COLUMNS)
 
@@ -85,11 +90,13 @@ def _drain_metrics(spark: SparkSession, d: str, job_name: str, with_alerts: bool
 
 
 def stream_ingest_metrics(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming metric ingestion drained to the end: the stored metric rows."""
     job = _drain_metrics(spark, d, "stream_ingest_metrics", False)
     return spark.read.parquet(job.paths["system_metrics"]).select(*metric_ops.METRIC_COLUMNS)
 
 
 def stream_resource_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """Resource alerts kept current as samples arrive, late samples included."""
     job = _drain_metrics(spark, d, "stream_resource_alerts", True)
     return spark.read.parquet(job.paths["resource_alerts"]).select(
         "host", "metric", "day", "issue_type", "severity", "samples", "over_warning", "over_critical", "peak"
