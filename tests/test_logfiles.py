@@ -61,3 +61,27 @@ def test_stream_resumes_at_last_complete_line(spark):
     got = drain()
     assert [v for _, v in got] == [LINE.format(i, i * 10) for i in (1, 2, 3)]
     assert got[1][0] == len(LINE.format(1, 10).encode()) + 1
+
+
+def test_directory_stream_ingests_growing_files_across_restarts(spark):
+    from fleetlog.streaming.logs import start_directory_stream
+
+    root = tempfile.mkdtemp(prefix="fleetlog-live-")
+    logs = os.path.join(root, "logs", "host-c", "w0")
+    os.makedirs(logs)
+    path = os.path.join(logs, "app_20260301.log")
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+    first = [LINE.format(i, 3000 + i) for i in range(5)] + ["not a log line"]
+    _append(path, "\n".join(first) + "\n" + LINE.format(9, 9)[:15])
+    job, q = start_directory_stream(spark, os.path.join(root, "logs"), out, ckpt, ("progress",),
+                                    trigger={"availableNow": True})
+    q.awaitTermination()
+    assert job.entries(spark).count() == 5
+    _append(path, LINE.format(9, 9)[15:] + "\n" + LINE.format(10, 4000) + "\n")
+    job, q = start_directory_stream(spark, os.path.join(root, "logs"), out, ckpt, ("progress",),
+                                    trigger={"availableNow": True})
+    q.awaitTermination()
+    got = sorted(r["response_time"] for r in job.entries(spark).collect())
+    assert got == [9, 3000, 3001, 3002, 3003, 3004, 4000]
+    (p,) = job.progress(spark).collect()
+    assert p["end_position"] == os.path.getsize(path) and p["lines_read"] == 8
