@@ -556,6 +556,29 @@ SELECT CAST(log_timestamp AS DATE) AS day, component, count(*) AS error_count,
        count(DISTINCT message) AS unique_errors, max(log_timestamp) AS last_error
 FROM entries WHERE log_level = 'ERROR' GROUP BY ALL"""
 
+HOST_SILENCE_SQL = """
+WITH m AS (SELECT DISTINCT host, date_trunc('minute', read_at) AS minute FROM log_lines),
+g AS (SELECT host, lag(minute) OVER (PARTITION BY host ORDER BY minute) AS last, minute AS heard_again FROM m)
+SELECT host, last + INTERVAL 1 MINUTE AS silent_from, heard_again,
+       CAST(date_diff('minute', last, heard_again) - 1 AS BIGINT) AS silent_minutes
+FROM g WHERE date_diff('minute', last, heard_again) - 1 >= 15"""
+
+COMPONENT_LATENCY_REGRESSIONS_SQL = ENTRIES_CTE + """,
+daily AS (
+  SELECT CAST(log_timestamp AS DATE) AS day, component, count(*) AS requests,
+         quantile_cont(response_time, 0.95) AS p95_ms
+  FROM entries WHERE response_time IS NOT NULL GROUP BY ALL
+),
+b AS (
+  SELECT *, quantile_cont(p95_ms, 0.5) OVER (PARTITION BY component ORDER BY day
+            RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS baseline_p95_ms
+  FROM daily
+)
+SELECT day, component, requests, p95_ms, baseline_p95_ms,
+       CASE WHEN baseline_p95_ms <> 0 THEN p95_ms / baseline_p95_ms END AS ratio,
+       coalesce(CASE WHEN baseline_p95_ms <> 0 THEN p95_ms / baseline_p95_ms END > 1.5, false) AS regression
+FROM b"""
+
 # Query name -> statement.
 ORACLE_SQL: dict[str, str] = {
     "parse_logs": PARSE_LOGS_SQL,
@@ -620,4 +643,6 @@ ORACLE_SQL: dict[str, str] = {
     "apply_retention": APPLY_RETENTION_SQL,
     "stream_hourly_error_rate": STREAM_HOURLY_ERROR_RATE_SQL,
     "stream_error_summary": STREAM_ERROR_SUMMARY_SQL,
+    "host_silence": HOST_SILENCE_SQL,
+    "component_latency_regressions": COMPONENT_LATENCY_REGRESSIONS_SQL,
 }
