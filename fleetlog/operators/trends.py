@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.numeric import percent
-from fleetlog.functions.time import day_of, hour_of
+from fleetlog.functions.time import day_of, epoch_micros, hour_of, minute_of
 from fleetlog.operators.analytics import in_window, is_error, mean_double
 
 TS = "log_timestamp"
@@ -213,3 +213,33 @@ def component_latency_regressions(entries: DataFrame, factor: float = 1.5, days:
         "day", "component", "requests", "p95_ms", "baseline_p95_ms", ratio.alias("ratio"),
         F.coalesce(ratio > F.lit(factor), F.lit(False)).alias("regression"),
     )
+
+
+def error_bursts(entries: DataFrame, bucket_minutes: int = 5, factor: float = 3.0, min_errors: int = 3) -> DataFrame:
+    """Runs of consecutive ``bucket_minutes`` buckets in which a component's
+    errors exceed ``factor`` times its median bucket (over the buckets in
+    which it logged anything) and reach ``min_errors``.
+
+    Entries are first counted per (component, bucket), so the median and
+    the run detection work on at most one row per component and bucket.
+    Consecutive hot buckets are grouped by the difference between a
+    bucket's index and its rank (gaps and islands).
+    """
+    ts = F.col(TS)
+    bucket = minute_of(ts) - F.make_dt_interval(
+        F.lit(0), F.lit(0), (F.minute(ts) % F.lit(bucket_minutes)).cast("int"), F.lit(0).cast("decimal(18,6)")
+    )
+    counts = entries.groupBy("component", bucket.alias("bucket")).agg(F.count_if(is_error()).alias("errors"))
+    medians = counts.groupBy("component").agg(F.percentile("errors", 0.5).alias("median_errors"))
+    limit = F.greatest(F.col("median_errors") * F.lit(factor), F.lit(float(min_errors) - 1e-9))
+    hot = counts.join(medians, "component").filter(F.col("errors") > limit)
+    index = F.floor(epoch_micros(F.col("bucket")) / F.lit(bucket_minutes * 60_000_000)).cast("bigint")
+    rank = F.row_number().over(Window.partitionBy("component").orderBy("bucket"))
+    islands = hot.withColumn("_run", index - rank)
+    return islands.groupBy("component", "_run").agg(
+        F.min("bucket").alias("burst_start"),
+        (F.max("bucket") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(bucket_minutes))).alias("burst_end"),
+        F.count(F.lit(1)).alias("buckets"),
+        F.sum("errors").alias("errors"),
+        F.max("median_errors").alias("median_errors"),
+    ).drop("_run")

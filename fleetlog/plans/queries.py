@@ -436,6 +436,11 @@ def component_latency_regressions(spark: SparkSession, d: str) -> DataFrame:
     return trends.component_latency_regressions(_entries(spark, d))
 
 
+def error_bursts(spark: SparkSession, d: str) -> DataFrame:
+    """Runs of 5-minute buckets whose errors exceed three times the component's median bucket."""
+    return trends.error_bursts(_entries(spark, d))
+
+
 def approx_response_percentiles(spark: SparkSession, d: str) -> DataFrame:
     """Sketch-based p50, p95 and p99 per component with exact request counts."""
     return trends.approx_response_percentiles(_entries(spark, d))

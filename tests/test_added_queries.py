@@ -74,3 +74,27 @@ def test_issue_flapping_brute_force(spark):
         want[k] = (len(eps), sum(g <= 86400 for g in gaps), min(gaps) if gaps else None)
     got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in issue_ops.issue_flapping(episodes).collect()}
     assert got == want
+
+
+def test_error_bursts_brute_force(spark):
+    entries = ingest.ingest_entries(tables.log_lines(spark, tables_dir("sf0.01")))
+    rows = entries.select("component", "log_timestamp", "log_level").collect()
+    counts = {}
+    for comp, ts, level in rows:
+        b = ts.replace(minute=ts.minute - ts.minute % 5, second=0, microsecond=0)
+        counts.setdefault(comp, {}).setdefault(b, 0)
+        counts[comp][b] += level == "ERROR"
+    want = set()
+    for comp, buckets in counts.items():
+        median = statistics.median(buckets.values())
+        hot = sorted(b for b, n in buckets.items() if n > max(3 * median, 3 - 1e-9))
+        run = []
+        for b in hot + [None]:
+            if run and (b is None or b - run[-1] != dt.timedelta(minutes=5)):
+                want.add((comp, run[0], run[-1] + dt.timedelta(minutes=5), len(run), sum(buckets[x] for x in run)))
+                run = []
+            if b is not None:
+                run.append(b)
+    got = {(r["component"], r["burst_start"], r["burst_end"], r["buckets"], r["errors"])
+           for r in trends.error_bursts(entries).collect()}
+    assert got == want and want
