@@ -243,3 +243,31 @@ def error_bursts(entries: DataFrame, bucket_minutes: int = 5, factor: float = 3.
         F.sum("errors").alias("errors"),
         F.max("median_errors").alias("median_errors"),
     ).drop("_run")
+
+
+def user_sessions(entries: DataFrame, idle_minutes: int = 30) -> DataFrame:
+    """Per user, activity sessions split where the user was idle for more
+    than ``idle_minutes``: start, end, entries, errors and components.
+
+    A very active user would put all its entries into one window task, so
+    sessions are found on a per-(user, minute) aggregate of first and last
+    event times: entries of one minute are never ``idle_minutes`` apart, so
+    the gaps between consecutive minutes decide every boundary exactly.
+    Entries then find their session by an equi-join on (user, minute), which
+    spreads even the busiest user evenly.
+    """
+    users = entries.filter(F.col("user_id").isNotNull()).withColumn("_minute", minute_of(F.col(TS)))
+    minutes = users.groupBy("user_id", "_minute").agg(F.min(TS).alias("_first"), F.max(TS).alias("_last"))
+    w = Window.partitionBy("user_id").orderBy("_minute")
+    gap = epoch_micros(F.col("_first")) - epoch_micros(F.lag("_last").over(w))
+    starts = minutes.withColumn(
+        "_new", F.coalesce(gap > F.lit(idle_minutes * 60_000_000), F.lit(True)).cast("int")
+    ).withColumn("session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    tagged = users.join(starts.select("user_id", "_minute", "session"), ["user_id", "_minute"])
+    return tagged.groupBy("user_id", "session").agg(
+        F.min(TS).alias("session_start"),
+        F.max(TS).alias("session_end"),
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(is_error()).alias("errors"),
+        F.count_distinct("component").alias("components"),
+    ).select("user_id", "session_start", "session_end", "entries", "errors", "components")

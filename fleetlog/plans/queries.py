@@ -441,6 +441,11 @@ def error_bursts(spark: SparkSession, d: str) -> DataFrame:
     return trends.error_bursts(_entries(spark, d))
 
 
+def user_sessions(spark: SparkSession, d: str) -> DataFrame:
+    """Per user, sessions split at 30 idle minutes, with entries, errors and components."""
+    return trends.user_sessions(_entries(spark, d))
+
+
 def approx_response_percentiles(spark: SparkSession, d: str) -> DataFrame:
     """Sketch-based p50, p95 and p99 per component with exact request counts."""
     return trends.approx_response_percentiles(_entries(spark, d))

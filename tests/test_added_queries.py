@@ -98,3 +98,24 @@ def test_error_bursts_brute_force(spark):
     got = {(r["component"], r["burst_start"], r["burst_end"], r["buckets"], r["errors"])
            for r in trends.error_bursts(entries).collect()}
     assert got == want and want
+
+
+def test_user_sessions_brute_force(spark):
+    entries = ingest.ingest_entries(tables.log_lines(spark, tables_dir("sf0.01")))
+    rows = entries.filter("user_id IS NOT NULL").select("user_id", "log_timestamp", "log_level", "component").collect()
+    by_user = {}
+    for u, ts, level, comp in rows:
+        by_user.setdefault(u, []).append((ts, level, comp))
+    want = set()
+    for u, evs in by_user.items():
+        evs.sort()
+        session = [evs[0]]
+        for prev, cur in zip(evs, evs[1:] + [None]):
+            if cur is None or (cur[0] - prev[0]) > dt.timedelta(minutes=30):
+                want.add((u, session[0][0], session[-1][0], len(session), sum(e[1] == "ERROR" for e in session),
+                          len({e[2] for e in session})))
+                session = []
+            if cur is not None:
+                session.append(cur)
+    got = {tuple(r) for r in trends.user_sessions(entries).collect()}
+    assert got == want and want
