@@ -59,3 +59,24 @@ def test_command_line_lists_every_query():
     names = set(available())
     assert {"ingest_logs", "error_summary", "stream_issues", "replay_issue_state", "host_silence"} <= names
     assert len(names) >= 70
+
+
+def test_dedupe_collapses_redeliveries_before_the_shuffle(spark):
+    from fleetlog.operators import ingest
+    from fleetlog.sources import tables
+
+    plan = _plan(ingest.ingest_entries(tables.log_lines(spark, tables_dir("sf0.001"))))
+    limit_at = plan.find("WindowGroupLimit")
+    assert "Partial" in plan and limit_at >= 0
+    partial = plan.rfind("WindowGroupLimit")
+    assert plan.find("Exchange hashpartitioning(file_path", limit_at) < partial
+
+
+def test_detection_reads_the_deliveries_once(spark):
+    from fleetlog.operators import detect, ingest
+    from fleetlog.sources import tables
+
+    df = detect.daily_detections(ingest.ingest_entries(tables.log_lines(spark, tables_dir("sf0.001"))))
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert plan.count("FileScan parquet") == 1
