@@ -579,6 +579,34 @@ SELECT day, component, requests, p95_ms, baseline_p95_ms,
        coalesce(CASE WHEN baseline_p95_ms <> 0 THEN p95_ms / baseline_p95_ms END > 1.5, false) AS regression
 FROM b"""
 
+USER_SESSIONS_SQL = ENTRIES_CTE + """,
+u AS (SELECT user_id, log_timestamp, log_level, component FROM entries WHERE user_id IS NOT NULL),
+g AS (
+  SELECT *, CASE WHEN lag(log_timestamp) OVER w IS NULL
+                   OR log_timestamp - lag(log_timestamp) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+  FROM u WINDOW w AS (PARTITION BY user_id ORDER BY log_timestamp)
+),
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY log_timestamp, new DESC ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT user_id, min(log_timestamp) AS session_start, max(log_timestamp) AS session_end, count(*) AS entries,
+       count(*) FILTER (WHERE log_level = 'ERROR') AS errors, count(DISTINCT component) AS components
+FROM s GROUP BY user_id, session"""
+
+ERROR_BURSTS_SQL = ENTRIES_CTE + """,
+c AS (
+  SELECT component, date_trunc('minute', log_timestamp) - (minute(log_timestamp) % 5) * INTERVAL 1 MINUTE AS bucket,
+         count(*) FILTER (WHERE log_level = 'ERROR') AS errors
+  FROM entries GROUP BY ALL
+),
+m AS (SELECT component, quantile_cont(errors, 0.5) AS median_errors FROM c GROUP BY component),
+h AS (
+  SELECT c.*, median_errors,
+         CAST(epoch(bucket) // 300 AS BIGINT) - row_number() OVER (PARTITION BY c.component ORDER BY bucket) AS run
+  FROM c JOIN m USING (component) WHERE errors > greatest(3 * median_errors, 3 - 1e-9)
+)
+SELECT component, min(bucket) AS burst_start, max(bucket) + INTERVAL 5 MINUTE AS burst_end, count(*) AS buckets,
+       CAST(sum(errors) AS BIGINT) AS errors, max(median_errors) AS median_errors
+FROM h GROUP BY component, run"""
+
 # Query name -> statement.
 ORACLE_SQL: dict[str, str] = {
     "parse_logs": PARSE_LOGS_SQL,
@@ -645,4 +673,6 @@ ORACLE_SQL: dict[str, str] = {
     "stream_error_summary": STREAM_ERROR_SUMMARY_SQL,
     "host_silence": HOST_SILENCE_SQL,
     "component_latency_regressions": COMPONENT_LATENCY_REGRESSIONS_SQL,
+    "user_sessions": USER_SESSIONS_SQL,
+    "error_bursts": ERROR_BURSTS_SQL,
 }
