@@ -76,6 +76,8 @@ def test_detection_reads_the_deliveries_once(spark):
     from fleetlog.operators import detect, ingest
     from fleetlog.sources import tables
 
+    # Earlier tests may have cached equal plans; inspect a fresh one.
+    spark.catalog.clearCache()
     df = detect.daily_detections(ingest.ingest_entries(tables.log_lines(spark, tables_dir("sf0.001"))))
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
