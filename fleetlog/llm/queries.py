@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm import quality, urls
+from fleetlog.llm import archives, quality, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,3 +28,11 @@ def url_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _table(spark, tables_dir, "labels")
     bad = labels.select(F.col("doc_id").alias("id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     return urls.filter_urls(_table(spark, tables_dir, "pages"), bad)
+
+
+def warc_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and read every record back: type,
+    payload length and digest, and the page a revisit refers to."""
+    index = archives.write_archives(_table(spark, tables_dir, "pages"))
+    records = archives.read_archives(index)
+    return records.drop("payload")
