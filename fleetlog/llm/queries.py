@@ -5,10 +5,12 @@ Each function takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm import archives, quality, urls
+from fleetlog.llm import archives, bpe, quality, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +38,10 @@ def warc_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = archives.write_archives(_table(spark, tables_dir, "pages"))
     records = archives.read_archives(index)
     return records.drop("payload")
+
+
+def token_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number of tokens and digests of its ids and of the
+    text decoded from them. The vocabulary lies in ``$TOKENIZER_DIR``."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return bpe.fingerprint(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).drop("text")
