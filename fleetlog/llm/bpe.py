@@ -15,7 +15,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,14 @@ from pyspark.sql import types as T
 
 from fleetlog.llm.words import ranges
 
-_NEVER = np.int64(1 << 40)
+_LAST = 1 << 40
+_NEVER = np.int64(_LAST)
+#: Letters up to which a word is merged by plain scans, beyond with a heap.
+_SHORT = 100
 #: Distinct words remembered by a task before it starts afresh.
-_MOST_WORDS = 300_000
+_MOST_WORDS = 1_000_000
+#: Words of consecutive texts whose new ones are encoded in one pass.
+_TOGETHER = 100_000
 #: Characters of a text that are split into words at once.
 _PIECE = 1 << 20
 
@@ -40,6 +45,13 @@ def _byte_letters() -> str:
     return "".join(chr(b if b in shown else next(spare)) for b in range(256))
 
 
+def _room(values: np.ndarray, size: int) -> np.ndarray:
+    """The array, at least doubled if it is shorter than ``size``."""
+    if size <= len(values):
+        return values
+    return np.concatenate((values, np.zeros(max(size, 2 * len(values)) - len(values), values.dtype)))
+
+
 class _Numbers(dict):
     """Numbers new keys in the order in which they come."""
 
@@ -73,7 +85,7 @@ class Tokenizer:
         self.longest: dict[str, int] = {}
         for token in self.vocab:
             body = token.removesuffix(self.end)
-            self.longest[body[:2]] = max(self.longest.get(body[:2], 1), len(body))
+            self.longest[body[:3]] = max(self.longest.get(body[:3], 2), len(body))
         self._forget()
 
     def _read_merges(self, merges: list[list[str]]) -> None:
@@ -88,6 +100,7 @@ class Tokenizer:
         order = np.argsort(keys)
         self.keys, self.key_rank = keys[order], order
         self.pair_rank = dict(zip(keys.tolist(), range(len(keys)), strict=True))
+        self.made = made.tolist()
         self.sound = np.ones(n, bool)  # the tokens that their own text is encoded to
         self.sound[made] = self._stay_apart(a, b, inner=True)
         for i in made.tolist():
@@ -130,13 +143,13 @@ class Tokenizer:
         for i, token in enumerate(self.special):
             self.known[token] = i
         self.flat = np.array(list(self.special.values()), np.int64)
-        self.starts = np.arange(len(self.flat) + 1)
+        self.starts, self.count = np.arange(len(self.flat) + 1), len(self.flat)
 
     def guess(self, word: str) -> list[int]:
         """Greedy longest matches over a word in byte letters."""
         vocab, out, i, n = self.vocab, [], 0, len(word)
         while i < n:
-            most = self.longest.get(word[i : i + 2], 1)
+            most = self.longest.get(word[i : i + 3], 2)
             if most >= n - i and (token := vocab.get(word[i:] + self.end)) is not None:
                 out.append(token)
                 break
@@ -154,6 +167,17 @@ class Tokenizer:
         """Exact merging, the lowest rank first and from left to right."""
         ids = [self.vocab[c] for c in word[:-1]] + [self.vocab[word[-1] + self.end]]
         n, size, ranks = len(ids), len(self.strings), self.pair_rank
+        if n <= _SHORT:
+            due = [ranks.get(a * size + b, _LAST) for a, b in pairwise(ids)]
+            while due and (least := min(due)) < _LAST:
+                i = due.index(least)
+                ids[i : i + 2] = [self.made[least]]
+                del due[i]
+                if i:
+                    due[i - 1] = ranks.get(ids[i - 1] * size + ids[i], _LAST)
+                if i < len(due):
+                    due[i] = ranks.get(ids[i] * size + ids[i + 1], _LAST)
+            return ids
         before, after = list(range(-1, n - 1)), [*range(1, n), -1]
         due = [(r, i, a, b) for i, (a, b) in enumerate(pairwise(ids)) if (r := ranks.get(a * size + b)) is not None]
         heapq.heapify(due)
@@ -162,7 +186,7 @@ class Tokenizer:
             j = after[i]
             if j < 0 or ids[i] != a or ids[j] != b:
                 continue
-            ids[i], ids[j] = self.vocab[self.strings[a] + self.strings[b]], -1
+            ids[i], ids[j] = self.made[ranks[a * size + b]], -1
             after[i] = k = after[j]
             if k >= 0:
                 before[k] = i
@@ -211,20 +235,31 @@ class Tokenizer:
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
+        waiting, size = [], 0
         for text in texts:
-            if len(self.known) > _MOST_WORDS:
-                self._forget()
-            numbers = self._word_numbers(text or "")
-            if len(self.known) >= len(self.starts):
-                new = [w for w, _ in zip(reversed(self.known), range(len(self.known) - len(self.starts) + 1), strict=False)]
-                flat, offsets = self.encode_words(new[::-1])
-                self._remember(flat, offsets)
-            counts = self.starts[numbers + 1] - self.starts[numbers]
-            yield self.flat[ranges(self.starts[numbers], counts)]
-
-    def _remember(self, flat: np.ndarray, offsets: np.ndarray) -> None:
-        self.starts = np.concatenate((self.starts, self.starts[-1] + offsets[1:]))
-        self.flat = np.concatenate((self.flat, flat))
+            waiting.append(self._word_numbers(text or ""))
+            size += len(waiting[-1])
+            if size >= _TOGETHER:
+                yield from self._tokens(waiting)
+                waiting, size = [], 0
+        yield from self._tokens(waiting)
+
+    def _tokens(self, texts: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """The ids of texts given as word numbers. Encodes the words that came
+        up since the last call."""
+        if new := len(self.known) - self.count:
+            flat, offsets = self.encode_words([*islice(reversed(self.known), new)][::-1])
+            start, end = self.starts[self.count], self.starts[self.count] + len(flat)
+            self.starts = _room(self.starts, len(self.known) + 1)
+            self.flat = _room(self.flat, end)
+            self.starts[self.count + 1 : len(self.known) + 1] = start + offsets[1:]
+            self.flat[start:end] = flat
+            self.count = len(self.known)
+        for numbers in texts:
+            starts = self.starts[numbers]
+            yield self.flat[ranges(starts, self.starts[numbers + 1] - starts)]
+        if self.count > _MOST_WORDS:
+            self._forget()
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' strings joined by spaces, as the library decodes a

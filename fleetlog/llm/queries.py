@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm import archives, bpe, quality, urls
+from fleetlog.llm import archives, bpe, privacy, quality, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,9 @@ def token_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     text decoded from them. The vocabulary lies in ``$TOKENIZER_DIR``."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return bpe.fingerprint(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).drop("text")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the counts of plain identifiers and the places of all."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return privacy.find_personal_data(docs).drop("text")
