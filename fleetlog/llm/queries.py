@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm import archives, bpe, privacy, quality, urls
+from fleetlog.llm import archives, bpe, language, privacy, quality, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,12 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the counts of plain identifiers and the places of all."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return privacy.find_personal_data(docs).drop("text")
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the predicted language and its score. A third of the
+    documents, by a checksum of the id, is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    network = language.learn(docs.filter("not held_out"))
+    return language.identify(docs.drop("lang"), network).drop("text")
