@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm import archives, bpe, language, privacy, quality, urls
+from fleetlog.llm import archives, bpe, language, passages, privacy, quality, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,10 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     network = language.learn(docs.filter("not held_out"))
     return language.identify(docs.drop("lang"), network).drop("text")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its words, how many lie in passages of 50 words that an
+    earlier document has too, and a digest of the rest."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return passages.remove_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
