@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm import archives, bpe, language, passages, privacy, quality, urls
+from fleetlog.llm import archives, bpe, language, passages, privacy, quality, suffixes, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     earlier document has too, and a digest of the rest."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return passages.remove_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its bytes, how many lie in strings of 50 bytes that an
+    earlier document has too, in how many stretches, and a digest of the rest."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = suffixes.remove_repeats(docs)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

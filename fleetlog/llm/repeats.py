@@ -134,12 +134,14 @@ def maybe_repeated(sketch: np.ndarray, anchors: np.ndarray) -> np.ndarray:
 
 def split_known(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which windows also occur under a smaller id among those given."""
-    order = np.lexsort((ids, hashes))
-    new = np.ones(len(order), bool)
-    new[1:] = hashes[order[1:]] != hashes[order[:-1]]
-    least = ids[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))] if len(order) else ids
-    known = np.zeros(len(order), bool)
-    known[order] = ids[order] > least
+    if not len(hashes):
+        return np.zeros(0, bool)
+    order = np.argsort(hashes)
+    ranked = hashes[order]
+    starts = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
+    least = np.minimum.reduceat(ids[order], starts)
+    known = np.empty(len(order), bool)
+    known[order] = ids[order] > np.repeat(least, np.diff(np.append(starts, len(order))))
     return known
 
 
