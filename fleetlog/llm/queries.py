@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm import archives, bpe, language, passages, privacy, quality, suffixes, urls
+from fleetlog.llm import archives, bpe, jaccard, language, passages, privacy, quality, suffixes, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,9 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     cut = suffixes.remove_repeats(docs)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number of its word shingles and the smallest document
+    that links of near duplicates reach."""
+    return jaccard.near_duplicates(_table(spark, tables_dir, "documents"))
