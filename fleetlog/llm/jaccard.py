@@ -53,7 +53,7 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[own], np.searchsorted(text[own], np.arange(len(n) + 1))
 
 
-def _parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+def bounded_parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
     """The batch in slices of bounded text, of at least one row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
     lo = 0
@@ -67,7 +67,7 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame
     """Per row the size of its set, two hashes that name the set, and its bands."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in _parts(whole, 1):
+            for batch in bounded_parts(whole, 1):
                 hashes, offsets = shingle_sets(batch.column(1), size)
                 full = np.flatnonzero(np.diff(offsets))
                 starts = offsets[full]
@@ -165,7 +165,7 @@ def _group_links(members: DataFrame, size: int, percent: int) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
         for whole in batches:
-            for batch in _parts(whole, 2):
+            for batch in bounded_parts(whole, 2):
                 waiting.append(pa.Table.from_batches([batch]))
                 held += batch.nbytes
                 if held >= 4 * _SOME:

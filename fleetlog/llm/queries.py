@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm import archives, bpe, jaccard, language, passages, privacy, quality, suffixes, urls
+from fleetlog.llm import archives, benchmarks, bpe, jaccard, language, passages, privacy, quality, suffixes, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the number of its word shingles and the smallest document
     that links of near duplicates reach."""
     return jaccard.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that documents contain, with the share of the
+    item's word shingles found."""
+    return benchmarks.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
