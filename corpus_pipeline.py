@@ -6,9 +6,12 @@ is written as Parquet and read again as the next stage's documents.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlog.llm import quality
+from fleetlog.llm import benchmarks, bpe, jaccard, privacy, quality
+from fleetlog.llm.store import store
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -16,6 +19,38 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return quality.keep_good(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near duplicates, that of the smallest id."""
+    return jaccard.keep_one_of_each(docs)
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    return benchmarks.drop_contaminated(docs, spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet"))
+
+
+def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Personal data replaced by its kind."""
+    return privacy.redact(docs)
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents with the ids of their tokens in ``token_ids``."""
+    return bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 STAGES = [
     ("quality rules", drop_poor),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_leaks),
+    ("personal data", redact),
+    ("tokens", tokenize),
 ]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stages over the table ``documents``, each one's result stored."""
+    docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
+    for name, stage in STAGES:
+        docs = store(stage(spark, docs, tables_dir), "pipeline_" + name.replace(" ", "_"))
+    return docs
