@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from fleetlog.llm import repeats
 from fleetlog.llm.words import text_bytes, word_hashes, word_spans
 
-_GRAM = 8
+_GRAM = 16
 
 
 def _units(column: pa.Array):

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 from fleetlog.llm.words import ranges, window_hashes
 
 #: Units searched at once; bounds the memory of a task.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 #: Cells of one block of the sketch, as a power of two.
-_BLOCK = 17
+_BLOCK = 16
 
 #: Unit hashes of a column of texts, as a function of a unit range, and the
 #: texts' offsets in units.
@@ -42,15 +43,19 @@ class Windows:
     position: np.ndarray
     first_unit: int
 
-    def runs(self, chosen: np.ndarray, same_anchor: bool) -> tuple[np.ndarray, np.ndarray]:
+    def runs(self, chosen: np.ndarray, same_anchor: bool, most: int = 64) -> tuple[np.ndarray, np.ndarray]:
         """Starts in ``chosen`` (sorted window numbers) and lengths of its runs
-        of neighbouring windows of one text, and of one anchor if asked."""
+        of neighbouring windows of one text. If asked, a run has one anchor and
+        at most ``most`` windows, as text that repeats a few units would else
+        make one endless run."""
         if not len(chosen):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         new = np.ones(len(chosen), bool)
         new[1:] = (np.diff(chosen) != 1) | (np.diff(self.text[chosen]) != 0)
         if same_anchor:
             new[1:] |= self.anchor[chosen[1:]] != self.anchor[chosen[:-1]]
+            place = np.arange(len(new))
+            new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % most == 0
         starts = np.flatnonzero(new)
         return starts, np.diff(np.append(starts, len(chosen)))
 
@@ -96,23 +101,25 @@ def repeated_anchors(docs: DataFrame, text: str, units: Units, size: int, gram:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            cells = []
             for w in windows_of(batch.column(0), units, size, gram):
                 starts, _ = w.runs(np.arange(len(w.at)), True)
                 order = starts[np.lexsort((w.anchor[starts], w.text[starts]))]
                 own = np.ones(len(order), bool)
                 own[1:] = (np.diff(w.text[order]) != 0) | (w.anchor[order[1:]] != w.anchor[order[:-1]])
-                cells = np.sort(w.anchor[order[own]] >> np.uint64(64 - bits))
-                blocks, edges = np.unique(cells >> np.uint64(_BLOCK), return_index=True)
-                inner = (cells & np.uint64((1 << _BLOCK) - 1)).astype(np.uint32)
-                parts = [inner[a:b].tobytes() for a, b in zip(edges, [*edges[1:], len(cells)], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), pa.array(parts, pa.binary())], schema=schema)
+                cells.append((w.anchor[order[own]] & np.uint64((1 << bits) - 1)).astype(np.uint32))
+            cells = np.sort(np.concatenate(cells)) if cells else np.zeros(0, np.uint32)
+            blocks, edges = np.unique(cells >> np.uint32(_BLOCK), return_index=True)
+            inner = cells.astype(np.uint16)  # the place in the block
+            parts = [inner[a:b].tobytes() for a, b in pairwise([*edges, len(cells)])]
+            yield pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), pa.array(parts, pa.binary())], schema=schema)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for block, cells in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 once, twice = found.setdefault(block, (np.zeros(1 << _BLOCK, bool), np.zeros(1 << _BLOCK, bool)))
-                at = np.frombuffer(cells.as_buffer(), np.uint32)
+                at = np.frombuffer(cells.as_buffer(), np.uint16)
                 twice[at[once[at]]] = True
                 twice[at[1:][at[1:] == at[:-1]]] = True
                 once[at] = True
@@ -128,7 +135,7 @@ def repeated_anchors(docs: DataFrame, text: str, units: Units, size: int, gram:
 
 def maybe_repeated(sketch: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """Window numbers whose anchors may occur in two documents."""
-    cells = anchors >> np.uint64(64 - (len(sketch) * 8).bit_length() + 1)
+    cells = anchors & np.uint64(len(sketch) * 8 - 1)  # the low bits; least hashes have small high ones
     return np.flatnonzero((sketch[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1)
 
 
