@@ -26,7 +26,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         rest = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
         return rest.union(least.select("a", "least")).filter("a != b").distinct()
 
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
+    edges = store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), "links")
     before = None
     while True:
         edges = store(step(step(edges, True), False), "components")
