@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlog import schemas
 from fleetlog.functions.time import day_of
 from fleetlog.operators import collector, ingest, metrics as metric_ops, rollup
-from fleetlog.sources.sinks import path_exists, write_partitions
+from fleetlog.sources.sinks import path_exists, read_stored, write_partitions
 
 
 def ingest_logs_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
@@ -41,7 +41,7 @@ def ingest_logs_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
 
 def read_entries(spark: SparkSession, path: str) -> DataFrame:
     """Stored log entries in entry layout (the date partition column dropped)."""
-    return spark.read.parquet(path).select(*ingest.ENTRY_COLUMNS)
+    return read_stored(spark, path, schemas.LOG_ENTRIES).select(*ingest.ENTRY_COLUMNS)
 
 
 def ingest_metrics_job(samples: DataFrame, out_dir: str) -> dict[str, str]:
@@ -61,12 +61,25 @@ def ingest_metrics_job(samples: DataFrame, out_dir: str) -> dict[str, str]:
     return {"system_metrics": metrics_path, "metric_rejects": rejects_path}
 
 
-def write_detections(detections: DataFrame, path: str) -> str:
-    """Append detections by batch day; a re-run batch replaces its own day."""
+def write_detections(detections: DataFrame, path: str, days: DataFrame | None = None) -> str:
+    """Append detections by batch day; a re-run batch replaces its own day.
+
+    ``days`` has one column with the days that were searched. Each of them
+    gets a row without an issue, so that a day on which no rule fires any more
+    replaces its earlier detections too.
+    """
+    if days is not None:
+        searched = days.select(F.col(days.columns[0]).alias("batch_day")).distinct()
+        detections = detections.unionByName(searched, allowMissingColumns=True)
     write_partitions(detections, path, ["batch_day"])
     return path
 
 
+def read_detections(spark: SparkSession, path: str) -> DataFrame:
+    """The stored detections, without the marks of days that had none."""
+    return read_stored(spark, path, schemas.ISSUE_DETECTIONS).filter(F.col("issue_type").isNotNull())
+
+
 def write_daily_reports(reports: DataFrame, path: str) -> str:
     """Overwrite only the report dates present in ``reports``, stamped with
     the generation time."""
@@ -87,7 +100,7 @@ def resume_ingest_job(lines: DataFrame, positions: DataFrame, entries_path: str,
         "log_date", day_of(F.col("log_timestamp"))
     )
     if path_exists(spark, entries_path):
-        stored = spark.read.parquet(entries_path).select("file_path", "byte_offset")
+        stored = read_stored(spark, entries_path, schemas.LOG_ENTRIES).select("file_path", "byte_offset")
         fresh = fresh.join(stored, ["file_path", "byte_offset"], "left_anti")
     fresh.write.mode("append").partitionBy("log_date").parquet(entries_path)
     unread = ingest.unread_deliveries(ingest.app_log_lines(lines), positions)

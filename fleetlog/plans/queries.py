@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlog import schemas
 from fleetlog.functions.time import trailing
 from fleetlog.operators import (
     analytics,
@@ -30,6 +31,7 @@ from fleetlog.operators import (
 from fleetlog.plans import jobs
 from fleetlog.workspace import run_dir
 from fleetlog.sources import tables
+from fleetlog.sources.sinks import read_stored
 
 # Report instant used when neither an argument nor ``fleetlog.asOf`` is set:
 # the end of the reporting week of the bundled jobs.
@@ -61,7 +63,7 @@ def _stored_detections(spark: SparkSession, d: str, job: str) -> DataFrame:
     """
     path = os.path.join(run_dir(spark, job), "issue_detections")
     jobs.write_detections(_detections(spark, d), path)
-    return spark.read.parquet(path).select(
+    return jobs.read_detections(spark, path).select(
         "batch_day", "detected_at", "issue_type", "severity", "description", "component", "occurrence_count"
     )
 
@@ -121,13 +123,13 @@ def init_tables(spark: SparkSession, d: str) -> DataFrame:
     metric_paths = jobs.ingest_metrics_job(tables.metric_samples(spark, d), out)
     tables.issues(spark, d).select(*issue_ops.ISSUE_COLUMNS).write.mode("overwrite").parquet(paths["issues"])
     entries = jobs.read_entries(spark, ingest_paths["log_entries"])
-    metrics = spark.read.parquet(metric_paths["system_metrics"]).select(*metric_ops.METRIC_COLUMNS)
+    metrics = read_stored(spark, metric_paths["system_metrics"], schemas.SYSTEM_METRICS).select(*metric_ops.METRIC_COLUMNS)
     reports = rollup.daily_health_reports(entries, metrics)
     reports.withColumn("generated_at", F.localtimestamp()).write.mode("overwrite").parquet(paths["health_reports"])
     parts = []
     for name, path in [("log_entries", ingest_paths["log_entries"]), ("system_metrics", metric_paths["system_metrics"]),
                        ("issues", paths["issues"]), ("health_reports", paths["health_reports"])]:
-        df = spark.read.parquet(path)
+        df = read_stored(spark, path, schemas.STORED_TABLES[name][0])
         cols = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields)
         parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows", F.lit(cols).alias("columns")))
@@ -141,7 +143,7 @@ def ingest_metrics(spark: SparkSession, d: str) -> DataFrame:
     """Batch metric job: writes metrics by date and rejects, returns metrics."""
     out = run_dir(spark, "ingest_metrics")
     paths = jobs.ingest_metrics_job(tables.metric_samples(spark, d), out)
-    return spark.read.parquet(paths["system_metrics"]).select(*metric_ops.METRIC_COLUMNS)
+    return read_stored(spark, paths["system_metrics"], schemas.SYSTEM_METRICS).select(*metric_ops.METRIC_COLUMNS)
 
 
 def metric_rejects(spark: SparkSession, d: str) -> DataFrame:
@@ -366,7 +368,7 @@ def daily_health_reports(spark: SparkSession, d: str) -> DataFrame:
     reports = rollup.daily_health_reports(_entries(spark, d), _metrics(spark, d))
     path = os.path.join(run_dir(spark, "daily_health_reports"), "health_reports")
     jobs.write_daily_reports(reports, path)
-    stored = spark.read.parquet(path)
+    stored = read_stored(spark, path, schemas.HEALTH_REPORTS)
     return stored.select("report_date", *[c for c in reports.columns if c != "report_date"])  # generated_at left out
 
 

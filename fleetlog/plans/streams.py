@@ -16,10 +16,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlog import schemas
 from fleetlog.functions.numeric import percent
 from fleetlog.operators import ingest, issues as issue_ops, metrics as metric_ops
 from fleetlog.workspace import run_dir
 from fleetlog.sources import tables
+from fleetlog.sources.sinks import read_stored
 from fleetlog.streaming.common import parquet_stream
 from fleetlog.streaming.logs import latest_snapshot, start_log_stream
 from fleetlog.streaming.metrics import start_metric_stream
@@ -58,7 +60,7 @@ def stream_tail_files(spark: SparkSession, d: str) -> DataFrame:
 def stream_hourly_error_rate(spark: SparkSession, d: str) -> DataFrame:
     """Hourly error rate by event time, kept current by the stream; late lines count."""
     job = _drain_logs(spark, d, "stream_hourly_error_rate", ("hourly_error_rate",))
-    rates = spark.read.parquet(job.paths["hourly_error_rate"])
+    rates = read_stored(spark, job.paths["hourly_error_rate"], schemas.HOURLY_COUNTS)
     return rates.select(
         "hour", "total_logs", "errors", percent(F.col("errors"), F.col("total_logs"), 2).alias("error_rate_percent")
     )
@@ -67,7 +69,7 @@ def stream_hourly_error_rate(spark: SparkSession, d: str) -> DataFrame:
 def stream_error_summary(spark: SparkSession, d: str) -> DataFrame:
     """Per day and component error counts kept current by the stream."""
     job = _drain_logs(spark, d, "stream_error_summary", ("error_summary",))
-    return spark.read.parquet(job.paths["error_summary"]).select(
+    return read_stored(spark, job.paths["error_summary"], schemas.ERROR_SUMMARY).select(
         "day", "component", "error_count", "unique_errors", "last_error"
     )
 
@@ -92,12 +94,12 @@ def _drain_metrics(spark: SparkSession, d: str, job_name: str, with_alerts: bool
 def stream_ingest_metrics(spark: SparkSession, d: str) -> DataFrame:
     """Streaming metric ingestion drained to the end: the stored metric rows."""
     job = _drain_metrics(spark, d, "stream_ingest_metrics", False)
-    return spark.read.parquet(job.paths["system_metrics"]).select(*metric_ops.METRIC_COLUMNS)
+    return read_stored(spark, job.paths["system_metrics"], schemas.SYSTEM_METRICS, batches=True).select(*metric_ops.METRIC_COLUMNS)
 
 
 def stream_resource_alerts(spark: SparkSession, d: str) -> DataFrame:
     """Resource alerts kept current as samples arrive, late samples included."""
     job = _drain_metrics(spark, d, "stream_resource_alerts", True)
-    return spark.read.parquet(job.paths["resource_alerts"]).select(
+    return read_stored(spark, job.paths["resource_alerts"], schemas.RESOURCE_ALERTS).select(
         "host", "metric", "day", "issue_type", "severity", "samples", "over_warning", "over_critical", "peak"
     )

@@ -56,6 +56,16 @@ HEALTH_REPORTS = _struct(
     ("high_issues_count", L, True), ("system_health_score", I, True), ("generated_at", TS, True),
 )
 
+RESOURCE_ALERTS = _struct(
+    ("host", S, True), ("metric", S, True), ("issue_type", S, True), ("severity", S, True), ("samples", L, True),
+    ("over_warning", L, True), ("over_critical", L, True), ("peak", PCT, True), ("day", D, True),
+)
+
+HOURLY_COUNTS = _struct(("hour", TS, True), ("total_logs", L, True), ("errors", L, True), ("day", D, True))
+
+ERROR_SUMMARY = _struct(("component", S, True), ("error_count", L, True), ("unique_errors", L, True),
+                        ("last_error", TS, True), ("day", D, True))
+
 # The four stored tables, with the column each is partitioned by (if any).
 STORED_TABLES = {
     "log_entries": (LOG_ENTRIES, "log_date"),

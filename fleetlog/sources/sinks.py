@@ -7,7 +7,8 @@ others in place; appends never duplicate a replaced partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -20,9 +21,16 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
     )
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a new table at ``path`` (which must not be an input)."""
-    df.write.mode("errorifexists").parquet(path)
+def read_stored(spark: SparkSession, path: str, schema: StructType, batches: bool = False) -> DataFrame:
+    """The table stored at ``path``, which may hold no file yet.
+
+    A partitioned write without rows leaves no file to take a schema from, so
+    the schema is declared. ``batches`` adds the ``batch_id`` partitions of
+    tables that streams write.
+    """
+    if batches:
+        schema = StructType([*schema.fields, StructField("batch_id", LongType())])
+    return spark.read.schema(schema).parquet(path)
 
 
 def append(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:

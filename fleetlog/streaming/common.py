@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from fleetlog.sources.sinks import path_exists
+from fleetlog.schemas import LOG_LINES, METRIC_SAMPLES
+from fleetlog.sources.sinks import path_exists, read_stored
 
 
 def parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,25 +33,24 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def run(query_builder, trigger: dict, checkpoint: str) -> StreamingQuery:
-    """Start a ``writeStream`` builder with a checkpoint and trigger."""
-    return query_builder.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
 def earlier_keys(spark: SparkSession, paths: list[str], keys: list[str], batch_id: int,
-                 narrow: tuple[str, list] | None = None) -> DataFrame | None:
+                 narrow: tuple[str, str | None, str | None] | None = None) -> DataFrame | None:
     """Keys stored by batches before ``batch_id`` in the given tables.
 
     The tables are partitioned by ``batch_id``, so the filter prunes
     partitions; a replayed batch never sees its own earlier output.
-    ``narrow = (column, values)`` adds an ``isin`` filter that Parquet
+    ``narrow = (column, least, most)`` adds a range filter that Parquet
     evaluates against row-group statistics; batches are written sorted on
     that column, so row groups of other values are skipped unread.
     """
+    key_schema = StructType([f for f in (*LOG_LINES.fields, *METRIC_SAMPLES.fields) if f.name in keys and f.name != "host"])
+    if "host" in keys:
+        key_schema = key_schema.add("host", "string")
+
     def read(p):
-        df = spark.read.parquet(p).filter(F.col("batch_id") < batch_id)
+        df = read_stored(spark, p, key_schema, batches=True).filter(F.col("batch_id") < batch_id)
         if narrow is not None:
-            df = df.filter(F.col(narrow[0]).isin(narrow[1]))
+            df = df.filter(F.col(narrow[0]).between(narrow[1], narrow[2]))
         return df.select(*keys)
 
     parts = [read(p) for p in paths if path_exists(spark, p)]
@@ -88,10 +88,6 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str], sort_cols:
     )
 
 
-def touched_days(df: DataFrame, col: str, limit: int = 10000) -> list | None:
-    """The distinct dates of a batch (a handful per batch), for pruning;
-    None beyond ``limit`` dates, meaning every date."""
-    rows = df.select(col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r[0] for r in rows if r[0] is not None]
+def touched_days(df: DataFrame, col: str) -> list:
+    """The distinct dates of a batch, for pruning."""
+    return [r[0] for r in df.select(col).distinct().collect() if r[0] is not None]

@@ -20,11 +20,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.functions.numeric import percent
+from fleetlog import schemas
 from fleetlog.functions.text import strip_ws
-from fleetlog.functions.time import as_instant, day_of, hour_of, wall_clock
+from fleetlog.functions.time import day_of, hour_of
 from fleetlog.operators import analytics, detect, ingest, issues as issue_ops
-from fleetlog.sources.sinks import path_exists
+from fleetlog.plans import jobs
+from fleetlog.sources.sinks import path_exists, read_stored
 from fleetlog.streaming.common import drop_seen, earlier_keys, write_batch
 
 POSITION_KEYS = ["file_path", "byte_offset"]
@@ -46,7 +47,7 @@ class LogStream:
     # -- reading the sinks ------------------------------------------------------
 
     def entries(self, spark: SparkSession, days: list | None = None) -> DataFrame:
-        df = spark.read.parquet(self.paths["log_entries"])
+        df = read_stored(spark, self.paths["log_entries"], schemas.LOG_ENTRIES, batches=True)
         if days is not None:
             df = df.filter(F.col("log_date").isin(days))
         return df
@@ -60,9 +61,9 @@ class LogStream:
         spark = batch.sparkSession
         app = ingest.app_log_lines(batch).persist()
         first = ingest.first_deliveries(app)
-        files, days = batch_files_and_days(app)
+        first_file, last_file, days = batch_extent(app)
         seen = earlier_keys(spark, [self.paths["log_entries"], self.paths["log_rejects"]], POSITION_KEYS, batch_id,
-                            None if files is None else ("file_path", files))
+                            ("file_path", first_file, last_file))
         fresh = drop_seen(first, seen, POSITION_KEYS)
         parsed = ingest.parse_deliveries(fresh).withColumn("batch_id", F.lit(batch_id)).persist()
         try:
@@ -79,7 +80,7 @@ class LogStream:
         finally:
             parsed.unpersist()
             app.unpersist()
-        if days != [] and set(self.views) - {"progress"} and path_exists(spark, self.paths["log_entries"]):
+        if days and set(self.views) - {"progress"} and path_exists(spark, self.paths["log_entries"]):
             stored = self.entries(spark, days).select(*ingest.ENTRY_COLUMNS, "log_date")
             if "hourly_error_rate" in self.views:
                 rates = (
@@ -93,8 +94,8 @@ class LogStream:
                 write_batch(summary, self.paths["error_summary"], ["day"])
             if "issues" in self.views:
                 det = detect.daily_detections(stored)
-                write_batch(det, self.paths["issue_detections"], ["batch_day"])
-                all_det = spark.read.parquet(self.paths["issue_detections"])
+                jobs.write_detections(det, self.paths["issue_detections"], stored.select("log_date"))
+                all_det = jobs.read_detections(spark, self.paths["issue_detections"])
                 issue_ops.fold_issues(all_det).write.mode("overwrite").parquet(
                     os.path.join(self.paths["issues"], f"batch_id={batch_id}")
                 )
@@ -130,24 +131,18 @@ class LogStream:
         merged.write.mode("overwrite").parquet(os.path.join(self.paths["progress"], f"batch_id={batch_id}"))
 
 
-def batch_files_and_days(app: DataFrame, limit: int = 10000) -> tuple[list | None, list | None]:
-    """The files of a micro-batch and the event days its lines can belong to,
-    from one small distinct job.
+def batch_extent(app: DataFrame) -> tuple[str | None, str | None, list]:
+    """The first and last file name of a micro-batch, and the event days its
+    lines can belong to, from one small aggregation.
 
     The days are read from the head of each raw line, a superset of the days
     of its accepted entries; recomputing a day's views with nothing new in it
-    reproduces the same rows. Beyond ``limit`` distinct (file, day) pairs
-    both are None: the stored-key scan is not narrowed and the views are
-    refreshed for every day, so nothing is missed.
+    reproduces the same rows.
     """
     head = F.substring(strip_ws(F.col("value")), 1, 10)
     day = F.when(head.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), head.try_cast("date"))
-    pairs = app.select("file_path", day.alias("day")).distinct().limit(limit + 1).collect()
-    if len(pairs) > limit:
-        return None, None
-    files = sorted({r[0] for r in pairs})
-    days = sorted({r[1] for r in pairs if r[1] is not None})
-    return files, days
+    row = app.agg(F.min("file_path"), F.max("file_path"), F.collect_set(day)).first()
+    return row[0], row[1], sorted(row[2])
 
 
 def daily_error_summary(entries: DataFrame) -> DataFrame:
@@ -161,29 +156,26 @@ def daily_error_summary(entries: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_batches(spark: SparkSession, path: str) -> list[int]:
+    """The ids of the batches that left a snapshot under ``path``, in order.
+    They are read from the folder names, as a snapshot may have no rows."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [status.getPath().getName() for status in found]
+    return sorted(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id="))
+
+
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The snapshot written by the greatest batch id under ``path``."""
-    df = spark.read.parquet(path)
-    last = df.agg(F.max("batch_id")).first()[0]
-    return df.filter(F.col("batch_id") == last).drop("batch_id")
+    return spark.read.parquet(os.path.join(path, f"batch_id={snapshot_batches(spark, path)[-1]}"))
 
 
 def previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The snapshot of the batch before ``batch_id``.
-
-    Executed batch ids are consecutive, so the previous snapshot is read by
-    its path; only when it is missing are the snapshot names listed.
-    """
-    direct = os.path.join(path, f"batch_id={batch_id - 1}")
-    if batch_id > 0 and path_exists(spark, direct):
-        return spark.read.parquet(direct)
-    if not path_exists(spark, path):
-        return None
-    df = spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-    last = df.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return df.filter(F.col("batch_id") == last).drop("batch_id")
+    """The latest snapshot of a batch before ``batch_id``."""
+    earlier = [b for b in snapshot_batches(spark, path) if b < batch_id]
+    return spark.read.parquet(os.path.join(path, f"batch_id={earlier[-1]}")) if earlier else None
 
 
 def start_log_stream(lines: DataFrame, out_dir: str, checkpoint: str, views: tuple[str, ...] = (),
@@ -208,29 +200,3 @@ def start_directory_stream(spark: SparkSession, log_dir: str, out_dir: str, chec
     register(spark)
     lines = spark.readStream.format("fleetlog_logfiles").option("path", log_dir).option("pattern", pattern).load()
     return start_log_stream(lines, out_dir, checkpoint, views, trigger)
-
-
-def windowed_error_rate(lines: DataFrame, lateness: str = "2 minutes", window: str = "1 hour") -> DataFrame:
-    """Hourly error rate by event time with bounded streaming state.
-
-    A dashboard feed built from Structured Streaming's own state: an
-    event-time watermark ``lateness`` behind the latest event time,
-    re-deliveries dropped within that watermark, and tumbling ``window``
-    aggregates emitted (append mode) once the watermark passes their end.
-    Unlike the exact views of :class:`LogStream`, entries arriving later
-    than ``lateness`` are dropped, which keeps the state to the open windows.
-    """
-    entries = ingest.accepted(ingest.parse_deliveries(ingest.app_log_lines(lines)))
-    # Watermarks need a zoned timestamp; the conversion keeps wall-clock
-    # hours independent of the session time zone.
-    timed = entries.withColumn("_event", as_instant(F.col("log_timestamp"))).withWatermark("_event", lateness)
-    unique = timed.dropDuplicatesWithinWatermark(POSITION_KEYS)
-    counts = unique.groupBy(F.window("_event", window).alias("_w")).agg(
-        F.count(F.lit(1)).alias("total_logs"), F.count_if(analytics.is_error()).alias("errors")
-    )
-    return counts.select(
-        wall_clock(F.col("_w.start")).alias("hour"),
-        "total_logs",
-        "errors",
-        percent(F.col("errors"), F.col("total_logs"), 2).alias("error_rate_percent"),
-    )

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions.time import day_of
 from fleetlog.operators import metrics as metric_ops
+from fleetlog import schemas
+from fleetlog.sources.sinks import read_stored
 from fleetlog.streaming.common import drop_seen, earlier_keys, touched_days, write_batch
 
 SAMPLE_KEYS = ["host", "sampled_at"]
@@ -51,10 +53,9 @@ class MetricStream:
             days = touched_days(metrics, "metric_date") if self.thresholds is not None else []
         finally:
             parsed.unpersist()
-        if days != []:
-            stored = spark.read.parquet(self.paths["system_metrics"])
-            if days is not None:
-                stored = stored.filter(F.col("metric_date").isin(days))
+        if days:
+            stored = read_stored(spark, self.paths["system_metrics"], schemas.SYSTEM_METRICS, batches=True)
+            stored = stored.filter(F.col("metric_date").isin(days))
             alerts = metric_ops.resource_alerts(stored.select(*metric_ops.METRIC_COLUMNS), self.thresholds)
             write_batch(alerts, self.paths["resource_alerts"], ["day"])
 

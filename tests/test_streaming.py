@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from fleetlog.operators import detect, ingest, issues as issue_ops, metrics as metric_ops
 from fleetlog.sources import tables
 from fleetlog.streaming.common import parquet_stream
-from fleetlog.streaming.logs import LogStream, start_log_stream
-from fleetlog.streaming.metrics import start_metric_stream
+from fleetlog.streaming.logs import LogStream, latest_snapshot, start_log_stream
+from fleetlog.streaming.metrics import MetricStream, start_metric_stream
 from tests.conftest import tables_dir
+from tests.helpers import entry_lines, lines_df
 
 DRAIN = {"availableNow": True}
 
@@ -100,34 +101,28 @@ def test_metric_stream_equals_batch(spark):
                                                     tables.alert_thresholds(spark, d)))
 
 
-def test_windowed_error_rate_emits_closed_hours(spark):
-    from fleetlog.operators import analytics
-    from fleetlog.streaming.logs import windowed_error_rate
+def test_a_day_that_turns_healthy_loses_its_issue(spark):
+    job = LogStream(os.path.join(tempfile.mkdtemp(prefix="fleetlog-day-"), "out"), ("issues",))
+    info = entry_lines(60, "INFO", "API", "ok")
+    job(lines_df(spark, info[:1]), 0)  # a healthy first batch
+    job(lines_df(spark, entry_lines(1, "ERROR", "API", "boom"), "/var/log/shop/h1/w1/app_20260301.log"), 1)
+    assert latest_snapshot(spark, job.paths["issues"]).count() > 0
+    job(lines_df(spark, info, "/var/log/shop/h1/w2/app_20260301.log"), 2)
+    assert latest_snapshot(spark, job.paths["issues"]).count() == 0
 
-    d = tables_dir("sf0.001")
-    lines = tables.log_lines(spark, d)
-    work = tempfile.mkdtemp(prefix="fleetlog-wm-")
-    stream = parquet_stream(spark, tables.table_path(d, "log_lines"), lines.schema)
-    out = os.path.join(work, "out")
-    q = (windowed_error_rate(stream).writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", os.path.join(work, "ckpt")).outputMode("append")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = spark.read.parquet(out)
-    entries = ingest.ingest_entries(lines)
-    last = entries.agg(F.max("log_timestamp")).first()[0]
-    exact = (entries.groupBy(F.date_trunc("hour", "log_timestamp").cast("timestamp_ntz").alias("hour"))
-             .agg(F.count(F.lit(1)).alias("total_logs"), F.count_if(analytics.is_error()).alias("errors")))
-    closed = exact.filter(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.lit(last) - F.expr("INTERVAL 2 MINUTES"))
-    assert got.count() > 0
-    assert _same(got.select("hour", "total_logs", "errors"), closed)
-
-
-def test_batch_beyond_the_narrowing_limit_refreshes_every_day(spark):
-    from fleetlog.streaming import logs as stream_logs
-
-    lines = tables.log_lines(spark, tables_dir("sf0.001"))
-    files, days = stream_logs.batch_files_and_days(ingest.app_log_lines(lines), limit=3)
-    assert files is None and days is None
-    files, days = stream_logs.batch_files_and_days(ingest.app_log_lines(lines))
-    assert files and days
+
+def test_batches_of_rejects_only(spark):
+    job = LogStream(os.path.join(tempfile.mkdtemp(prefix="fleetlog-bad-"), "out"))
+    for batch in range(2):
+        job(lines_df(spark, ["not a log line"] * 3, f"/var/log/shop/h1/w{batch}/app_20260301.log"), batch)
+    assert job.entries(spark).count() == 0
+
+
+def test_healthy_metric_batches_in_a_row(spark):
+    samples = tables.metric_samples(spark, tables_dir("sf0.001"))
+    good = metric_ops.parse_samples(samples).filter("reason is null").select(*metric_ops.SAMPLE_COLUMNS).limit(20)
+    job = MetricStream(tempfile.mkdtemp(prefix="fleetlog-good-"))
+    job(good, 0)
+    job(good, 1)  # nothing new
+    stored = spark.read.parquet(job.paths["system_metrics"])
+    assert stored.filter("batch_id = 0").count() == stored.count() > 0
