@@ -9,13 +9,12 @@ repeat and comes out with all its occurrences.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlog.llm import repeats
@@ -131,16 +130,9 @@ def _occurrences(table: pa.Table, size: int) -> pa.RecordBatch:
         pa.array(versions[row]), pa.array((starts[row] + place).astype(np.int32))], schema=_REPEATS)
 
 
-def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 50, bits: int = 28) -> DataFrame:
-    """The maximal repeats of ``size`` bytes or more with their occurrences:
-    ``repeat, length, first_doc, doc_id, version, start``.
-
-    ``first_doc`` is the smallest id that holds the repeat, ``version`` a hash
-    of the text and ``start`` a byte position. Of the documents read together
-    by a task, only those with the smallest id bring a string into the common
-    search; the others come out at once, with null for ``repeat`` and
-    ``first_doc``. Rows with a null id, and null or short texts, have none.
-    """
+def _search(docs: DataFrame, doc_id: str, text: str, size: int, bits: int,
+            finish: Callable[[pa.RecordBatch], pa.RecordBatch], kind: str) -> DataFrame:
+    """What ``finish`` makes of the repeats that tasks find."""
     sketch = docs.sparkSession.sparkContext.broadcast(repeats.repeated_anchors(docs, text, _units, size, _GRAM, bits))
     found = repeats.candidates(docs, doc_id, text, _units, size, _GRAM, sketch, _stretches(size), "binary")
 
@@ -169,7 +161,42 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
             yield _occurrences(rest, size)
 
     dealt = found.repartition("key").sortWithinPartitions("key")
-    return dealt.mapInArrow(search, "repeat long, length int, first_doc long, doc_id long, version long, start int")
+    return dealt.mapInArrow(lambda batches: map(finish, search(batches)), kind)
+
+
+def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 50, bits: int = 28) -> DataFrame:
+    """The maximal repeats of ``size`` bytes or more with their occurrences:
+    ``repeat, length, first_doc, doc_id, version, start``.
+
+    ``first_doc`` is the smallest id that holds the repeat, ``version`` a hash
+    of the text and ``start`` a byte position. Of the documents read together
+    by a task, only those with the smallest id bring a string into the common
+    search; the others come out at once, with null for ``repeat`` and
+    ``first_doc``. Rows with a null id, and null or short texts, have none.
+    """
+    kind = "repeat long, length int, first_doc long, doc_id long, version long, start int"
+    return _search(docs, doc_id, text, size, bits, lambda found: found, kind)
+
+
+def _later_windows(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    """The runs of windows, merged where they overlap, that a smaller id holds
+    too: ``doc_id, version, start, n``."""
+    first = pc.fill_null(batch.column("first_doc"), np.iinfo(np.int64).min).to_numpy()
+    later = first < batch.column("doc_id").to_numpy()
+    ids, versions, starts, n = (batch.column(c).to_numpy()[later] for c in ("doc_id", "version", "start", "length"))
+    n = n - (size - 1)
+    names = ["doc_id", "version", "start", "n"]
+    if not len(ids):
+        return pa.RecordBatch.from_arrays([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.int32())], names=names)
+    order = np.lexsort((starts, versions, ids))
+    ids, versions, starts, n = ids[order], versions[order], starts[order].astype(np.int64), n[order]
+    owner = np.cumsum((np.diff(ids, prepend=ids[:1]) != 0) | (np.diff(versions, prepend=versions[:1]) != 0)) << 32
+    ends = np.maximum.accumulate(owner + starts + n)
+    new = np.flatnonzero(np.concatenate(([True], (owner + starts)[1:] > ends[:-1])))
+    last = np.append(new[1:], len(ids)) - 1
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids[new]), pa.array(versions[new]), pa.array(starts[new].astype(np.int32)),
+         pa.array((ends[last] - owner[last] - starts[new]).astype(np.int32))], names=names)
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 50, bits: int = 28) -> DataFrame:
@@ -185,8 +212,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     names = ["kept_bytes", "n_bytes", "n_removed", "n_spans"]
     docs = docs.drop(*names, "_starts")
     own = docs.columns
-    later = find_repeats(docs, doc_id, text, size, bits).filter("first_doc is null or first_doc < doc_id")
-    joined = repeats.gather(docs, later.withColumn("n", F.col("length") - (size - 1)), doc_id, text)
+    later = _search(docs, doc_id, text, size, bits, lambda found: _later_windows(found, size), "doc_id long, version long, start int, n int")
+    joined = repeats.gather(docs, later, doc_id, text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
