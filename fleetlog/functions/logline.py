@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlog.functions.text import WS, strip_ws
+from fleetlog.functions.text import WS
 
 # The accepted layout, matched from the start of the stripped line:
 # timestamp (ASCII digits), whitespace, level word (Unicode letters, digits,
@@ -117,8 +117,3 @@ def reject_reason(matched: Column, ts: Column, duration: Column, response_time:
         .when((duration != F.lit("")) & response_time.isNull(), F.lit(RESPONSE_TIME_OVERFLOW))
         .when((user_text != F.lit("")) & user_id.isNull(), F.lit(USER_ID_OVERFLOW))
     )
-
-
-def bracket_text(value: Column) -> Column:
-    """The component exactly as written between the brackets, padding kept."""
-    return head_field(head_of(strip_ws(value)), 3)

@@ -29,9 +29,6 @@ def ratio(part: Column, total: Column) -> Column:
     return F.try_divide(part.cast("double"), F.nullif(total, F.lit(0)).cast("double"))
 
 
-def round_half_up(col: Column, decimals: int = 0) -> Column:
-    """Round half away from zero (SQL ``ROUND`` of a decimal)."""
-    return F.round(col, decimals)
 
 
 def round_half_even(col: Column, decimals: int = 0) -> Column:

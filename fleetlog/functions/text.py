@@ -52,8 +52,3 @@ def file_name(path: Column) -> Column:
 def directory(path: Column) -> Column:
     """Part of a path up to (not including) its last ``/``."""
     return F.regexp_extract(path, r"\A(.*)/", 1)
-
-
-def utf8_length(col: Column) -> Column:
-    """Length of a string in UTF-8 bytes."""
-    return F.octet_length(col)

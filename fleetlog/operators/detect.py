@@ -74,7 +74,7 @@ def rule_counts(
 
 
 def _error_rate_row(errors: Column, total: Column, component: Column) -> Column:
-    rate = F.lit(100.0) * errors / total
+    rate = errors / total * F.lit(100.0)  # in this order: the last bit decides how ties print
     return F.struct(
         F.lit(HIGH_ERROR_RATE).alias("issue_type"),
         F.when(errors * 5 > total, F.lit("HIGH")).otherwise(F.lit("MEDIUM")).alias("severity"),

@@ -191,15 +191,3 @@ def resume_entries(lines: DataFrame, positions: DataFrame) -> DataFrame:
     """Entries of unread positions only (a restart that resumes from the
     saved read positions)."""
     return ingest_entries(unread_deliveries(app_log_lines(lines), positions))
-
-
-def file_end_positions(entries_or_lines: DataFrame) -> DataFrame:
-    """Per file: positions seen, the offset just past the last complete line
-    and the latest read time; the read positions a collector saves."""
-    # Fixed-width aggregation buffers only, so Spark plans a hash aggregate.
-    last_length = F.max_by(F.octet_length("value"), "byte_offset")
-    return entries_or_lines.groupBy("file_path", "host").agg(
-        F.count_distinct("byte_offset").alias("lines_read"),
-        (F.max("byte_offset") + last_length + F.lit(1)).alias("end_position"),
-        F.max("read_at").alias("last_read"),
-    )

@@ -152,7 +152,7 @@ counts AS (
 d1 AS (
   SELECT {key_name}, 'High Error Rate' AS issue_type,
     CASE WHEN errors * 5 > total THEN 'HIGH' ELSE 'MEDIUM' END AS severity,
-    component || ' has ' || {_fmt1("100.0 * errors / total")} || '% error rate (' || errors || '/' || total || ' entries)' AS description,
+    component || ' has ' || {_fmt1("errors / total * 100.0")} || '% error rate (' || errors || '/' || total || ' entries)' AS description,
     component, CAST(errors AS BIGINT) AS occurrence_count
   FROM counts WHERE errors * 10 > total
 ),

@@ -30,6 +30,8 @@ def test_error_rate_boundaries(spark):
     assert [r["severity"] for r in _error_rate_case(spark, 1, 4)] == ["HIGH"]
     (r,) = _error_rate_case(spark, 5, 16)
     assert r["description"] == "Queue has 31.2% error rate (5/16 entries)"
+    (tie,) = _error_rate_case(spark, 46, 160)
+    assert tie["description"] == "Queue has 28.7% error rate (46/160 entries)"
     assert r["occurrence_count"] == 5 and str(r["detected_at"]) == "2026-03-02 00:00:00"
 
 
