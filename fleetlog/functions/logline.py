@@ -70,7 +70,7 @@ def head_fields(head: Column) -> Column:
 
 def message_of(line: Column, head: Column) -> Column:
     """The rest of the line after its head, up to any ``'\\n'``."""
-    return F.substring_index(F.substring(line, F.length(head) + 1, 1 << 30), "\n", 1)
+    return F.substring_index(F.substr(line, F.length(head) + 1), "\n", 1)
 
 
 def event_time(ts_text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.text import file_name
-from fleetlog.functions.time import day_of, hour_of, minute_of, whole_seconds
+from fleetlog.functions.time import day_of, epoch_micros, hour_of, minute_of, whole_seconds
 from fleetlog.operators.ingest import is_app_log
 
 
@@ -170,3 +170,32 @@ def host_silence(lines: DataFrame, min_gap_minutes: int = 15) -> DataFrame:
         "heard_again",
         silent.cast("bigint").alias("silent_minutes"),
     )
+
+
+def probe_gaps(checkins: DataFrame, lines: DataFrame, longest: int = 180) -> DataFrame:
+    """Stretches of more than ``longest`` seconds in which no sample of a host
+    arrived, with the log lines read from the host meanwhile.
+
+    Gaps and lines meet per host and hour, which spreads a host that writes
+    much of the log.
+    """
+    arrivals = checkins.select("host", "received_at").distinct()
+    micros = epoch_micros(F.col("gap_end")) - epoch_micros(F.col("gap_start"))
+    gaps = arrivals.select(
+        "host", F.lag("received_at").over(Window.partitionBy("host").orderBy("received_at")).alias("gap_start"),
+        F.col("received_at").alias("gap_end"),
+    ).filter(micros > longest * 1_000_000)
+
+    def hour(ts):
+        return F.floor(epoch_micros(F.col(ts)) / 3_600_000_000)
+
+    hourly = gaps.withColumn("_hour", F.explode(F.sequence(hour("gap_start"), hour("gap_end"))))
+    read = lines.select("host", "file_path", "byte_offset", "read_at", hour("read_at").alias("_hour"))
+    inside = hourly.join(read, ["host", "_hour"]).filter(
+        (F.col("read_at") > F.col("gap_start")) & (F.col("read_at") < F.col("gap_end")))
+    positions = inside.groupBy("host", "gap_start", "file_path", "byte_offset").agg(F.max("read_at").alias("read_at"))
+    heard = positions.groupBy("host", "gap_start").agg(
+        F.count(F.lit(1)).alias("_lines"), F.max("read_at").alias("last_log_read"))
+    return gaps.join(heard, ["host", "gap_start"], "left").select(
+        "host", "gap_start", "gap_end", (micros / 1_000_000).alias("gap_seconds"),
+        F.coalesce("_lines", F.lit(0)).cast("bigint").alias("log_lines_read"), "last_log_read")

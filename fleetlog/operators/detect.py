@@ -44,6 +44,26 @@ def _has_any(message: Column, words: list[str]) -> Column:
     return cond
 
 
+def _timeout_error(database: str) -> Column:
+    return (F.col("log_level") == "ERROR") & (F.col("component") == database) & _has_any(F.col("message"), ["timeout"])
+
+
+def _auth_failure(auth: str) -> Column:
+    return (F.col("log_level") == "ERROR") & (F.col("component") == auth) & _has_any(F.col("message"), ["failed", "invalid"])
+
+
+def evidence_rules(slow_ms: int = 3000, database: str = "Database", auth: str = "Auth",
+                   blamed: str = "API") -> list[tuple[str, Column, Column]]:
+    """Per rule: its issue type, which entries it counts, and the component
+    that it names."""
+    return [
+        (HIGH_ERROR_RATE, F.col("log_level") == "ERROR", F.col("component")),
+        (DATABASE_TIMEOUT, _timeout_error(database), F.lit(database)),
+        (SLOW_RESPONSE, F.col("response_time") > slow_ms, F.lit(blamed)),
+        (AUTH_FAILURES, _auth_failure(auth), F.lit(auth)),
+    ]
+
+
 def rule_counts(
     entries: DataFrame,
     batch_cols: list[str],
@@ -56,14 +76,11 @@ def rule_counts(
     error = level == F.lit("ERROR")
     rt = F.col("response_time")
     slow = rt > F.lit(slow_ms)
-    comp = F.col("component")
     return entries.groupBy(*batch_cols, "component").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(error).alias("errors"),
-        F.count_if(error & (comp == F.lit(database)) & _has_any(F.col("message"), ["timeout"])).alias("timeouts"),
-        F.count_if(error & (comp == F.lit(auth)) & _has_any(F.col("message"), ["failed", "invalid"])).alias(
-            "auth_failures"
-        ),
+        F.count_if(_timeout_error(database)).alias("timeouts"),
+        F.count_if(_auth_failure(auth)).alias("auth_failures"),
         F.count_if(slow).alias("slow"),
         F.sum(F.when(slow, rt.cast("bigint"))).alias("slow_ms"),
         F.count_if(level == F.lit("WARN")).alias("warnings"),

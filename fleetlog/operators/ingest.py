@@ -3,9 +3,11 @@
 A collector delivers ``(host, file_path, byte_offset, read_at, value)`` rows.
 A restart re-reads the start of a file and some deliveries repeat whole rows,
 so a file position can arrive several times. Ingestion keeps each position
-once, at its earliest delivery, parses it, and splits the result into
-accepted entries and rejected lines with a reason. Identical text at two
-positions is two entries: nothing is deduplicated on content.
+once, at its earliest delivery, and splits the lines into accepted entries
+and rejected lines with a reason. Lines are parsed before repeats are removed,
+so that only the parsed fields a query uses are shuffled, not the raw text.
+Identical text at two positions is two entries: nothing is deduplicated on
+content.
 """
 
 from __future__ import annotations
@@ -48,14 +50,15 @@ def app_log_lines(lines: DataFrame, prefix: str = APP_PREFIX, suffix: str = APP_
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_path, byte_offset)``: its earliest delivery.
+    """One row per ``(file_path, byte_offset)``: its earliest delivery, for raw
+    and for parsed lines. Rows of one position and read time are copies.
 
     Planned as a ranked window with a group limit of one: Spark applies the
     limit on the map side before the shuffle, so a position delivered many
     times costs one row per map task, not one per delivery, and a heavily
     re-delivered file cannot pile up in a single reducer.
     """
-    order = Window.partitionBy("file_path", "byte_offset").orderBy("read_at", "host", "value")
+    order = Window.partitionBy("file_path", "byte_offset").orderBy("read_at")
     return (
         lines.withColumn("_delivery", F.row_number().over(order))
         .filter(F.col("_delivery") == 1)
@@ -126,20 +129,31 @@ def parse_logs(lines: DataFrame, trim_component: bool = True) -> DataFrame:
 
 
 def ingest_parsed(lines: DataFrame, trim_component: bool = True) -> DataFrame:
-    """Parsed first deliveries of application log files, accepted and rejected."""
-    return parse_deliveries(first_deliveries(app_log_lines(lines)), trim_component)
+    """Parsed first deliveries of application log files, accepted and rejected.
+
+    ``value`` stays with rejected lines only; of the others the shuffle
+    carries the parsed fields."""
+    parsed = parse_deliveries(app_log_lines(lines), trim_component)
+    return first_deliveries(parsed.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value"))))
+
+
+def _entries_of(parsed: DataFrame) -> DataFrame:
+    """Accepted rows of :func:`ingest_parsed`. The filter stays above the
+    removal of repeats, so the parse is not repeated for it."""
+    return parsed.filter(F.col("reject_reason").isNull()).select(*ENTRY_COLUMNS)
 
 
 def ingest_entries(lines: DataFrame, trim_component: bool = True) -> DataFrame:
     """Typed log entries: one per accepted application-log file position."""
-    return accepted(ingest_parsed(lines, trim_component))
+    return _entries_of(ingest_parsed(lines, trim_component))
 
 
 def log_rejects(lines: DataFrame) -> DataFrame:
     """Application-log positions whose line is not accepted, with the first
     failing reason: ``no_match``, ``bad_timestamp``, ``response_time_overflow``
     or ``user_id_overflow``."""
-    return rejected(ingest_parsed(lines))
+    bad = ingest_parsed(lines).filter(F.col("reject_reason").isNotNull())
+    return bad.withColumnRenamed("reject_reason", "reason").select(*REJECT_COLUMNS)
 
 
 def padded_entries(lines: DataFrame) -> DataFrame:
@@ -168,7 +182,7 @@ def latest_file_per_directory(lines: DataFrame) -> DataFrame:
 
 def scan_latest_log_file(lines: DataFrame) -> DataFrame:
     """Entries of the newest application log file per directory."""
-    return accepted(parse_deliveries(first_deliveries(latest_file_per_directory(lines))))
+    return ingest_entries(latest_file_per_directory(lines))
 
 
 def unread_deliveries(lines: DataFrame, positions: DataFrame) -> DataFrame:
@@ -187,6 +201,24 @@ def unread_deliveries(lines: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def next_positions(unread: DataFrame, positions: DataFrame) -> DataFrame:
+    """Where each file of ``unread`` is to be read from next: ``file_path,
+    host, position, saved_at``.
+
+    That is the first line end, counted from the old position, at which no
+    delivered line begins. A line that is still on its way is thus read later,
+    even if lines behind it have come.
+    """
+    files = unread.groupBy("file_path").agg(F.max("host").alias("host"), F.max("read_at").alias("saved_at"))
+    old = positions.select("file_path", F.col("position").alias("_old"))
+    begins = files.join(old, "file_path", "left").select("file_path", F.coalesce("_old", F.lit(0)).cast("bigint").alias("_at"))
+    ends = unread.select("file_path", (F.col("byte_offset") + F.octet_length("value") + 1).cast("bigint").alias("_at"))
+    starts = unread.select("file_path", F.col("byte_offset").alias("_at"))
+    free = begins.union(ends).join(starts, ["file_path", "_at"], "left_anti")
+    return free.groupBy("file_path").agg(F.min("_at").alias("position")).join(files, "file_path").select(
+        "file_path", "host", "position", "saved_at")
+
+
 def resume_entries(lines: DataFrame, positions: DataFrame) -> DataFrame:
     """Entries of unread positions only (a restart that resumes from the
     saved read positions)."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlog.functions import probes
-from fleetlog.functions.time import second_of
+from fleetlog.functions.time import as_of_literal, epoch_micros, second_of
 from fleetlog.operators.selection import keep_where
 
 SAMPLE_COLUMNS = ["host", "sampled_at", "cpu_line", "mem_line", "df_line", "ps_lines", "uptime_line"]
@@ -128,3 +128,35 @@ def resource_alerts(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
         "over_critical",
         F.col("peak").cast("decimal(5,2)"),
     )
+
+
+def disk_full_forecast(metrics: DataFrame, as_of: str | None) -> DataFrame:
+    """When each host's disk will be full, by a least-squares line through its
+    disk usage.
+
+    The sums are exact (whole seconds from ``as_of``, hundredths of a percent),
+    so a level or falling line is told from a rising one without rounding.
+    """
+    at = F.floor((epoch_micros(F.col("metric_timestamp")) - epoch_micros(as_of_literal(as_of))) / 1_000_000)
+    whole = "decimal(38,0)"
+    points = metrics.select("host", "metric_timestamp", "disk_usage", at.cast(whole).alias("x"),
+                            (F.col("disk_usage") * 100).cast(whole).alias("y"))
+    x, y, n = F.col("x"), F.col("y"), F.count(F.lit(1))
+
+    def total(c):
+        return F.sum(c.cast("decimal(28,0)")).cast(whole)
+
+    sums = points.groupBy("host").agg(
+        n.alias("samples"),
+        F.max(F.struct("metric_timestamp", "disk_usage")).alias("_latest"),
+        total(x).alias("sx"), total(y).alias("sy"),
+        (n.cast(whole) * total(x * y) - total(x) * total(y)).cast("double").alias("_rise"),
+        (n.cast(whole) * total(x * x) - total(x) * total(x)).cast("double").alias("_run"),
+    )
+    slope = F.try_divide(F.col("_rise"), F.nullif(F.col("_run"), F.lit(0.0)))  # hundredths a second
+    level = (F.col("sy").cast("double") - slope * F.col("sx").cast("double")) / F.col("samples")
+    return sums.select(
+        "host", "samples", F.col("_latest.disk_usage").alias("latest_disk_usage"),
+        (slope * 864.0).alias("growth_per_day"),
+        F.when(slope > 0, (F.lit(10000.0) - level) / slope / 86400.0).alias("days_to_full"),
+    )

@@ -9,6 +9,8 @@ event date prunes whole partitions.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +71,25 @@ def daily_health_reports(entries: DataFrame, metrics: DataFrame, detections: Dat
     )
 
 
+def report_revisions(entries: DataFrame, run_date: datetime.date) -> DataFrame:
+    """The reports that a load run issues, one per event date of ``entries``.
+
+    ``entries`` are the stored entries up to that run with their ``run_date``.
+    A report's revision is the number of runs that added to its date."""
+    rt = F.col("response_time")
+    mean = F.try_divide(F.sum(rt).cast("decimal(38,0)"), F.count(rt).cast("decimal(38,0)"))
+    per_run = entries.groupBy(F.col("log_date").alias("report_date")).agg(
+        F.size(F.collect_set("run_date")).cast("bigint").alias("revision"),
+        F.count_if(F.col("run_date") == F.lit(run_date)).alias("added_entries"),
+        F.count(F.lit(1)).alias("total_log_entries"),
+        F.count_if(F.col("log_level") == "ERROR").alias("total_errors"),
+        F.count_if(F.col("log_level") == "WARN").alias("total_warnings"),
+        F.round(mean, 0).cast("int").alias("avg_response_time"),
+        F.max(rt).alias("max_response_time"),
+    )
+    return per_run.select(F.lit(run_date).alias("run_date"), "*")
+
+
 def retention_cutoff(as_of, days: int = 7):
     """First kept date: the date of ``as_of`` minus ``days``."""
     return F.date_sub(F.to_date(as_of_literal(as_of)), days)

@@ -7,38 +7,71 @@ recomputes), and returns the paths it wrote.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetlog import schemas
 from fleetlog.functions.time import day_of
-from fleetlog.operators import collector, ingest, metrics as metric_ops, rollup
+from fleetlog.operators import ingest, metrics as metric_ops, rollup
 from fleetlog.sources.sinks import path_exists, read_stored, write_partitions
+from fleetlog.workspace import ensure_checkpoint_dir
+
+
+def stamped(entries: DataFrame) -> DataFrame:
+    """Entries as they are stored: with their load time and event date."""
+    return entries.withColumn("created_at", F.localtimestamp()).withColumn("log_date", day_of(F.col("log_timestamp")))
 
 
 def ingest_logs_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
     """Parse every application log file once per position; write entries
     partitioned by event date and rejects partitioned by reason.
 
-    The parsed first deliveries are persisted so the entries and rejects
-    writes share one dedupe shuffle and parse.
+    The rejects take a second scan, whose shuffle carries the text of the
+    rejected lines only. Keeping the parsed log on the executors instead would
+    cost their disks as much as the log itself.
     """
-    parsed = ingest.ingest_parsed(lines).persist()
-    try:
-        entries_path = os.path.join(out_dir, "log_entries")
-        rejects_path = os.path.join(out_dir, "log_rejects")
-        entries = ingest.accepted(parsed).withColumn("created_at", F.localtimestamp()).withColumn(
-            "log_date", day_of(F.col("log_timestamp"))
-        )
-        write_partitions(entries, entries_path, ["log_date"])
-        write_partitions(ingest.rejected(parsed), rejects_path, ["reason"])
-    finally:
-        parsed.unpersist()
+    entries_path = os.path.join(out_dir, "log_entries")
+    rejects_path = os.path.join(out_dir, "log_rejects")
+    write_partitions(stamped(ingest.ingest_entries(lines)), entries_path, ["log_date"])
+    write_partitions(ingest.log_rejects(lines), rejects_path, ["reason"])
     return {"log_entries": entries_path, "log_rejects": rejects_path}
 
 
+def compact_entries(spark: SparkSession, path: str) -> None:
+    """Rewrite the stored log entries with few, larger files per event date.
+
+    Every date's new files are complete before they take the place of its old
+    ones. No stream may append to the table meanwhile."""
+    write_partitions(read_stored(spark, path, schemas.LOG_ENTRIES), path, ["log_date"])
+
+
+def load_day(lines: DataFrame, run_date: datetime.date, entries_path: str, reports_path: str) -> None:
+    """Add the lines read on ``run_date`` to the stored entries and reissue the
+    report of every event date that they change.
+
+    Both tables are partitioned by event date and run, and positions that an
+    earlier run stored are left out. A repeated run therefore writes the same
+    partitions again and adds nothing.
+    """
+    spark = lines.sparkSession
+    start = F.lit(run_date).cast("timestamp_ntz")
+    today = lines.filter((F.col("read_at") >= start) & (F.col("read_at") < F.lit(run_date + datetime.timedelta(days=1)).cast("timestamp_ntz")))
+    fresh = stamped(ingest.ingest_entries(today)).withColumn("run_date", F.lit(run_date))
+    schema = StructType([*schemas.LOG_ENTRIES.fields, StructField("run_date", DateType())])
+    if path_exists(spark, entries_path):
+        earlier = read_stored(spark, entries_path, schema).filter(F.col("run_date") < F.lit(run_date))
+        fresh = fresh.join(earlier.select("file_path", "byte_offset"), ["file_path", "byte_offset"], "left_anti")
+    write_partitions(fresh, entries_path, ["log_date", "run_date"])
+    stored = read_stored(spark, entries_path, schema).filter(F.col("run_date") <= F.lit(run_date))
+    changed = stored.filter(F.col("run_date") == F.lit(run_date)).select("log_date").distinct()
+    reports = rollup.report_revisions(stored.join(changed, "log_date", "left_semi"), run_date)
+    write_partitions(reports, reports_path, ["report_date", "run_date"])
+
+
 def read_entries(spark: SparkSession, path: str) -> DataFrame:
     """Stored log entries in entry layout (the date partition column dropped)."""
     return read_stored(spark, path, schemas.LOG_ENTRIES).select(*ingest.ENTRY_COLUMNS)
@@ -96,20 +129,16 @@ def resume_ingest_job(lines: DataFrame, positions: DataFrame, entries_path: str,
     nothing twice.
     """
     spark = lines.sparkSession
-    fresh = ingest.resume_entries(lines, positions).withColumn("created_at", F.localtimestamp()).withColumn(
-        "log_date", day_of(F.col("log_timestamp"))
-    )
+    fresh = stamped(ingest.resume_entries(lines, positions))
     if path_exists(spark, entries_path):
         stored = read_stored(spark, entries_path, schemas.LOG_ENTRIES).select("file_path", "byte_offset")
         fresh = fresh.join(stored, ["file_path", "byte_offset"], "left_anti")
     fresh.write.mode("append").partitionBy("log_date").parquet(entries_path)
-    unread = ingest.unread_deliveries(ingest.app_log_lines(lines), positions)
-    progress = collector.tail_progress(unread)
-    saved = progress.select(
-        "file_path", "host", F.col("end_position").alias("position"), F.col("last_read").alias("saved_at")
-    )
+    saved = ingest.next_positions(ingest.unread_deliveries(ingest.app_log_lines(lines), positions), positions)
     kept = positions.join(saved.select("file_path"), "file_path", "left_anti").select(*saved.columns)
-    kept.unionByName(saved).write.mode("overwrite").parquet(positions_path)
+    # The old positions may come from the table that is replaced here.
+    ensure_checkpoint_dir(spark)
+    kept.unionByName(saved).checkpoint().write.mode("overwrite").parquet(positions_path)
 
 
 def init_tables(spark: SparkSession, out_dir: str) -> dict[str, str]:

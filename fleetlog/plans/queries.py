@@ -22,6 +22,7 @@ from fleetlog.operators import (
     collector,
     detect,
     ingest,
+    investigate,
     issues as issue_ops,
     metrics as metric_ops,
     report,
@@ -31,7 +32,7 @@ from fleetlog.operators import (
 from fleetlog.plans import jobs
 from fleetlog.workspace import run_dir
 from fleetlog.sources import tables
-from fleetlog.sources.sinks import read_stored
+from fleetlog.sources.sinks import read_stored, write_partitions
 
 # Report instant used when neither an argument nor ``fleetlog.asOf`` is set:
 # the end of the reporting week of the bundled jobs.
@@ -386,6 +387,51 @@ def apply_retention(spark: SparkSession, d: str, as_of: str | None = None, days:
     return rollup.apply_retention(kept, as_of, days, date_col="log_date").select(*ingest.ENTRY_COLUMNS)
 
 
+def daily_report_revisions(spark: SparkSession, d: str) -> DataFrame:
+    """Loads the log one read date after the other into lasting tables and
+    returns every report issued, as each run's new lines changed it."""
+    lines = tables.log_lines(spark, d)
+    out = run_dir(spark, "daily_report_revisions")
+    entries, reports = os.path.join(out, "log_entries"), os.path.join(out, "report_revisions")
+    days = lines.select(F.to_date("read_at").alias("day")).distinct().orderBy("day")
+    write_partitions(spark.createDataFrame([], schemas.REPORT_REVISIONS), reports, ["report_date", "run_date"])
+    for row in days.collect():  # one row per date
+        jobs.load_day(lines, row["day"], entries, reports)
+    return read_stored(spark, reports, schemas.REPORT_REVISIONS).select(*schemas.REPORT_REVISIONS.names)
+
+
+# -- causes ------------------------------------------------------------------------
+
+def error_patterns(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """Kinds of error message per component, numbers and ids aside, and which are new."""
+    return investigate.error_patterns(_entries(spark, d), resolve_as_of(spark, as_of))
+
+
+def issue_evidence(spark: SparkSession, d: str) -> DataFrame:
+    """Hosts, users, components and times behind each daily detection."""
+    return investigate.issue_evidence(_entries(spark, d))
+
+
+def release_error_rates(spark: SparkSession, d: str) -> DataFrame:
+    """Error rate and response time of each component under each deployed version."""
+    return investigate.release_error_rates(_entries(spark, d), tables.deployments(spark, d))
+
+
+def error_cascades(spark: SparkSession, d: str) -> DataFrame:
+    """Errors followed within a minute by errors of another component on the same host."""
+    return investigate.error_cascades(_entries(spark, d))
+
+
+def disk_full_forecast(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    """Per host, the growth of its disk usage and the days until the disk is full."""
+    return metric_ops.disk_full_forecast(_metrics(spark, d), resolve_as_of(spark, as_of))
+
+
+def probe_gaps(spark: SparkSession, d: str) -> DataFrame:
+    """Stretches without metric samples of a host, and whether its log lines still came."""
+    return collector.probe_gaps(tables.probe_checkins(spark, d), tables.log_lines(spark, d))
+
+
 # -- trends over all entries ----------------------------------------------------
 
 def errors_vs_cpu_hourly(spark: SparkSession, d: str) -> DataFrame:

@@ -608,6 +608,97 @@ SELECT component, min(bucket) AS burst_start, max(bucket) + INTERVAL 5 MINUTE AS
 FROM h GROUP BY component, run"""
 
 # Query name -> statement.
+ERROR_PATTERNS_SQL = ENTRIES_CTE + f"""
+SELECT component, regexp_replace(message, '[A-Za-z]*[0-9][A-Za-z0-9]*', '#', 'g') AS pattern, count(*) AS errors,
+       count(DISTINCT host) AS hosts, count(DISTINCT user_id) AS users, min(log_timestamp) AS first_seen,
+       max(log_timestamp) AS last_seen, count(*) FILTER (WHERE {WIN24}) AS last_day_errors,
+       min(log_timestamp) > {AS_OF} - INTERVAL 24 HOUR AS is_new
+FROM entries WHERE log_level = 'ERROR' GROUP BY ALL"""
+
+RELEASE_ERROR_RATES_SQL = ENTRIES_CTE + f""",
+running AS (
+  SELECT e.*, (SELECT arg_max(version, (deployed_at, deployment_id)) FROM deployments d
+               WHERE d.host = e.host AND d.component = e.component AND d.deployed_at <= e.log_timestamp) AS version
+  FROM entries e
+)
+SELECT component, version, count(*) AS entries, count(*) FILTER (WHERE log_level = 'ERROR') AS errors,
+       {pct("count(*) FILTER (WHERE log_level = 'ERROR')", "count(*)", 2)} AS error_rate_percent,
+       avg(response_time) AS avg_response_ms, count(DISTINCT host) AS hosts
+FROM running GROUP BY ALL"""
+
+ERROR_CASCADES_SQL = ENTRIES_CTE + """,
+e AS (SELECT host, component, log_timestamp AS t, CAST(log_timestamp AS DATE) AS day, file_path, byte_offset
+      FROM entries WHERE log_level = 'ERROR'),
+f AS (
+  SELECT a.host, a.day, a.component, b.component AS next_component, a.t, date_diff('second', a.t, min(b.t)) AS lag
+  FROM e a JOIN e b ON a.host = b.host AND a.component <> b.component
+   AND b.t BETWEEN a.t + INTERVAL 1 SECOND AND a.t + INTERVAL 60 SECOND
+  GROUP BY a.host, a.day, a.component, b.component, a.t, a.file_path, a.byte_offset
+)
+SELECT host, day, component, next_component,
+       (SELECT count(*) FROM e WHERE e.host = f.host AND e.day = f.day AND e.component = f.component) AS errors,
+       count(*) AS followed, avg(lag) AS avg_lag_seconds, min(t) AS first_followed, max(t) AS last_followed
+FROM f GROUP BY ALL"""
+
+DISK_FULL_FORECAST_SQL = METRICS_CTE + f""",
+p AS (SELECT *, CAST(disk_usage AS DOUBLE) AS y, date_diff('second', {AS_OF}, metric_timestamp) / 86400.0 AS x FROM metrics),
+l AS (
+  SELECT host, count(*) AS samples, arg_max(disk_usage, (metric_timestamp, disk_usage)) AS latest_disk_usage,
+         CASE WHEN min(x) = max(x) THEN NULL WHEN min(y) = max(y) THEN 0 ELSE regr_slope(y, x) END AS growth_per_day,
+         avg(y) AS my, avg(x) AS mx
+  FROM p GROUP BY host
+)
+SELECT host, samples, latest_disk_usage, growth_per_day,
+       CASE WHEN growth_per_day > 0 THEN (100 - my) / growth_per_day + mx END AS days_to_full
+FROM l"""
+
+PROBE_GAPS_SQL = """
+WITH a AS (SELECT DISTINCT host, received_at FROM probe_checkins),
+g AS (SELECT host, lag(received_at) OVER (PARTITION BY host ORDER BY received_at) AS gap_start, received_at AS gap_end FROM a)
+SELECT g.host, gap_start, gap_end, epoch(gap_end - gap_start) AS gap_seconds,
+       count(DISTINCT (file_path, byte_offset)) FILTER (WHERE file_path IS NOT NULL) AS log_lines_read,
+       max(read_at) AS last_log_read
+FROM g LEFT JOIN log_lines l ON l.host = g.host AND read_at > gap_start AND read_at < gap_end
+WHERE gap_end - gap_start > INTERVAL 180 SECOND GROUP BY ALL"""
+
+ISSUE_EVIDENCE_SQL = DETECTIONS_CTE + """,
+ev AS (
+  SELECT CAST(log_timestamp AS DATE) AS batch_day, unnest(list_filter([
+      CASE WHEN log_level = 'ERROR' THEN {'t': 'High Error Rate', 'c': component} END,
+      CASE WHEN log_level = 'ERROR' AND component = 'Database' AND contains(lower(message), 'timeout')
+           THEN {'t': 'Database Timeout', 'c': 'Database'} END,
+      CASE WHEN response_time > 3000 THEN {'t': 'Slow Response Time', 'c': 'API'} END,
+      CASE WHEN log_level = 'ERROR' AND component = 'Auth'
+                AND (contains(lower(message), 'failed') OR contains(lower(message), 'invalid'))
+           THEN {'t': 'Authentication Failures', 'c': 'Auth'} END], lambda x: x IS NOT NULL)) AS i,
+    host, user_id, component AS source, log_timestamp
+  FROM entries
+),
+h AS (SELECT batch_day, i, host, count(*) AS n FROM ev GROUP BY ALL),
+s AS (SELECT batch_day, i, source, count(*) AS n FROM ev GROUP BY ALL),
+th AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY batch_day, i ORDER BY n DESC, host) = 1),
+ts AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY batch_day, i ORDER BY n DESC, source) = 1),
+totals AS (SELECT batch_day, i, count(DISTINCT host) AS hosts, count(DISTINCT user_id) AS users,
+                  min(log_timestamp) AS first_entry, max(log_timestamp) AS last_entry FROM ev GROUP BY ALL)
+SELECT d.batch_day, d.issue_type, d.component, d.severity, d.occurrence_count, hosts, users, first_entry, last_entry,
+       th.host AS top_host, th.n AS top_host_entries, ts.source AS top_component
+FROM detections d JOIN totals ON totals.batch_day = d.batch_day AND totals.i = {'t': d.issue_type, 'c': d.component}
+JOIN th ON th.batch_day = totals.batch_day AND th.i = totals.i
+JOIN ts ON ts.batch_day = totals.batch_day AND ts.i = totals.i"""
+
+DAILY_REPORT_REVISIONS_SQL = ENTRIES_CTE + """,
+firsts_in AS (
+  SELECT CAST(read_at AS DATE) AS run_date, CAST(log_timestamp AS DATE) AS report_date, log_level, response_time FROM entries
+),
+runs AS (SELECT run_date, report_date, count(*) AS added_entries FROM firsts_in GROUP BY ALL)
+SELECT r.run_date, r.report_date,
+       (SELECT count(*) FROM runs q WHERE q.report_date = r.report_date AND q.run_date <= r.run_date) AS revision,
+       added_entries, count(*) AS total_log_entries, count(*) FILTER (WHERE log_level = 'ERROR') AS total_errors,
+       count(*) FILTER (WHERE log_level = 'WARN') AS total_warnings,
+       CAST(round(avg(response_time)) AS INTEGER) AS avg_response_time, max(response_time) AS max_response_time
+FROM runs r JOIN firsts_in f ON f.report_date = r.report_date AND f.run_date <= r.run_date
+GROUP BY r.run_date, r.report_date, added_entries"""
+
 ORACLE_SQL: dict[str, str] = {
     "parse_logs": PARSE_LOGS_SQL,
     "parse_logs_untrimmed": PARSE_LOGS_UNTRIMMED_SQL,
@@ -675,4 +766,11 @@ ORACLE_SQL: dict[str, str] = {
     "component_latency_regressions": COMPONENT_LATENCY_REGRESSIONS_SQL,
     "user_sessions": USER_SESSIONS_SQL,
     "error_bursts": ERROR_BURSTS_SQL,
+    "error_patterns": ERROR_PATTERNS_SQL,
+    "release_error_rates": RELEASE_ERROR_RATES_SQL,
+    "error_cascades": ERROR_CASCADES_SQL,
+    "disk_full_forecast": DISK_FULL_FORECAST_SQL,
+    "probe_gaps": PROBE_GAPS_SQL,
+    "issue_evidence": ISSUE_EVIDENCE_SQL,
+    "daily_report_revisions": DAILY_REPORT_REVISIONS_SQL,
 }

@@ -56,6 +56,12 @@ HEALTH_REPORTS = _struct(
     ("high_issues_count", L, True), ("system_health_score", I, True), ("generated_at", TS, True),
 )
 
+REPORT_REVISIONS = _struct(
+    ("run_date", D, False), ("report_date", D, False), ("revision", L, False), ("added_entries", L, False),
+    ("total_log_entries", L, False), ("total_errors", L, False), ("total_warnings", L, False),
+    ("avg_response_time", I, True), ("max_response_time", I, True),
+)
+
 RESOURCE_ALERTS = _struct(
     ("host", S, True), ("metric", S, True), ("issue_type", S, True), ("severity", S, True), ("samples", L, True),
     ("over_warning", L, True), ("over_critical", L, True), ("peak", PCT, True), ("day", D, True),

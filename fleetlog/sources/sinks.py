@@ -8,13 +8,17 @@ others in place; appends never duplicate a replaced partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace the partitions of ``path`` that ``df`` has rows for."""
+    """Replace the partitions of ``path`` that ``df`` has rows for.
+
+    The rows are first brought together by partition, so that a small one gets
+    one file; adaptive execution splits large ones over several tasks."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *map(F.col, partition_cols)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)

@@ -2,7 +2,8 @@
 
 A tables directory holds one Parquet dataset per table (``<name>.parquet``):
 ``log_lines``, ``metric_samples``, ``issues``, ``issue_resolutions``,
-``alert_thresholds`` and ``read_positions``. Reads are lazy; Catalyst prunes
+``alert_thresholds``, ``read_positions``,
+``probe_checkins`` and ``deployments``. Reads are lazy; Catalyst prunes
 columns and pushes filters into the Parquet scan.
 """
 
@@ -18,6 +19,8 @@ ISSUES = "issues"
 ISSUE_RESOLUTIONS = "issue_resolutions"
 ALERT_THRESHOLDS = "alert_thresholds"
 READ_POSITIONS = "read_positions"
+PROBE_CHECKINS = "probe_checkins"
+DEPLOYMENTS = "deployments"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -51,3 +54,11 @@ def alert_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, READ_POSITIONS)
+
+
+def probe_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, PROBE_CHECKINS)
+
+
+def deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, DEPLOYMENTS)

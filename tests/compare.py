@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["log_lines", "metric_samples", "issues", "issue_resolutions", "alert_thresholds", "read_positions"]
+TABLES = ["log_lines", "metric_samples", "issues", "issue_resolutions", "alert_thresholds", "read_positions",
+          "probe_checkins", "deployments"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

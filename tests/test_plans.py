@@ -26,13 +26,13 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_detection_rules_share_one_aggregation_exchange(spark):
     plan = _plan(Q.detect_issues_live(spark, tables_dir("sf0.001")))
-    assert plan.count("ReusedExchange") >= 1 or "AdaptiveSparkPlan" in plan
+    assert plan.count("Exchange hashpartitioning(host") == 2  # the counts, then their windows
 
 
 def test_retention_prunes_date_partitions(spark):
     df = Q.apply_retention(spark, tables_dir("sf0.001"))
     plan = _plan(df)
-    assert "PartitionFilters: [isnotnull(log_date" in plan or "PartitionFilters" in plan
+    assert "PartitionFilters: [isnotnull(log_date" in plan
     assert df.filter("log_timestamp < '2026-03-02'").count() == 0
 
 
@@ -82,3 +82,11 @@ def test_detection_reads_the_deliveries_once(spark):
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
     assert plan.count("FileScan parquet") == 1
+
+
+def test_removal_of_repeats_shuffles_no_line_text(spark):
+    plan = _plan(Q.hourly_level_counts(spark, tables_dir("sf0.001")))
+    mapped = plan[plan.index("Exchange hashpartitioning(file_path"):].splitlines()
+    project = next(line for line in mapped if "Project [" in line)
+    columns = project[project.index("["):].split(" AS reject_reason")[0].split(", ")
+    assert "log_level" in project and not any(c.startswith(("value#", "message#")) for c in columns)
