@@ -60,8 +60,7 @@ def stream_tail_files(spark: SparkSession, d: str) -> DataFrame:
 def stream_hourly_error_rate(spark: SparkSession, d: str) -> DataFrame:
     """Hourly error rate by event time, kept current by the stream; late lines count."""
     job = _drain_logs(spark, d, "stream_hourly_error_rate", ("hourly_error_rate",))
-    rates = read_stored(spark, job.paths["hourly_error_rate"], schemas.HOURLY_COUNTS)
-    return rates.select(
+    return job.hourly_counts(spark).select(
         "hour", "total_logs", "errors", percent(F.col("errors"), F.col("total_logs"), 2).alias("error_rate_percent")
     )
 
@@ -69,7 +68,7 @@ def stream_hourly_error_rate(spark: SparkSession, d: str) -> DataFrame:
 def stream_error_summary(spark: SparkSession, d: str) -> DataFrame:
     """Per day and component error counts kept current by the stream."""
     job = _drain_logs(spark, d, "stream_error_summary", ("error_summary",))
-    return read_stored(spark, job.paths["error_summary"], schemas.ERROR_SUMMARY).select(
+    return job.error_summary(spark).select(
         "day", "component", "error_count", "unique_errors", "last_error"
     )
 

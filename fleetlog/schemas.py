@@ -67,10 +67,8 @@ RESOURCE_ALERTS = _struct(
     ("over_warning", L, True), ("over_critical", L, True), ("peak", PCT, True), ("day", D, True),
 )
 
-HOURLY_COUNTS = _struct(("hour", TS, True), ("total_logs", L, True), ("errors", L, True), ("day", D, True))
-
-ERROR_SUMMARY = _struct(("component", S, True), ("error_count", L, True), ("unique_errors", L, True),
-                        ("last_error", TS, True), ("day", D, True))
+ERROR_MESSAGES = _struct(("day", D, True), ("component", S, True), ("message", S, True), ("errors", L, True),
+                         ("last_error", TS, True))
 
 # The four stored tables, with the column each is partitioned by (if any).
 STORED_TABLES = {

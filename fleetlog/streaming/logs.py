@@ -7,10 +7,12 @@
    ``read_at`` order, so the first delivery is the earliest);
 2. parse; append entries partitioned by ``(log_date, batch_id)`` and rejects
    by ``batch_id``, overwriting this batch's own partitions only;
-3. refresh the enabled views for the event days the batch touched, from the
-   stored entries of those days: hourly error rate, daily error summary,
-   daily detections and the folded issue table; and the per-file read
-   progress from this batch's new positions.
+3. count the batch's new entries for the enabled views and add the counts to
+   those of the batches before it. No view reads the stored entries again, so
+   a batch costs the same however long the stream has run.
+
+Totals are small snapshots, one per batch. A replayed batch adds its counts to
+the snapshot before its own and so changes nothing.
 """
 
 from __future__ import annotations
@@ -21,10 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog import schemas
-from fleetlog.functions.text import strip_ws
 from fleetlog.functions.time import day_of, hour_of
 from fleetlog.operators import analytics, detect, ingest, issues as issue_ops
-from fleetlog.plans import jobs
 from fleetlog.sources.sinks import path_exists, read_stored
 from fleetlog.streaming.common import drop_seen, earlier_keys, write_batch
 
@@ -40,28 +40,39 @@ class LogStream:
         self.views = views
         self.paths = {
             name: os.path.join(out_dir, name)
-            for name in ("log_entries", "log_rejects", "hourly_error_rate", "error_summary",
-                         "issue_detections", "issues", "progress")
+            for name in ("log_entries", "log_rejects", "hourly_counts", "error_messages",
+                         "daily_counts", "issue_detections", "issues", "progress")
         }
 
     # -- reading the sinks ------------------------------------------------------
 
-    def entries(self, spark: SparkSession, days: list | None = None) -> DataFrame:
-        df = read_stored(spark, self.paths["log_entries"], schemas.LOG_ENTRIES, batches=True)
-        if days is not None:
-            df = df.filter(F.col("log_date").isin(days))
-        return df
+    def entries(self, spark: SparkSession) -> DataFrame:
+        return read_stored(spark, self.paths["log_entries"], schemas.LOG_ENTRIES, batches=True)
 
     def progress(self, spark: SparkSession) -> DataFrame:
         return latest_snapshot(spark, self.paths["progress"])
 
+    def hourly_counts(self, spark: SparkSession) -> DataFrame:
+        """Entries and errors per hour of the event time."""
+        return latest_snapshot(spark, self.paths["hourly_counts"])
+
+    def error_summary(self, spark: SparkSession) -> DataFrame:
+        """ERROR entries per event day and component: count, distinct messages
+        and latest time."""
+        stored = read_stored(spark, self.paths["error_messages"], schemas.ERROR_MESSAGES, batches=True)
+        return stored.groupBy("day", "component").agg(
+            F.sum("errors").alias("error_count"),
+            F.count_distinct("message").alias("unique_errors"),
+            F.max("last_error").alias("last_error"),
+        )
+
     # -- one micro-batch ----------------------------------------------------------
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         app = ingest.app_log_lines(batch).persist()
         first = ingest.first_deliveries(app)
-        first_file, last_file, days = batch_extent(app)
+        first_file, last_file = app.agg(F.min("file_path"), F.max("file_path")).first()
         seen = earlier_keys(spark, [self.paths["log_entries"], self.paths["log_rejects"]], POSITION_KEYS, batch_id,
                             ("file_path", first_file, last_file))
         fresh = drop_seen(first, seen, POSITION_KEYS)
@@ -77,28 +88,39 @@ class LogStream:
                 write_batch(rejects, self.paths["log_rejects"], ["batch_id"], POSITION_KEYS)
             if "progress" in self.views:
                 self._progress(spark, app, parsed, batch_id)
+            self._count(spark, ingest.accepted(parsed.drop("batch_id")), batch_id)
         finally:
             parsed.unpersist()
             app.unpersist()
-        if days and set(self.views) - {"progress"} and path_exists(spark, self.paths["log_entries"]):
-            stored = self.entries(spark, days).select(*ingest.ENTRY_COLUMNS, "log_date")
-            if "hourly_error_rate" in self.views:
-                rates = (
-                    stored.groupBy(hour_of(F.col("log_timestamp")).alias("hour"))
-                    .agg(F.count(F.lit(1)).alias("total_logs"), F.count_if(analytics.is_error()).alias("errors"))
-                    .withColumn("day", F.to_date("hour"))
-                )
-                write_batch(rates, self.paths["hourly_error_rate"], ["day"])
-            if "error_summary" in self.views:
-                summary = daily_error_summary(stored)
-                write_batch(summary, self.paths["error_summary"], ["day"])
-            if "issues" in self.views:
-                det = detect.daily_detections(stored)
-                jobs.write_detections(det, self.paths["issue_detections"], stored.select("log_date"))
-                all_det = jobs.read_detections(spark, self.paths["issue_detections"])
-                issue_ops.fold_issues(all_det).write.mode("overwrite").parquet(
-                    os.path.join(self.paths["issues"], f"batch_id={batch_id}")
-                )
+
+    def _count(self, spark: SparkSession, entries: DataFrame, batch_id: int) -> None:
+        """Bring the enabled views up to date with a batch's new entries."""
+        ts = F.col("log_timestamp")
+        if "hourly_error_rate" in self.views:
+            counts = entries.groupBy(hour_of(ts).alias("hour")).agg(
+                F.count(F.lit(1)).alias("total_logs"), F.count_if(analytics.is_error()).alias("errors"))
+            self._add(spark, "hourly_counts", counts, ["hour"], batch_id)
+        if "error_summary" in self.views:
+            messages = entries.filter(analytics.is_error()).groupBy(day_of(ts).alias("day"), "component", "message").agg(
+                F.count(F.lit(1)).alias("errors"), F.max(ts).alias("last_error"))
+            write_batch(messages.withColumn("batch_id", F.lit(batch_id)), self.paths["error_messages"], ["batch_id"])
+        if "issues" in self.views:
+            totals = self._add(spark, "daily_counts", detect.daily_counts(entries), ["batch_day", "component"], batch_id)
+            found = self._snapshot(spark, "issue_detections", detect.daily_detections_from_counts(totals), batch_id)
+            self._snapshot(spark, "issues", issue_ops.fold_issues(found), batch_id)
+
+    def _snapshot(self, spark: SparkSession, name: str, df: DataFrame, batch_id: int) -> DataFrame:
+        path = os.path.join(self.paths[name], f"batch_id={batch_id}")
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    def _add(self, spark: SparkSession, name: str, counts: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+        """The totals after this batch: its counts and those before it."""
+        before = previous_snapshot(spark, self.paths[name], batch_id)
+        parts = counts if before is None else counts.unionByName(before)
+        totals = parts.groupBy(*keys).agg(
+            *[(F.max(c) if c.endswith("_max") else F.sum(c)).alias(c) for c in counts.columns if c not in keys])
+        return self._snapshot(spark, name, totals, batch_id)
 
     def _progress(self, spark: SparkSession, lines: DataFrame, fresh: DataFrame, batch_id: int) -> None:
         """Per-file read progress after this batch: the previous snapshot,
@@ -128,32 +150,7 @@ class LogStream:
             F.max("last_read").alias("last_read"),
             F.max("_last_offset").alias("_last_offset"),
         )
-        merged.write.mode("overwrite").parquet(os.path.join(self.paths["progress"], f"batch_id={batch_id}"))
-
-
-def batch_extent(app: DataFrame) -> tuple[str | None, str | None, list]:
-    """The first and last file name of a micro-batch, and the event days its
-    lines can belong to, from one small aggregation.
-
-    The days are read from the head of each raw line, a superset of the days
-    of its accepted entries; recomputing a day's views with nothing new in it
-    reproduces the same rows.
-    """
-    head = F.substring(strip_ws(F.col("value")), 1, 10)
-    day = F.when(head.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), head.try_cast("date"))
-    row = app.agg(F.min("file_path"), F.max("file_path"), F.collect_set(day)).first()
-    return row[0], row[1], sorted(row[2])
-
-
-def daily_error_summary(entries: DataFrame) -> DataFrame:
-    """ERROR entries per event day and component: count, distinct messages
-    and latest time."""
-    errs = entries.filter(analytics.is_error())
-    return errs.groupBy(day_of(F.col("log_timestamp")).alias("day"), "component").agg(
-        F.count(F.lit(1)).alias("error_count"),
-        F.count_distinct("message").alias("unique_errors"),
-        F.max("log_timestamp").alias("last_error"),
-    )
+        self._snapshot(spark, "progress", merged, batch_id)
 
 
 def snapshot_batches(spark: SparkSession, path: str) -> list[int]:

@@ -76,12 +76,15 @@ def test_replayed_batch_changes_nothing(spark):
     d = tables_dir("sf0.001")
     lines = tables.log_lines(spark, d)
     out = tempfile.mkdtemp(prefix="fleetlog-replay-")
-    job = LogStream(out, ("error_summary",))
+    job = LogStream(out, ("error_summary", "hourly_error_rate", "issues"))
     first, second = lines.filter("read_at < '2026-03-05'"), lines.filter("read_at >= '2026-03-05'")
     job(first, 0)
     job(second, 1)
     before = job.entries(spark).count()
+    views = [job.error_summary, job.hourly_counts, lambda s: latest_snapshot(s, job.paths["issues"])]
+    shown = [sorted(map(str, view(spark).collect())) for view in views]
     job(second, 1)
+    assert shown == [sorted(map(str, view(spark).collect())) for view in views] and all(shown)
     assert job.entries(spark).count() == before == ingest.ingest_entries(lines).count()
 
 
