@@ -2,6 +2,10 @@
 
     spark-submit --py-files fleetlog.zip -m fleetlog QUERY TABLES_DIR [--out PATH] [--as-of TS]
     python -m fleetlog QUERY TABLES_DIR --show 20
+    python -m fleetlog add_logs TABLES_DIR --entries PATH
+
+``add_logs`` appends the log lines that the table at PATH does not have yet.
+Other queries given ``--entries`` read that table instead of parsing the log.
 
 Writes the result as Parquet to ``--out`` (a new location), or prints the
 first rows. ``--list`` prints the available names.
@@ -13,7 +17,9 @@ import argparse
 import inspect
 import sys
 
-from fleetlog.plans import queries, streams
+from fleetlog.operators import ingest
+from fleetlog.plans import jobs, queries, streams
+from fleetlog.sources import tables
 
 
 def available() -> dict:
@@ -32,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet to this new location")
     parser.add_argument("--as-of", help="report instant, e.g. '2026-03-09 00:00:00'")
+    parser.add_argument("--entries", help="table of stored log entries to read, or to add to")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the available jobs and queries")
     args = parser.parse_args(argv)
@@ -41,7 +48,9 @@ def main(argv: list[str] | None = None) -> int:
             doc = (names[name].__doc__ or "").strip().split("\n")[0]
             print(f"{name:32s} {doc}")
         return 0
-    if args.query not in names or not args.tables_dir:
+    if args.query == "add_logs" and not args.entries:
+        parser.error("add_logs needs --entries")
+    if args.query not in {*names, "add_logs"} or not args.tables_dir:
         parser.error(f"unknown query {args.query!r} or missing tables directory")
 
     from pyspark.sql import SparkSession
@@ -49,6 +58,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"fleetlog-{args.query}").getOrCreate()
     if args.as_of:
         spark.conf.set("fleetlog.asOf", args.as_of)
+    if args.query == "add_logs":
+        jobs.add_entries(ingest.ingest_entries(tables.log_lines(spark, args.tables_dir)), args.entries)
+        return 0
+    if args.entries:
+        spark.conf.set("fleetlog.entries", args.entries)
     df = names[args.query](spark, args.tables_dir)
     if args.out:
         df.write.parquet(args.out)

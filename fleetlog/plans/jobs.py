@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from fleetlog import schemas
 from fleetlog.functions.time import day_of
 from fleetlog.operators import ingest, metrics as metric_ops, rollup
-from fleetlog.sources.sinks import path_exists, read_stored, write_partitions
+from fleetlog.sources.sinks import append, path_exists, read_stored, write_partitions
 from fleetlog.workspace import ensure_checkpoint_dir
 
 
@@ -120,6 +120,15 @@ def write_daily_reports(reports: DataFrame, path: str) -> str:
     return path
 
 
+def add_entries(entries: DataFrame, path: str) -> None:
+    """Append entries to the table at ``path``, but for positions it has."""
+    spark = entries.sparkSession
+    if path_exists(spark, path):
+        stored = read_stored(spark, path, schemas.LOG_ENTRIES).select("file_path", "byte_offset")
+        entries = entries.join(stored, ["file_path", "byte_offset"], "left_anti")
+    append(stamped(entries), path, ["log_date"])
+
+
 def resume_ingest_job(lines: DataFrame, positions: DataFrame, entries_path: str, positions_path: str) -> None:
     """Ingest lines past the saved read positions, append them to the stored
     entries without duplicating stored positions, and save new positions.
@@ -129,11 +138,7 @@ def resume_ingest_job(lines: DataFrame, positions: DataFrame, entries_path: str,
     nothing twice.
     """
     spark = lines.sparkSession
-    fresh = stamped(ingest.resume_entries(lines, positions))
-    if path_exists(spark, entries_path):
-        stored = read_stored(spark, entries_path, schemas.LOG_ENTRIES).select("file_path", "byte_offset")
-        fresh = fresh.join(stored, ["file_path", "byte_offset"], "left_anti")
-    fresh.write.mode("append").partitionBy("log_date").parquet(entries_path)
+    add_entries(ingest.resume_entries(lines, positions), entries_path)
     saved = ingest.next_positions(ingest.unread_deliveries(ingest.app_log_lines(lines), positions), positions)
     kept = positions.join(saved.select("file_path"), "file_path", "left_anti").select(*saved.columns)
     # The old positions may come from the table that is replaced here.

@@ -44,6 +44,11 @@ def resolve_as_of(spark: SparkSession, as_of: str | None = None) -> str:
 
 
 def _entries(spark: SparkSession, d: str) -> DataFrame:
+    """The log entries: those stored at ``fleetlog.entries`` if the session
+    names such a table, else parsed from the deliveries."""
+    stored = spark.conf.get("fleetlog.entries", None)
+    if stored:
+        return read_stored(spark, stored, schemas.LOG_ENTRIES)
     return ingest.ingest_entries(tables.log_lines(spark, d))
 
 

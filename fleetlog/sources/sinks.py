@@ -37,11 +37,9 @@ def read_stored(spark: SparkSession, path: str, schema: StructType, batches: boo
     return spark.read.schema(schema).parquet(path)
 
 
-def append(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(path)
+def append(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Add rows to ``path``, brought together by partition as above."""
+    df.hint("rebalance", *map(F.col, partition_cols)).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def path_exists(spark, path: str) -> bool:

@@ -8,8 +8,10 @@ import tempfile
 
 from fleetlog import schemas
 from fleetlog.operators import ingest, investigate
-from fleetlog.plans import jobs
+from fleetlog.plans import jobs, queries
+from fleetlog.sources import tables
 from fleetlog.sources.sinks import read_stored
+from tests.conftest import tables_dir
 from tests.helpers import T0, entry_lines, lines_df
 
 
@@ -28,6 +30,23 @@ def test_a_line_delivered_late_is_read_by_the_next_resume(spark, tmp_root):
     assert [r["position"] for r in spark.read.parquet(saved).collect()] == [4 * width]
 
 
+def test_reports_read_a_stored_table(spark, tmp_root):
+    path = os.path.join(tempfile.mkdtemp(dir=tmp_root), "entries")
+    d = tables_dir("sf0.001")
+    want = sorted(queries.error_summary(spark, d).collect())
+    entries = ingest.ingest_entries(tables.log_lines(spark, d))
+    for _ in range(2):
+        jobs.add_entries(entries, path)
+    assert jobs.read_entries(spark, path).count() == entries.count()
+    spark.conf.set("fleetlog.entries", path)
+    try:
+        report = queries.error_summary(spark, d)
+        assert "PartitionFilters: [isnotnull(log_date" in report._jdf.queryExecution().executedPlan().toString()
+        assert sorted(report.collect()) == want
+    finally:
+        spark.conf.unset("fleetlog.entries")
+
+
 def test_a_repeated_daily_load_adds_nothing(spark, tmp_root):
     out = tempfile.mkdtemp(dir=tmp_root)
     entries, reports = os.path.join(out, "entries"), os.path.join(out, "reports")
