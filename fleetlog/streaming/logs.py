@@ -18,7 +18,9 @@ the snapshot before its own and so changes nothing.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,7 @@ class LogStream:
     def __init__(self, out_dir: str, views: tuple[str, ...] = ()):
         self.out_dir = out_dir
         self.views = views
+        self._steps = {"hourly_error_rate": self._hours, "error_summary": self._messages, "issues": self._issues}
         self.paths = {
             name: os.path.join(out_dir, name)
             for name in ("log_entries", "log_rejects", "hourly_counts", "error_messages",
@@ -81,33 +84,43 @@ class LogStream:
             entries = ingest.accepted(parsed.drop("batch_id")).withColumn("batch_id", F.lit(batch_id))
             entries = entries.withColumn("log_date", day_of(F.col("log_timestamp")))
             write_batch(entries, self.paths["log_entries"], ["log_date", "batch_id"], POSITION_KEYS)
-            rejects = ingest.rejected(parsed.drop("batch_id")).withColumn("batch_id", F.lit(batch_id))
-            # Most polls have no rejected line; skip the write job for them.
-            # A replay of a batch that had rejects writes them again.
-            if parsed.filter(F.col("reject_reason").isNotNull()).limit(1).count():
-                write_batch(rejects, self.paths["log_rejects"], ["batch_id"], POSITION_KEYS)
+            # The entries' write has stored the parsed batch; what follows is small
+            # and independent, so its jobs run side by side.
+            steps = [self._rejects, *(self._steps[view] for view in self.views if view != "progress")]
             if "progress" in self.views:
-                self._progress(spark, app, parsed, batch_id)
-            self._count(spark, ingest.accepted(parsed.drop("batch_id")), batch_id)
+                steps.append(lambda spark, parsed, batch_id: self._progress(spark, app, parsed, batch_id))
+            with ThreadPoolExecutor(len(steps)) as pool:
+                running = [pool.submit(inheritable_thread_target(step), spark, parsed, batch_id) for step in steps]
+                for step in running:
+                    step.result()
         finally:
             parsed.unpersist()
             app.unpersist()
 
-    def _count(self, spark: SparkSession, entries: DataFrame, batch_id: int) -> None:
-        """Bring the enabled views up to date with a batch's new entries."""
+    def _rejects(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
+        # Most polls have no rejected line; skip the write job for them.
+        # A replay of a batch that had rejects writes them again.
+        if parsed.filter(F.col("reject_reason").isNotNull()).limit(1).count():
+            rejects = ingest.rejected(parsed.drop("batch_id")).withColumn("batch_id", F.lit(batch_id))
+            write_batch(rejects, self.paths["log_rejects"], ["batch_id"], POSITION_KEYS)
+
+    def _hours(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
+        counts = ingest.accepted(parsed).groupBy(hour_of(F.col("log_timestamp")).alias("hour")).agg(
+            F.count(F.lit(1)).alias("total_logs"), F.count_if(analytics.is_error()).alias("errors"))
+        self._add(spark, "hourly_counts", counts, ["hour"], batch_id)
+
+    def _messages(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
         ts = F.col("log_timestamp")
-        if "hourly_error_rate" in self.views:
-            counts = entries.groupBy(hour_of(ts).alias("hour")).agg(
-                F.count(F.lit(1)).alias("total_logs"), F.count_if(analytics.is_error()).alias("errors"))
-            self._add(spark, "hourly_counts", counts, ["hour"], batch_id)
-        if "error_summary" in self.views:
-            messages = entries.filter(analytics.is_error()).groupBy(day_of(ts).alias("day"), "component", "message").agg(
-                F.count(F.lit(1)).alias("errors"), F.max(ts).alias("last_error"))
-            write_batch(messages.withColumn("batch_id", F.lit(batch_id)), self.paths["error_messages"], ["batch_id"])
-        if "issues" in self.views:
-            totals = self._add(spark, "daily_counts", detect.daily_counts(entries), ["batch_day", "component"], batch_id)
-            found = self._snapshot(spark, "issue_detections", detect.daily_detections_from_counts(totals), batch_id)
-            self._snapshot(spark, "issues", issue_ops.fold_issues(found), batch_id)
+        errors = ingest.accepted(parsed).filter(analytics.is_error())
+        messages = errors.groupBy(day_of(ts).alias("day"), "component", "message").agg(
+            F.count(F.lit(1)).alias("errors"), F.max(ts).alias("last_error"))
+        write_batch(messages.withColumn("batch_id", F.lit(batch_id)), self.paths["error_messages"], ["batch_id"])
+
+    def _issues(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
+        counts = detect.daily_counts(ingest.accepted(parsed))
+        totals = self._add(spark, "daily_counts", counts, ["batch_day", "component"], batch_id)
+        found = self._snapshot(spark, "issue_detections", detect.daily_detections_from_counts(totals), batch_id)
+        self._snapshot(spark, "issues", issue_ops.fold_issues(found), batch_id)
 
     def _snapshot(self, spark: SparkSession, name: str, df: DataFrame, batch_id: int) -> DataFrame:
         path = os.path.join(self.paths[name], f"batch_id={batch_id}")
