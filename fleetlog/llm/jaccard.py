@@ -6,6 +6,11 @@ bands, and a cell goes to the group of its smallest document. Within a group
 the join works in metric space: pivots that cover the group within the link
 distance make Voronoi regions, and only documents in the triangle-inequality
 window at the border of two regions are compared.
+
+A group too large for one task is dealt into parts. A few of its documents,
+the hubs, go to every part, so that near copies in different parts link over
+them. Then only documents outside the group's main component still have
+unknown links to other parts, and these documents visit all parts.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ from fleetlog.llm.words import lower_ascii, mix, ranges, text_bytes, window_hash
 BANDS, ROWS = 40, 3
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _SOME = 1 << 19
+#: Shingles of a group that one task compares; larger groups are dealt into parts.
+PART = 1 << 18
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -181,6 +188,69 @@ def _group_links(members: DataFrame, size: int, percent: int) -> DataFrame:
     return members.repartition("pivot").sortWithinPartitions("pivot").mapInArrow(join, "a long, b long")
 
 
+def _deal(members: DataFrame) -> DataFrame:
+    """``members(pivot, _id, parts, own)`` with the ``part`` of each, and the
+    hubs of a group in parts, an eighth of a part, once for every part."""
+    hub = (F.col("parts") > 1) & ((F.col("_id") == F.col("pivot")) | (F.pmod(F.xxhash64("_id", F.lit(1)), 8 * F.col("parts")) == 0))
+    places = F.when(hub, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array("own"))
+    return members.select("pivot", "_id", F.explode(places).alias("part"))
+
+
+def _visits(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``key, _id, label, visits``: all members of groups in parts, each in its
+    own part, and those outside the main component of their group as visitors
+    of every other part. ``label`` is the smallest document known to be linked."""
+    labelled = members.join(found, members["_id"] == found["node"], "left").select(
+        "pivot", "_id", "parts", "own", F.coalesce("root", "_id").alias("label"))
+    main = labelled.groupBy("pivot", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("pivot").agg(
+        F.max_by("label", "n").alias("main"), F.count(F.lit(1)).alias("labels")).filter("labels > 1")
+    known = labelled.join(F.broadcast(main), "pivot")
+    all_parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    places = F.when(F.col("label") != F.col("main"), all_parts).otherwise(F.array("own"))
+    return known.withColumn("part", F.explode(places)).select(
+        F.xxhash64("pivot", "part").alias("key"), "_id", "label", (F.col("part") != F.col("own")).alias("visits"))
+
+
+def _visitor_links(rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between the labels of visitors and of residents in
+    ``rows(key, visits, doc_id, label, text)``. A task holds the residents of
+    one part; visitors pass by in batches."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, residents, index = None, [], None
+        for whole in batches:
+            for batch in bounded_parts(whole, 3):
+                keys, visits, labels = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+                hashes, offsets = shingle_sets(batch.column(3), size)
+                edges = np.flatnonzero(np.concatenate(([True], (np.diff(keys) != 0) | (visits[1:] != visits[:-1]), [True])))
+                pairs = []
+                for lo, hi in zip(edges.tolist(), edges[1:].tolist(), strict=False):
+                    if keys[lo] != key:
+                        key, residents, index = keys[lo], [], None
+                    if not visits[lo]:
+                        residents.append((hashes[offsets[lo] : offsets[hi]], np.diff(offsets[lo : hi + 1]), labels[lo:hi]))
+                        continue
+                    if not residents:
+                        continue
+                    if index is None:
+                        elements, sizes, names = (np.concatenate(x) for x in zip(*residents, strict=True))
+                        order = np.argsort(elements)
+                        index = elements[order], np.repeat(np.arange(len(sizes)), sizes)[order], sizes, names
+                    elements, owners, sizes, names = index
+                    for i in range(lo, hi):
+                        own = hashes[offsets[i] : offsets[i + 1]]
+                        first = np.searchsorted(elements, own)
+                        common = np.bincount(owners[ranges(first, np.searchsorted(elements, own, "right") - first)], minlength=len(sizes))
+                        linked = (common > 0) & (100 * common >= percent * (sizes + len(own) - common))
+                        pairs += [(labels[i], b) for b in np.unique(names[linked]).tolist() if b != labels[i]]
+                a, b = zip(*pairs, strict=True) if pairs else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=schema)
+
+    dealt = rows.select("key", "visits", "label", "text").repartition("key").sortWithinPartitions("key", "visits")
+    return dealt.mapInArrow(join, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
     """Per row ``doc_id, n_shingles, component_id``.
 
@@ -199,11 +269,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.col("doc_id").alias("a"), F.col("original").alias("b"))
     cells = known.join(originals, names, "left").filter("doc_id = original").select("doc_id", F.explode("bands").alias("band")).distinct()
     pivots = cells.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = cells.join(pivots, "band").select("pivot", F.col("doc_id").alias("_id")).distinct()
+    sizes = known.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
+    members = cells.join(pivots, "band").select("pivot", "doc_id").distinct().join(sizes, "doc_id")
+    members = store(members.select("pivot", F.col("doc_id").alias("_id"), "n_shingles"), "shingle_groups")
+    large = store(members.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / PART).alias("parts")).filter("parts > 1"), "large_groups")
+    members = members.join(F.broadcast(large), "pivot", "left").select("pivot", "_id", F.coalesce("parts", F.lit(1)).alias("parts"))
+    members = members.withColumn("own", F.pmod(F.xxhash64("_id"), F.col("parts")))
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    groups = members.join(texts, members["_id"] == texts["doc_id"]).select("pivot", "doc_id", "text")
-    links = _group_links(groups, size, percent)
-    found = smallest_reachable(copies.union(links))
+    dealt = _deal(members).select(F.xxhash64("pivot", "part").alias("pivot"), "_id")
+    groups = dealt.join(texts, dealt["_id"] == texts["doc_id"]).select("pivot", "doc_id", "text")
+    found = smallest_reachable(copies.union(_group_links(groups, size, percent)))
+    if not large.isEmpty():
+        visits = _visits(members.filter("parts > 1"), found)
+        more = _visitor_links(visits.join(texts, visits["_id"] == texts["doc_id"]), size, percent)
+        found = smallest_reachable(found.toDF("a", "b").union(more))
     return signed.join(found, signed["doc_id"] == found["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 

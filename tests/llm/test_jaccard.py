@@ -49,6 +49,28 @@ def test_equals_all_pairs(spark):
     assert sorted((tuple(r) for r in found), key=str) == directly(docs)
 
 
+def test_large_groups_are_dealt_into_bounded_parts(spark, monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    docs = []
+    for i in range(400):  # near copies, some of them linked to few others or none
+        copy = list(base)
+        for _ in range(rng.choice((1, 1, 2, 4, 6))):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(40)}"
+        docs.append((i, " ".join(copy)))
+    monkeypatch.setattr(jaccard, "PART", 4000)
+    held, links = [], jaccard._group_links
+
+    def watched(members, *rest):
+        held.extend(r["count"] for r in members.groupBy("pivot").count().collect())
+        return links(members, *rest)
+
+    monkeypatch.setattr(jaccard, "_group_links", watched)
+    found = jaccard.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((tuple(r) for r in found), key=str) == directly(docs)
+    assert max(held) < 100
+
+
 def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame([(3, "a b c d e f", 1), (2, "A b c d e f", 2), (2, "A b c d e f", 2), (9, None, 3)], "doc_id long, text string, root int")
     kept = jaccard.keep_one_of_each(docs)
