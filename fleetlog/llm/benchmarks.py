@@ -2,9 +2,9 @@
 
 An item is much shorter than a document, so their whole sets never look alike.
 Items are therefore partitioned by size, and for each size documents are cut
-into overlapping windows of about that size. MinHashes of windows and items
-find candidates, and the share of the item's shingles that the document has
-decides.
+into windows of about that size. MinHashes of windows and items find
+candidates, also when the item's parts lie in different windows, and the share
+of the item's shingles that the whole document has decides.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from fleetlog.llm.jaccard import bounded_parts, shingle_sets
 from fleetlog.llm.store import store
 from fleetlog.llm.words import lower_ascii, mix, text_bytes, windows_of_texts, word_hashes, word_spans
 
-#: One equal MinHash of 64 makes a candidate. A window that has 75 percent of
-#: an item, and as many shingles of other items, is missed once in 10**12.
+#: One equal MinHash of 64 makes a candidate. A document that has 75 percent of
+#: an item, in windows with as many shingles of other items as the item has, is
+#: missed once in 10**12.
 HASHES = 64
 _FACTORS = mix(np.arange(1001, 1001 + HASHES, dtype=np.uint64)) | np.uint64(1)
 
@@ -98,20 +99,16 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
                 hit = np.flatnonzero((bitmap[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1)
                 hashes, owner, position = hashes[hit], owner[hit], position[hit]
                 keys, owners = [], []
+                held = np.bincount(owner, minlength=batch.num_rows)[owner]
                 for level, least in levels.items() if len(hit) else ():
-                    step = 2 << level  # more than the longest item of the level; windows are two steps long
-                    window = np.concatenate((position // step, position // step - 1))
-                    both, value = np.concatenate((owner, owner)), np.concatenate((hashes, hashes))
-                    order = np.lexsort((window, both))
-                    both, window, value = both[order], window[order], value[order]
-                    begin = np.flatnonzero(np.concatenate(([True], (np.diff(both) != 0) | (np.diff(window) != 0))))
-                    counts = np.diff(np.append(begin, len(both)))
-                    enough = np.flatnonzero(counts >= least)
+                    enough = np.flatnonzero(held >= least)  # other documents have too few for any item of the level
                     if len(enough):
-                        taken = np.repeat(np.isin(np.arange(len(begin)), enough), counts)
-                        edges = np.concatenate(([0], np.cumsum(counts[enough])[:-1]))
-                        keys.append(_keys(value[taken], edges, level).reshape(-1))
-                        owners.append(np.repeat(both[begin[enough]], HASHES))
+                        window = position[enough] // (2 << level)  # more than the longest item of the level
+                        order = np.lexsort((window, owner[enough]))
+                        window, enough = window[order], enough[order]
+                        begin = np.flatnonzero(np.concatenate(([True], (np.diff(owner[enough]) != 0) | (np.diff(window) != 0))))
+                        keys.append(_keys(hashes[enough], begin, level).reshape(-1))
+                        owners.append(np.repeat(owner[enough][begin], HASHES))
                 if keys:
                     found = np.unique(np.stack((np.concatenate(owners).astype(np.uint64), np.concatenate(keys)), axis=1), axis=0)
                     rows, counts = np.unique(found[:, 0].astype(np.int64), return_counts=True)

@@ -33,6 +33,16 @@ def test_equals_exact_containment(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == sorted(expected)
 
 
+def test_finds_items_in_scattered_parts(spark):
+    item = [f"q{i}" for i in range(40)]
+    gap = [f"g{i}" for i in range(200)]
+    docs = [(1, gap + item[:20] + gap + item[20:] + gap), (2, item[28:] + gap + item[14:28] + gap + item[:14]), (3, gap + item[:20] + gap)]
+    found = benchmarks.find_items(
+        spark.createDataFrame([(i, " ".join(d)) for i, d in docs], "doc_id long, text string"),
+        spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], round(r["share"] * 36)) for r in found) == [(1, 32), (2, 28)]
+
+
 def test_clean_documents_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g", 5), (2, "x " * 9, 6), (None, "a b c d e f g", 7)], "doc_id long, text string, item_id int")
     items = spark.createDataFrame([(1, "a b c d e f g")], "item_id long, text string")
