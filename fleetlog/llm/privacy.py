@@ -36,11 +36,27 @@ LOOKALIKES = {
 }
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _WORD = "|".join(DIGIT_WORDS)
-#: Endings after which spelled-out words ("jane at example dot com") count as an address.
+#: Endings after which any spelled-out words ("jane at example dot com") count as an address.
 ENDINGS = ("com", "net", "org", "edu", "gov", "info", "biz", "io", "de", "fr", "es", "uk")
-_SPELLED_DOMAIN = rf"[a-z0-9-]{{1,63}}(?:[ ]dot[ ][a-z0-9-]{{1,63}}){{0,3}}[ ]dot[ ](?:{'|'.join(ENDINGS)})\b"
+#: Before a "dot" with another ending, these words speak of a spot or a number, not of a domain.
+_NO_DOMAIN = rf"(?:the|an?|th(?:is|at)|each|every|any|some|another|my|your|his|her|its|our|their|polka|{_WORD})[ ]dot\b"
+_LABELS = r"[a-z0-9-]{1,63}(?:[ ]dot[ ][a-z0-9-]{1,63}){0,3}[ ]dot[ ]"
+_SPELLED_DOMAIN = rf"(?:{_LABELS}(?:{'|'.join(ENDINGS)})\b|(?!{_NO_DOMAIN}){_LABELS}[a-z]{{2,63}}\b)"
+_SITE = r"[a-z0-9-]{1,63}(?:\.[a-z0-9-]{1,63}){0,3}\.(?-i:[a-z]{2,63})\b"
+_LAST_WORD = re.compile(r"[A-Za-z0-9._%+-]+\Z")
+#: Words that come before "at" and a web site in plain prose.
+_PROSE = re.compile(
+    r"(?:.*(?:ed|ing|[ai]ble|ly|tion|ment)|i|me|you|he|him|she|her|it|we|us|they|them|this|that|these|those|is|are|was|were|be|been|am|"
+    r"and|or|but|not|also|only|just|now|here|there|out|up|in|on|off|back|over|all|more|less|most|least|best|first|last|free|live|new|"
+    r"look|looks|see|visit|find|found|get|go|read|buy|bought|shop|order|book|sign|join|start|stay|work|works|worked|learn|check|"
+    r"download|downloads|watch|play|register|apply|donate|subscribe|comment|vote|meet|arrive|arrives|aim|stop|stops|"
+    r"online|site|website|web|page|pages|homepage|blog|store|news|article|articles|story|post|posts|details|info|data|docs|code|"
+    r"source|sources|version|text|list|guide|forum|tickets|photos|pictures|videos|video|work|home|team|people|staff|sale|"
+    r"editor|writer|engineer|manager|director|researcher|reporter|today|tomorrow|anytime|again|else|later|long|much|one|time)",
+    re.IGNORECASE)
 _DISGUISE = re.compile(
     rf"(?P<at>[ ]{{0,2}}[(\[{{<][ ]?at[ ]?[)\]}}>][ ]{{0,2}}|(?<=[a-z0-9])[ ]at[ ](?={_SPELLED_DOMAIN}))"
+    rf"|(?P<site>(?<=[a-z0-9])[ ]at[ ](?={_SITE}))"
     rf"|(?P<dot>[ ]{{0,2}}[(\[{{<][ ]?dot[ ]?[)\]}}>][ ]{{0,2}}|(?<=[a-z0-9])[ ]dot[ ](?=[a-z0-9]))"
     rf"|(?P<plus>\bplus[ ](?=[0-9]|(?:{_WORD})\b))|(?P<digit>\b(?:{_WORD})\b)"
     r"|(?P<letter>[Α-ωЀ-ԯ٠-٩۰-۹०-९！-～\U0001D400-\U0001D7FF])",
@@ -90,6 +106,12 @@ def _plain(letter: str) -> str:
     return found if len(found) == 1 and found.isascii() else letter
 
 
+def _names_mailbox(before: str) -> bool:
+    """Whether the last word before "at" and a web site can be a mailbox."""
+    word = _LAST_WORD.search(before)
+    return word is not None and not _PROSE.fullmatch(word[0])
+
+
 def normalise(text: str) -> tuple[str, list[int], list[int], list[int]] | None:
     """The text without disguises, or null if it has none.
 
@@ -111,7 +133,9 @@ def normalise(text: str) -> tuple[str, list[int], list[int], list[int]] | None:
 
     for m in _DISGUISE.finditer(text):
         kind, unit = m.lastgroup, m[0]
-        new = {"at": "@", "dot": ".", "plus": "+"}.get(kind) or (
+        if kind == "site" and not _names_mailbox(text[max(0, m.start() - 64) : m.start()]):
+            continue
+        new = {"at": "@", "site": "@", "dot": ".", "plus": "+"}.get(kind) or (
             str(DIGIT_WORDS.index(unit.lower())) if kind == "digit" else _plain(unit))
         if new != unit:
             add(text[at : m.start()], at, m.start() - at)

@@ -36,6 +36,10 @@ def test_plain_spans_equal_the_patterns(text):
 @pytest.mark.parametrize(("text", "found"), [
     ("mail jane (at) example (dot) com now", "jane (at) example (dot) com"),
     ("mail jane at example dot com now", "jane at example dot com"),
+    ("mail jane at example dot it now", "jane at example dot it"),
+    ("mail jane at shop dot example dot museum", "jane at shop dot example dot museum"),
+    ("mail jane at example.com now", "jane at example.com"),
+    ("mail j.doe7 at mail.example.nl.", "j.doe7 at mail.example.nl"),
     ("é jаne@example.com", "jаne@example.com"),  # a Cyrillic a
     ("ｊａｎｅ@example.com", "ｊａｎｅ@example.com"),
     ("host 10 dot 0 dot 0 dot 7 up", "10 dot 0 dot 0 dot 7"),
@@ -49,14 +53,16 @@ def test_disguises_map_back_to_the_source(text, found):
     assert found not in privacy.redacted(text)
 
 
-@pytest.mark.parametrize("text", [None, "", "Look at example.com or at the dot on one two three.", "one, two at four dot", "ab@cd", "é" * 10])
+@pytest.mark.parametrize("text", [
+    "Read more at example.com, available at example.org.", "We arrive at home.Then we look at a dot in it.",
+    None, "", "Look at example.com or at the dot on one two three.", "one, two at four dot", "ab@cd", "é" * 10])
 def test_clean_texts_stay(text):
     assert privacy.find_spans(text) == ([], [])
     assert privacy.redacted(text) == text
 
 
 def test_long_runs_take_linear_time():
-    for unit in ("a", "1", "1.", "+1", " at ", "one ", "(", " ", "a@", "1 "):
+    for unit in ("a", "1", "1.", "+1", " at ", "a at b.", "a at b dot ", "one ", "(", " ", "a@", "1 "):
         privacy.find_spans(unit * 100_000)
 
 
