@@ -58,7 +58,8 @@ def measure(docs: DataFrame, text: str = "text", window: int = 8) -> DataFrame:
     code points, ``n_symbols`` the characters of :data:`SYMBOLS`,
     ``n_dup_lines`` the lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words in windows of ``window`` words that the text
-    holds twice or more. A null or empty text has 0 everywhere.
+    holds twice or more. ``n_lines`` counts the lines with a word. A null or
+    empty text has 0 everywhere.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(body, _GAP), "")
@@ -68,6 +69,7 @@ def measure(docs: DataFrame, text: str = "text", window: int = 8) -> DataFrame:
         "n_words": F.col("_counts.n").cast("long"),
         "word_chars": F.length(F.translate(body, _BLANKS, "")).cast("long"),
         "n_symbols": (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long"),
+        "n_lines": F.size(lines).cast("long"),
         "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": F.col("_counts.r").cast("long"),
     })
@@ -75,29 +77,34 @@ def measure(docs: DataFrame, text: str = "text", window: int = 8) -> DataFrame:
 
 
 def judge(measured: DataFrame, host: str = "source", least_words: int = 20,
-          most_repeated: int = 30, most_failures: float = 0.5, deviations: float = 2.0) -> DataFrame:
+          most_repeated: int = 30, most_symbols: int = 10, most_dup_lines: int = 50, most_failures: float = 0.5, deviations: float = 2.0) -> DataFrame:
     """Measured documents with the columns ``base_failed``,
     ``host_failure_rate`` and ``kept``, which replace columns of the same
-    names.
+    names, and without ``n_lines``.
 
-    A document fails with fewer than ``least_words`` words or with more than
-    ``most_repeated`` percent of them in repeated windows. A host is rejected
+    ``base_failed`` are documents with fewer than ``least_words`` words or with
+    more than ``most_repeated`` percent of them in repeated windows. A document
+    also fails if symbols exceed ``most_symbols`` percent of its word
+    characters, or repeated lines ``most_dup_lines`` percent of its lines.
+    Failed documents are not kept and count against their host. A host is rejected
     when its failure rate, shrunk by the beta prior of all hosts, exceeds
     ``most_failures`` by ``deviations`` posterior standard deviations; a host
     with few documents thus keeps them. Documents with a null host form one
     host. Repeated rows count and stay as often as they come.
     """
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    judged = store(measured.withColumn("base_failed", failed).drop("host_failure_rate", "kept"), "quality_measures")
+    more = (100 * F.col("n_symbols") > most_symbols * F.col("word_chars")) | (100 * F.col("n_dup_lines") > most_dup_lines * F.col("n_lines"))
+    judged = measured.withColumns({"base_failed": failed, "_failed": failed | more}).drop("host_failure_rate", "kept", "n_lines")
+    judged = store(judged, "quality_measures")
     hosts = judged.groupBy(F.col(host).alias("_host")).agg(
-        F.count(F.lit(1)).alias("_docs"), F.count_if("base_failed").alias("_failures"))
+        F.count(F.lit(1)).alias("_docs"), F.count_if("_failed").alias("_failures"))
     mean, strength = beta_prior(hosts, "_failures", "_docs")
     rate = shrunk_rate(F.col("_failures"), F.col("_docs"), mean, strength)
     verdicts = hosts.select(
         "_host", rate.alias("host_failure_rate"),
         (lower_bound(rate, F.col("_docs"), strength, deviations) > most_failures).alias("_rejected"))
     joined = judged.join(verdicts, judged[host].eqNullSafe(verdicts["_host"]), "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & ~F.col("_rejected")).drop("_host", "_rejected")
+    return joined.withColumn("kept", ~F.col("_failed") & ~F.col("_rejected")).drop("_host", "_failed", "_rejected")
 
 
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:

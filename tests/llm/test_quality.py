@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from fleetlog.llm import quality
+from tests.conftest import tables_dir
 
 # Made-up texts: empty, blank, short, repeated and odd ones.
 SENTENCE = "one two three four five six seven eight nine ten"
@@ -43,6 +44,25 @@ def test_a_host_of_failures_loses_its_good_documents(spark):
     assert kept == {1000 + i for i in range(400) if i % 10} | {5000, 5001}
 
 
+def test_symbols_and_repeated_lines_fail(spark):
+    good = [f"w{i}" for i in range(60)]
+    lines = "\n".join(f"{w}\nmenu\nhome" for w in good)
+    texts = [" ".join(good), " ".join(good) + " #1 $5", " ".join(w + "|#" for w in good), lines]
+    docs = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    judged = quality.judge(quality.measure(docs)).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["base_failed"], r["kept"]) for r in judged] == [
+        (0, False, True), (1, False, True), (2, False, False), (3, False, False)]
+
+
+def test_labelled_clean_documents_stay(spark):
+    docs = spark.read.parquet(tables_dir("sf0.1") + "/documents.parquet").select("doc_id", "text", "source")
+    labels = spark.read.parquet(tables_dir("sf0.1") + "/labels.parquet").filter("quality = 1").select("doc_id")
+    measured = quality.measure(docs.join(labels, "doc_id", "left_semi"))
+    judged = quality.judge(measured)
+    assert judged.count() > 100
+    assert judged.filter("not base_failed and not kept").count() == 0
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "a b", "h", True, 5)], "doc_id long, text string, source string, kept boolean, n_words int")
     assert quality.keep_good(docs.limit(0)).columns == docs.columns
