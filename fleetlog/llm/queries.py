@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm import archives, benchmarks, bpe, jaccard, language, passages, privacy, quality, suffixes, urls
+from fleetlog.llm import archives, benchmarks, bpe, jaccard, language, passages, privacy, quality, search, suffixes, urls, vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,15 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that documents contain, with the share of the
     item's word shingles found."""
     return benchmarks.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector the 20 others of highest inner product, the
+    components taken as whole 64ths."""
+    rows = _table(spark, tables_dir, "embeddings").select("vec_id", vectors.scaled("embedding").alias("vector"))
+    return vectors.nearest(rows.filter("vec_id % 20 = 0"), rows)
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every benchmark item the 10 documents that match its words best."""
+    return search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -61,10 +61,11 @@ def lower_ascii(raw: np.ndarray) -> np.ndarray:
     return _LOWER[raw]
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and per text the index of its first
-    word (``n + 1`` values)."""
-    solid = ~_SPACE[raw]
+    word (``n + 1`` values). ``between`` says for each byte value whether it
+    parts words."""
+    solid = ~between[raw]
     edge = np.ones(len(raw) + 1, bool)
     edge[1:-1] = ~(solid[1:] & solid[:-1])
     edge[offsets] = True
