@@ -17,7 +17,6 @@ import argparse
 import inspect
 import sys
 
-from fleetlog.operators import ingest
 from fleetlog.plans import jobs, queries, streams
 from fleetlog.sources import tables
 
@@ -59,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.as_of:
         spark.conf.set("fleetlog.asOf", args.as_of)
     if args.query == "add_logs":
-        jobs.add_entries(ingest.ingest_entries(tables.log_lines(spark, args.tables_dir)), args.entries)
+        jobs.add_lines(tables.log_lines(spark, args.tables_dir), args.entries)
         return 0
     if args.entries:
         spark.conf.set("fleetlog.entries", args.entries)

@@ -12,14 +12,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from fleetlog import schemas
 from fleetlog.functions.time import day_of
-from fleetlog.operators import ingest, metrics as metric_ops, rollup
-from fleetlog.sources.sinks import append, path_exists, read_stored, write_partitions
+from fleetlog.operators import coverage, ingest, metrics as metric_ops, rollup
+from fleetlog.sources.entry_table import EntryTable, is_table_name
+from fleetlog.sources.ranges import RangeTable
+from fleetlog.sources.sinks import read_stored, write_partitions
 from fleetlog.workspace import ensure_checkpoint_dir
 
+#: Outcome of lines that became entries; that of others is the reason.
+ACCEPTED = "accepted"
+
 
 def stamped(entries: DataFrame) -> DataFrame:
     """Entries as they are stored: with their load time and event date."""
@@ -30,51 +35,67 @@ def ingest_logs_job(lines: DataFrame, out_dir: str) -> dict[str, str]:
     """Parse every application log file once per position; write entries
     partitioned by event date and rejects partitioned by reason.
 
-    The rejects take a second scan, whose shuffle carries the text of the
-    rejected lines only. Keeping the parsed log on the executors instead would
-    cost their disks as much as the log itself.
+    One pass writes all parsed lines by outcome and date. The entries are its
+    folder of accepted lines, and :func:`read_rejects` reads the others.
     """
-    entries_path = os.path.join(out_dir, "log_entries")
-    rejects_path = os.path.join(out_dir, "log_rejects")
-    write_partitions(stamped(ingest.ingest_entries(lines)), entries_path, ["log_date"])
-    write_partitions(ingest.log_rejects(lines), rejects_path, ["reason"])
-    return {"log_entries": entries_path, "log_rejects": rejects_path}
+    parsed = ingest.ingest_parsed(lines)
+    path = os.path.join(out_dir, "parsed_lines")
+    outcome = F.coalesce("reject_reason", F.lit(ACCEPTED))
+    write_partitions(stamped(parsed.withColumn("outcome", outcome).drop("reject_reason")), path, ["outcome", "log_date"])
+    return {"log_entries": os.path.join(path, f"outcome={ACCEPTED}"), "log_rejects": path}
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines that :func:`ingest_logs_job` stored."""
+    schema = StructType([*schemas.LOG_ENTRIES.fields, StructField("value", StringType()), StructField("outcome", StringType())])
+    rejects = read_stored(spark, path, schema).filter(F.col("outcome") != ACCEPTED)
+    return rejects.withColumnRenamed("outcome", "reason").select(*ingest.REJECT_COLUMNS)
 
 
-def compact_entries(spark: SparkSession, path: str) -> None:
-    """Rewrite the stored log entries with few, larger files per event date.
+def store_lines(lines: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store the lines of a batch that no earlier batch stored, each at its
+    earliest delivery, and return the ranges of bytes stored so far.
 
-    Every date's new files are complete before they take the place of its old
-    ones. No stream may append to the table meanwhile."""
-    write_partitions(read_stored(spark, path, schemas.LOG_ENTRIES), path, ["log_date"])
+    A batch that is run again replaces its own lines and ranges."""
+    spark = lines.sparkSession
+    ranges = RangeTable(path + "_ranges")
+    folder = os.path.join(path, f"batch_id={batch_id}")
+    new = ingest.first_deliveries(coverage.not_stored(lines.select(*schemas.LOG_LINES.names), ranges.read(spark, before=batch_id)))
+    new.write.mode("overwrite").parquet(folder)
+    ranges.add(coverage.line_ranges(read_stored(spark, folder, schemas.LOG_LINES)), batch_id)
+    return coverage.join_ranges(ranges.read(spark))
 
 
 def load_day(lines: DataFrame, run_date: datetime.date, entries_path: str, reports_path: str) -> None:
     """Add the lines read on ``run_date`` to the stored entries and reissue the
     report of every event date that they change.
 
-    Both tables are partitioned by event date and run, and positions that an
-    earlier run stored are left out. A repeated run therefore writes the same
-    partitions again and adds nothing.
+    Both tables are partitioned by event date and run, and lines in the byte
+    ranges that earlier runs stored are left out. A repeated run therefore
+    writes the same partitions again and adds nothing.
     """
     spark = lines.sparkSession
     start = F.lit(run_date).cast("timestamp_ntz")
     today = lines.filter((F.col("read_at") >= start) & (F.col("read_at") < F.lit(run_date + datetime.timedelta(days=1)).cast("timestamp_ntz")))
-    fresh = stamped(ingest.ingest_entries(today)).withColumn("run_date", F.lit(run_date))
+    ranges, run = RangeTable(entries_path + "_ranges"), run_date.toordinal()
+    new = coverage.not_stored(ingest.app_log_lines(today), ranges.read(spark, before=run))
+    write_partitions(stamped(ingest.ingest_entries(new)).withColumn("run_date", F.lit(run_date)), entries_path, ["log_date", "run_date"])
+    ranges.add(coverage.line_ranges(new), run)
     schema = StructType([*schemas.LOG_ENTRIES.fields, StructField("run_date", DateType())])
-    if path_exists(spark, entries_path):
-        earlier = read_stored(spark, entries_path, schema).filter(F.col("run_date") < F.lit(run_date))
-        fresh = fresh.join(earlier.select("file_path", "byte_offset"), ["file_path", "byte_offset"], "left_anti")
-    write_partitions(fresh, entries_path, ["log_date", "run_date"])
     stored = read_stored(spark, entries_path, schema).filter(F.col("run_date") <= F.lit(run_date))
     changed = stored.filter(F.col("run_date") == F.lit(run_date)).select("log_date").distinct()
     reports = rollup.report_revisions(stored.join(changed, "log_date", "left_semi"), run_date)
     write_partitions(reports, reports_path, ["report_date", "run_date"])
 
 
-def read_entries(spark: SparkSession, path: str) -> DataFrame:
+def stored_entries(spark: SparkSession, entries: str) -> DataFrame:
+    """The stored log entries at a path or in a managed table."""
+    return EntryTable(spark, entries).read() if is_table_name(entries) else read_stored(spark, entries, schemas.LOG_ENTRIES)
+
+
+def read_entries(spark: SparkSession, entries: str) -> DataFrame:
     """Stored log entries in entry layout (the date partition column dropped)."""
-    return read_stored(spark, path, schemas.LOG_ENTRIES).select(*ingest.ENTRY_COLUMNS)
+    return stored_entries(spark, entries).select(*ingest.ENTRY_COLUMNS)
 
 
 def ingest_metrics_job(samples: DataFrame, out_dir: str) -> dict[str, str]:
@@ -120,25 +141,30 @@ def write_daily_reports(reports: DataFrame, path: str) -> str:
     return path
 
 
-def add_entries(entries: DataFrame, path: str) -> None:
-    """Append entries to the table at ``path``, but for positions it has."""
-    spark = entries.sparkSession
-    if path_exists(spark, path):
-        stored = read_stored(spark, path, schemas.LOG_ENTRIES).select("file_path", "byte_offset")
-        entries = entries.join(stored, ["file_path", "byte_offset"], "left_anti")
-    append(stamped(entries), path, ["log_date"])
+def add_lines(lines: DataFrame, entries: str) -> None:
+    """Add the entries of those lines that ``entries`` does not have yet: a
+    path, or the name of a managed table (see :class:`EntryTable`).
 
+    Loads are numbered. One that was interrupted gets the same number when it
+    is repeated, and replaces what it had written."""
+    spark = lines.sparkSession
+    table = EntryTable(spark, entries) if is_table_name(entries) else None
+    ranges = RangeTable((table.location() if table else entries) + "_ranges")
+    load = ranges.next_batch(spark)
+    new = coverage.not_stored(ingest.app_log_lines(lines), ranges.read(spark))
+    parsed = stamped(ingest.ingest_entries(new))
+    if table:
+        table.add(parsed, load)
+    else:
+        write_partitions(parsed.withColumn("batch_id", F.lit(load)), entries, ["log_date", "batch_id"])
+    ranges.add(coverage.line_ranges(new), load)
 
-def resume_ingest_job(lines: DataFrame, positions: DataFrame, entries_path: str, positions_path: str) -> None:
-    """Ingest lines past the saved read positions, append them to the stored
-    entries without duplicating stored positions, and save new positions.
 
-    Positions already stored are excluded with an anti join on
-    ``(file_path, byte_offset)`` before the append, so a replayed resume adds
-    nothing twice.
-    """
+def resume_ingest_job(lines: DataFrame, positions: DataFrame, entries_path: str, positions_path: str) -> None:
+    """Ingest lines past the saved read positions, add them to the stored
+    entries, and save new positions. A repeated resume adds nothing twice."""
     spark = lines.sparkSession
-    add_entries(ingest.resume_entries(lines, positions), entries_path)
+    add_lines(ingest.unread_deliveries(ingest.app_log_lines(lines), positions), entries_path)
     saved = ingest.next_positions(ingest.unread_deliveries(ingest.app_log_lines(lines), positions), positions)
     kept = positions.join(saved.select("file_path"), "file_path", "left_anti").select(*saved.columns)
     # The old positions may come from the table that is replaced here.
@@ -159,14 +185,6 @@ def init_tables(spark: SparkSession, out_dir: str) -> dict[str, str]:
     return paths
 
 
-def retention_job(spark: SparkSession, table: str, as_of, days: int = 7, date_col: str = "log_date") -> None:
-    """Drop the date partitions of catalog table ``table`` older than the cutoff.
-
-    Only partition metadata is listed on the driver (one row per date); the
-    drop is a catalog operation, so no data is rewritten.
-    """
-    cutoff = spark.range(1).select(rollup.retention_cutoff(as_of, days).cast("string")).first()[0]
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        spec = dict(kv.split("=", 1) for kv in row[0].split("/"))
-        if spec[date_col] < cutoff:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({date_col} = DATE '{spec[date_col]}')")
+def retention_job(table: EntryTable, as_of, days: int = 7) -> None:
+    """Delete the entries of all dates before the cutoff, files included."""
+    table.drop_before(table.spark.range(1).select(rollup.retention_cutoff(as_of, days).cast("string")).first()[0])

@@ -20,6 +20,7 @@ from fleetlog.functions.time import trailing
 from fleetlog.operators import (
     analytics,
     collector,
+    coverage,
     detect,
     ingest,
     investigate,
@@ -32,6 +33,7 @@ from fleetlog.operators import (
 from fleetlog.plans import jobs
 from fleetlog.workspace import run_dir
 from fleetlog.sources import tables
+from fleetlog.sources.entry_table import EntryTable
 from fleetlog.sources.sinks import read_stored, write_partitions
 
 # Report instant used when neither an argument nor ``fleetlog.asOf`` is set:
@@ -45,10 +47,10 @@ def resolve_as_of(spark: SparkSession, as_of: str | None = None) -> str:
 
 def _entries(spark: SparkSession, d: str) -> DataFrame:
     """The log entries: those stored at ``fleetlog.entries`` if the session
-    names such a table, else parsed from the deliveries."""
+    names such a path or table, else parsed from the deliveries."""
     stored = spark.conf.get("fleetlog.entries", None)
     if stored:
-        return read_stored(spark, stored, schemas.LOG_ENTRIES)
+        return jobs.stored_entries(spark, stored)
     return ingest.ingest_entries(tables.log_lines(spark, d))
 
 
@@ -379,19 +381,33 @@ def daily_health_reports(spark: SparkSession, d: str) -> DataFrame:
 
 
 def apply_retention(spark: SparkSession, d: str, as_of: str | None = None, days: int = 7) -> DataFrame:
-    """Retention on a date-partitioned catalog table of the entries: older
-    partitions are dropped, and the table is returned as it then stands."""
+    """Retention on a managed table of the entries: the files of older dates
+    are deleted. Returns the entries that the table has left."""
     as_of = resolve_as_of(spark, as_of)
     out = run_dir(spark, "apply_retention")
-    paths = jobs.ingest_logs_job(tables.log_lines(spark, d), out)
-    name = "fleetlog_log_entries_" + os.path.basename(out)
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{paths['log_entries']}'")
-    spark.sql(f"MSCK REPAIR TABLE {name}")
-    jobs.retention_job(spark, name, as_of, days)
-    kept = spark.table(name)
+    table = EntryTable(spark, "fleetlog_log_entries_" + os.path.basename(out))
+    try:
+        table.add(jobs.stamped(ingest.ingest_entries(tables.log_lines(spark, d))), 0)
+        jobs.retention_job(table, as_of, days)
+        write_partitions(table.read(), out, ["log_date"])
+    finally:
+        table.drop()
+    kept = read_stored(spark, out, schemas.LOG_ENTRIES)
     return rollup.apply_retention(kept, as_of, days, date_col="log_date").select(*ingest.ENTRY_COLUMNS)
 
 
+def stored_log_ranges(spark: SparkSession, d: str) -> DataFrame:
+    """Stores the log one read date after the other, each line once, and
+    returns the byte ranges that every file has then, with the gaps between."""
+    lines = tables.log_lines(spark, d)
+    path = os.path.join(run_dir(spark, "stored_log_ranges"), "log_lines")
+    days = lines.select(F.to_date("read_at").alias("day")).distinct().orderBy("day").collect()  # one row per date
+    ranges = spark.createDataFrame([], schemas.LOG_RANGES)
+    for row in days:
+        ranges = jobs.store_lines(lines.filter(F.to_date("read_at") == F.lit(row["day"])), path, row["day"].toordinal())
+    return coverage.missing_bytes(ranges)
+
+
 def daily_report_revisions(spark: SparkSession, d: str) -> DataFrame:
     """Loads the log one read date after the other into lasting tables and
     returns every report issued, as each run's new lines changed it."""

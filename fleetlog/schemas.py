@@ -26,6 +26,9 @@ LOG_ENTRIES = _struct(
 LOG_REJECTS = _struct(("file_path", S, True), ("byte_offset", L, True), ("read_at", TS, True),
                       ("value", S, True), ("reason", S, False))
 
+LOG_RANGES = _struct(("file_path", S, True), ("range_start", L, True), ("range_end", L, True), ("lines", L, True),
+                     ("first_read", TS, True), ("last_read", TS, True))
+
 METRIC_SAMPLES = _struct(("host", S, False), ("sampled_at", TS, False), ("cpu_line", S, True),
                          ("mem_line", S, True), ("df_line", S, True), ("ps_lines", I, True),
                          ("uptime_line", S, True))

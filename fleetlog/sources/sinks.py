@@ -47,3 +47,14 @@ def path_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def numbered_folders(spark: SparkSession, path: str) -> list[int]:
+    """The numbers N of the folders ``batch_id=N`` under ``path``, in order.
+    They are read from the folder names, as a folder may have no rows."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [status.getPath().getName() for status in found]
+    return sorted(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id="))

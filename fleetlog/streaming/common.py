@@ -33,25 +33,18 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def earlier_keys(spark: SparkSession, paths: list[str], keys: list[str], batch_id: int,
-                 narrow: tuple[str, str | None, str | None] | None = None) -> DataFrame | None:
+def earlier_keys(spark: SparkSession, paths: list[str], keys: list[str], batch_id: int) -> DataFrame | None:
     """Keys stored by batches before ``batch_id`` in the given tables.
 
     The tables are partitioned by ``batch_id``, so the filter prunes
     partitions; a replayed batch never sees its own earlier output.
-    ``narrow = (column, least, most)`` adds a range filter that Parquet
-    evaluates against row-group statistics; batches are written sorted on
-    that column, so row groups of other values are skipped unread.
     """
     key_schema = StructType([f for f in (*LOG_LINES.fields, *METRIC_SAMPLES.fields) if f.name in keys and f.name != "host"])
     if "host" in keys:
         key_schema = key_schema.add("host", "string")
 
     def read(p):
-        df = read_stored(spark, p, key_schema, batches=True).filter(F.col("batch_id") < batch_id)
-        if narrow is not None:
-            df = df.filter(F.col(narrow[0]).between(narrow[1], narrow[2]))
-        return df.select(*keys)
+        return read_stored(spark, p, key_schema, batches=True).filter(F.col("batch_id") < batch_id).select(*keys)
 
     parts = [read(p) for p in paths if path_exists(spark, p)]
     if not parts:

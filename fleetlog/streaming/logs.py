@@ -3,8 +3,8 @@
 :class:`LogStream` processes each micro-batch of raw deliveries:
 
 1. keep application log files and each position's earliest delivery in the
-   batch; drop positions stored by earlier batches (the stream runs in
-   ``read_at`` order, so the first delivery is the earliest);
+   batch; drop lines in the byte ranges that earlier batches stored (the stream
+   runs in ``read_at`` order, so the first delivery is the earliest);
 2. parse; append entries partitioned by ``(log_date, batch_id)`` and rejects
    by ``batch_id``, overwriting this batch's own partitions only;
 3. count the batch's new entries for the enabled views and add the counts to
@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from fleetlog import schemas
 from fleetlog.functions.time import day_of, hour_of
-from fleetlog.operators import analytics, detect, ingest, issues as issue_ops
-from fleetlog.sources.sinks import path_exists, read_stored
-from fleetlog.streaming.common import drop_seen, earlier_keys, write_batch
+from fleetlog.operators import analytics, coverage, detect, ingest, issues as issue_ops
+from fleetlog.sources.ranges import RangeTable
+from fleetlog.sources.sinks import numbered_folders, read_stored
+from fleetlog.streaming.common import write_batch
 
 POSITION_KEYS = ["file_path", "byte_offset"]
 VIEWS = ("hourly_error_rate", "error_summary", "issues", "progress")
@@ -44,8 +45,9 @@ class LogStream:
         self.paths = {
             name: os.path.join(out_dir, name)
             for name in ("log_entries", "log_rejects", "hourly_counts", "error_messages",
-                         "daily_counts", "issue_detections", "issues", "progress")
+                         "daily_counts", "issue_detections", "issues", "progress", "log_ranges")
         }
+        self.ranges = RangeTable(self.paths["log_ranges"])
 
     # -- reading the sinks ------------------------------------------------------
 
@@ -74,11 +76,7 @@ class LogStream:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         app = ingest.app_log_lines(batch).persist()
-        first = ingest.first_deliveries(app)
-        first_file, last_file = app.agg(F.min("file_path"), F.max("file_path")).first()
-        seen = earlier_keys(spark, [self.paths["log_entries"], self.paths["log_rejects"]], POSITION_KEYS, batch_id,
-                            ("file_path", first_file, last_file))
-        fresh = drop_seen(first, seen, POSITION_KEYS)
+        fresh = ingest.first_deliveries(coverage.not_stored(app, self.ranges.read(spark, before=batch_id)))
         parsed = ingest.parse_deliveries(fresh).withColumn("batch_id", F.lit(batch_id)).persist()
         try:
             entries = ingest.accepted(parsed.drop("batch_id")).withColumn("batch_id", F.lit(batch_id))
@@ -86,7 +84,7 @@ class LogStream:
             write_batch(entries, self.paths["log_entries"], ["log_date", "batch_id"], POSITION_KEYS)
             # The entries' write has stored the parsed batch; what follows is small
             # and independent, so its jobs run side by side.
-            steps = [self._rejects, *(self._steps[view] for view in self.views if view != "progress")]
+            steps = [self._rejects, self._ranges, *(self._steps[view] for view in self.views if view != "progress")]
             if "progress" in self.views:
                 steps.append(lambda spark, parsed, batch_id: self._progress(spark, app, parsed, batch_id))
             with ThreadPoolExecutor(len(steps)) as pool:
@@ -104,6 +102,9 @@ class LogStream:
             rejects = ingest.rejected(parsed.drop("batch_id")).withColumn("batch_id", F.lit(batch_id))
             write_batch(rejects, self.paths["log_rejects"], ["batch_id"], POSITION_KEYS)
 
+    def _ranges(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
+        self.ranges.add(coverage.line_ranges(parsed), batch_id)
+
     def _hours(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
         counts = ingest.accepted(parsed).groupBy(hour_of(F.col("log_timestamp")).alias("hour")).agg(
             F.count(F.lit(1)).alias("total_logs"), F.count_if(analytics.is_error()).alias("errors"))
@@ -166,25 +167,14 @@ class LogStream:
         self._snapshot(spark, "progress", merged, batch_id)
 
 
-def snapshot_batches(spark: SparkSession, path: str) -> list[int]:
-    """The ids of the batches that left a snapshot under ``path``, in order.
-    They are read from the folder names, as a snapshot may have no rows."""
-    if not path_exists(spark, path):
-        return []
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
-    names = [status.getPath().getName() for status in found]
-    return sorted(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id="))
-
-
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The snapshot written by the greatest batch id under ``path``."""
-    return spark.read.parquet(os.path.join(path, f"batch_id={snapshot_batches(spark, path)[-1]}"))
+    return spark.read.parquet(os.path.join(path, f"batch_id={numbered_folders(spark, path)[-1]}"))
 
 
 def previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """The latest snapshot of a batch before ``batch_id``."""
-    earlier = [b for b in snapshot_batches(spark, path) if b < batch_id]
+    earlier = [b for b in numbered_folders(spark, path) if b < batch_id]
     return spark.read.parquet(os.path.join(path, f"batch_id={earlier[-1]}")) if earlier else None
 
 

@@ -34,10 +34,10 @@ def test_reports_read_a_stored_table(spark, tmp_root):
     path = os.path.join(tempfile.mkdtemp(dir=tmp_root), "entries")
     d = tables_dir("sf0.001")
     want = sorted(queries.error_summary(spark, d).collect())
-    entries = ingest.ingest_entries(tables.log_lines(spark, d))
+    lines = tables.log_lines(spark, d)
     for _ in range(2):
-        jobs.add_entries(entries, path)
-    assert jobs.read_entries(spark, path).count() == entries.count()
+        jobs.add_lines(lines, path)
+    assert jobs.read_entries(spark, path).count() == ingest.ingest_entries(lines).count()
     spark.conf.set("fleetlog.entries", path)
     try:
         report = queries.error_summary(spark, d)
@@ -64,6 +64,21 @@ def test_a_repeated_daily_load_adds_nothing(spark, tmp_root):
     assert jobs.read_entries(spark, entries).count() == 3
 
 
+def test_ingestion_reads_the_lines_once_for_both_tables(spark, tmp_root):
+    lines = tables.log_lines(spark, tables_dir("odd"))
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    paths = jobs.ingest_logs_job(lines.mapInArrow(count, lines.schema), tempfile.mkdtemp(dir=tmp_root))
+    assert read.value == lines.filter(ingest.is_app_log(lines["file_path"])).count() or read.value == lines.count()
+    assert sorted(jobs.read_rejects(spark, paths["log_rejects"]).collect()) == sorted(ingest.log_rejects(lines).collect())
+    assert jobs.read_entries(spark, paths["log_entries"]).exceptAll(ingest.ingest_entries(lines)).count() == 0
+
+
 def test_message_pattern(spark):
     cases = {"GET /v2/orders/71 500 after 80ms": "GET /#/orders/# # after #", "no digits": "no digits",
              "ab1cd\u00e92 x_3": "#\u00e9# x_#", "": ""}

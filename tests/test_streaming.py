@@ -129,3 +129,13 @@ def test_healthy_metric_batches_in_a_row(spark):
     job(good, 1)  # nothing new
     stored = spark.read.parquet(job.paths["system_metrics"])
     assert stored.filter("batch_id = 0").count() == stored.count() > 0
+
+
+def test_a_batch_does_not_read_stored_entries(spark):
+    job = LogStream(os.path.join(tempfile.mkdtemp(prefix="fleetlog-once-"), "out"))
+    lines = lines_df(spark, entry_lines(6, "INFO", "API", "ok"))
+    job(lines.filter("byte_offset < 100"), 0)
+    entries = job.paths["log_entries"]
+    os.rename(entries, entries + "_away")
+    job(lines, 1)
+    assert job.entries(spark).count() + spark.read.parquet(entries + "_away").count() == 6
