@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.time import as_of_literal, seconds_between, whole_seconds
-from fleetlog.operators import issue_replay
 from fleetlog.operators.numbering import number_rows
 
 KEY = ["issue_type", "component"]
@@ -230,55 +229,63 @@ def resolve_issues(detections: DataFrame, resolutions: DataFrame) -> DataFrame:
     return _as_issues(_numbered(out))
 
 
+#: An issue while its key is replayed. Rows compare by their first three fields:
+#: an event goes to the open issue seen last, a new one before an existing one.
+_REPLAYED = ["last_seen", "made", "number", "id", "first_seen", "severity", "description", "occurrence_count",
+             "resolved", "resolved_at", "resolved_by", "notes"]
+
+
+def _replayed(row: Column | None = None, **changes: Column) -> Column:
+    return F.struct(*[(changes[c] if c in changes else row[c]).alias(c) for c in _REPLAYED])
+
+
+def _replay_event(state: Column, event: Column) -> Column:
+    """The issues of a key after one more detection (kind 0) or resolution."""
+    target, found, detected = F.array_max(state["open"]), F.size(state["open"]) > 0, event["kind"] == 0
+    others = F.filter(state["open"], lambda row: (row["made"] != target["made"]) | (row["number"] != target["number"]))
+    seen = {"last_seen": event["t"], "severity": event["severity"], "description": event["description"]}
+    again = _replayed(target, **seen, occurrence_count=target["occurrence_count"] + event["occurrence_count"])
+    nothing = {c: F.lit(None).cast("string") for c in ("resolved_by", "notes")} | {"resolved_at": F.lit(None).cast("timestamp_ntz")}
+    new = _replayed(**seen, **nothing, made=F.lit(1), number=state["created"] + 1, id=F.lit(None).cast("bigint"), first_seen=event["t"],
+                    occurrence_count=event["occurrence_count"], resolved=F.lit(False))
+    closed = _replayed(target, resolved=F.lit(True), resolved_at=event["resolved_at"], resolved_by=event["resolved_by"], notes=event["notes"])
+    return F.struct(
+        F.when(detected, F.array_append(others, F.when(found, again).otherwise(new))).otherwise(others).alias("open"),
+        F.when(found & ~detected, F.array_append(state["closed"], closed)).otherwise(state["closed"]).alias("closed"),
+        (state["created"] + F.when(detected & ~found, 1).otherwise(0)).alias("created"),
+    )
+
+
 def replay_issue_state(existing: DataFrame, detections: DataFrame, resolutions: DataFrame) -> DataFrame:
     """Replay detections and resolutions event by event onto an issues table.
 
-    The state machine is sequential per key (each event picks the open row
-    with the greatest ``(last_seen, id)`` as it stands), so it runs as a
-    grouped ``applyInPandas`` over each key's open rows and events; only
-    keys with events are shipped to Python, closed and untouched rows pass
-    through in the JVM. New rows are then numbered globally after the
-    greatest existing id, in event order (time, then issue type, component).
+    Each event picks the open row with the greatest ``(last_seen, id)`` as it
+    stands, so the events of a key are folded in order: time, then detections
+    before resolutions. A key has about one event per rule and day. Closed rows
+    and keys without events are passed through. New rows are then numbered
+    after the greatest existing id, in event order (time, then issue type,
+    component).
     """
-    open_rows = existing.filter(is_open(F.col("resolved")))
-    keys_with_events = _events(detections, resolutions).select(*KEY).distinct()
-    touched = open_rows.join(keys_with_events, _key_match(open_rows, keys_with_events), "left_semi")
-    state = touched.select(
-        *KEY,
-        F.lit(-1).alias("kind"),
-        F.lit(None).cast("timestamp_ntz").alias("t"),
-        "id",
-        "severity",
-        "description",
-        "first_seen",
-        "last_seen",
-        F.col("occurrence_count").cast("bigint"),
-        F.lit(None).cast("timestamp_ntz").alias("resolved_at"),
-        F.lit(None).cast("string").alias("resolved_by"),
-        F.lit(None).cast("string").alias("notes"),
-    )
-    ev = _events(detections, resolutions).select(
-        *KEY,
-        "kind",
-        "t",
-        F.lit(None).cast("bigint").alias("id"),
-        "severity",
-        "description",
-        F.lit(None).cast("timestamp_ntz").alias("first_seen"),
-        F.lit(None).cast("timestamp_ntz").alias("last_seen"),
-        "occurrence_count",
-        "resolved_at",
-        "resolved_by",
-        "notes",
-    )
-    replayed = state.unionByName(ev).groupBy(*KEY).applyInPandas(issue_replay.replay_key, issue_replay.SCHEMA)
-    untouched = existing.join(touched.select("id"), "id", "left_anti")
-    old = replayed.filter(F.col("id").isNotNull()).drop("created_at")
+    events = _events(detections, resolutions)
+    event = F.struct("t", "kind", "resolved_by", "notes", "resolved_at", "severity", "description",
+                     F.col("occurrence_count").cast("bigint").alias("occurrence_count"))
+    by_key = events.groupBy(*KEY).agg(F.sort_array(F.collect_list(event)).alias("events"))
+    open_rows = existing.filter(is_open(F.col("resolved"))).withColumns({
+        "made": F.lit(0), "number": F.col("id").cast("bigint"), "id": F.col("id").cast("bigint"), "resolved": F.lit(False),
+        "occurrence_count": F.col("occurrence_count").cast("bigint"), "resolved_at": F.lit(None).cast("timestamp_ntz"),
+        "resolved_by": F.lit(None).cast("string"), "notes": F.lit(None).cast("string")})
+    before = open_rows.groupBy(*KEY).agg(F.collect_list(F.struct(*_REPLAYED)).alias("open"))
+    touched = by_key.join(before, _key_match(by_key, before), "left").select(*[by_key[c] for c in by_key.columns], "open")
+    rows = f"array<{open_rows.select(F.struct(*_REPLAYED)).schema[0].dataType.simpleString()}>"
+    none = F.array().cast(rows)
+    start = F.struct(F.coalesce("open", none).alias("open"), none.alias("closed"), F.lit(0).cast("bigint").alias("created"))
+    done = F.aggregate("events", start, _replay_event, lambda state: F.concat(state["closed"], state["open"]))
+    replayed = touched.select(*KEY, F.explode(done).alias("row")).select(*KEY, *[f"row.{c}" for c in _REPLAYED])
+    old = replayed.filter(F.col("id").isNotNull())
+    untouched = existing.join(old.select("id"), "id", "left_anti")
     base = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
     fresh = replayed.filter(F.col("id").isNull()).drop("id").crossJoin(base)
-    new_rows = number_rows(
-        fresh, [F.col("created_at"), F.col("issue_type"), F.col("component")], "id", F.col("_base") + F.lit(1)
-    ).drop("_base", "created_at")
+    new_rows = number_rows(fresh, [F.col("first_seen"), F.col("issue_type"), F.col("component")], "id", F.col("_base") + F.lit(1))
     return _as_issues(untouched).unionByName(_as_issues(old)).unionByName(_as_issues(new_rows))
 
 

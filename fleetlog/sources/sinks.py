@@ -29,12 +29,12 @@ def read_stored(spark: SparkSession, path: str, schema: StructType, batches: boo
     """The table stored at ``path``, which may hold no file yet.
 
     A partitioned write without rows leaves no file to take a schema from, so
-    the schema is declared. ``batches`` adds the ``batch_id`` partitions of
-    tables that streams write.
+    the schema is declared; a stream without input leaves no folder either.
+    ``batches`` adds the ``batch_id`` partitions of tables that streams write.
     """
     if batches:
         schema = StructType([*schema.fields, StructField("batch_id", LongType())])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def append(df: DataFrame, path: str, partition_cols: list[str]) -> None:

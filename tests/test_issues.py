@@ -161,3 +161,12 @@ def test_number_rows_is_consecutive_in_order(spark):
     df = spark.range(0, 5000, 1, 7).selectExpr("id * 7919 % 5000 AS k")
     got = number_rows(df, ["k"], "n", start=11).collect()
     assert sorted((r["k"], r["n"]) for r in got) == [(k, k + 11) for k in range(5000)]
+
+
+def test_replay_keeps_far_dates(spark):
+    """A clock far ahead must not stop the replay."""
+    far = dt.datetime(3000, 1, 1)
+    detections = spark.createDataFrame([(far.date(), far, "Slow Response Time", "HIGH", "slow", "API", 3)], schemas.ISSUE_DETECTIONS)
+    none = spark.createDataFrame([], "issue_type string, component string, resolved_at timestamp_ntz, resolved_by string, notes string")
+    (row,) = issue_ops.replay_issue_state(spark.createDataFrame([], schemas.ISSUES), detections, none).collect()
+    assert (row["id"], row["last_seen"], row["occurrence_count"]) == (1, far, 3)
