@@ -7,9 +7,19 @@ position to the last newline currently in the file, so a half-written last
 line waits for the next batch. Byte ranges are split into partitions and read
 on executors; a partition owns the lines that start inside its range.
 
+A file may be emptied and filled again in place. Its start then differs, or it
+is shorter, and the new content is read from its first byte. Offsets count on:
+those of the n-th content begin at ``(n - 1) * 2**48``, so that positions never
+repeat (see :mod:`fleetlog.functions.position`).
+
 Rows have the collector layout ``(host, file_path, byte_offset, read_at,
 value)``: ``value`` is the line without its newline, decoded as UTF-8.
 
+The source keeps a listing of all files with size and time of change, and opens
+only files that changed. The option ``state`` names a JSON file in which the
+listing survives a restart; without it a restarted stream still reads on, but
+notices only files that became shorter while it was down.
+
 Usage::
 
     from fleetlog.sources.logfiles import register
@@ -25,6 +35,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import fnmatch
+import hashlib
+import json
 import os
 import re
 import sys
@@ -39,9 +51,16 @@ DEFAULT_HOST_PATTERN = r".*/([^/]+)/[^/]+/[^/]+$"
 DEFAULT_PARTITION_BYTES = 64 << 20
 
 
+#: Bytes from one content of a file to the next in the offsets of its lines.
+CONTENT_BYTES = 1 << 48
+#: Lengths at which the start of a file is compared with what it was.
+_MARKS = (64, 256, 1024, 4096)
+
+
 class FileRange(InputPartition):
-    def __init__(self, path: str, start: int, end: int, file_start: int):
+    def __init__(self, path: str, start: int, end: int, file_start: int, generation: int = 1, mark: str | None = None):
         self.path, self.start, self.end, self.file_start = path, start, end, file_start
+        self.generation, self.mark = generation, mark
 
 
 def _files(root: str, pattern: str) -> list[str]:
@@ -70,8 +89,32 @@ def _complete_end(path: str, start: int) -> int:
     return start
 
 
-def _split(path: str, start: int, end: int, size: int) -> list[FileRange]:
-    return [FileRange(path, s, min(s + size, end), start) for s in range(start, end, size)]
+def _marks(path: str, end: int) -> list[str]:
+    """Digests of a file's first line and of its first 64, 256, ... bytes, as
+    far as it has complete lines."""
+    if not end:
+        return []
+    with open(path, "rb") as f:
+        line, start = f.readline(_MARKS[-1]), b""
+        f.seek(0)
+        start = f.read(_MARKS[-1])
+    parts = [line, *(start[:n] for n in _MARKS if n <= end)]
+    return [hashlib.blake2b(part, digest_size=8).hexdigest() for part in parts]
+
+
+def _look(path: str, size: int, changed: int, old: dict | None) -> dict:
+    """The state of a changed file: where its complete lines end, and whether
+    it has a new content."""
+    end = _complete_end(path, 0)
+    marks = _marks(path, end)
+    generation = old["generation"] if old else 1
+    if old and old["end"] and (end < old["end"] or any(a != b for a, b in zip(old["marks"], marks, strict=False))):
+        generation += 1
+    return {"size": size, "changed": changed, "end": end, "generation": generation, "marks": marks}
+
+
+def _split(path: str, start: int, end: int, size: int, generation: int = 1, mark: str | None = None) -> list[FileRange]:
+    return [FileRange(path, s, min(s + size, end), start, generation, mark) for s in range(start, end, size)]
 
 
 def _read_range(part: FileRange, host_re: str):
@@ -79,6 +122,9 @@ def _read_range(part: FileRange, host_re: str):
     m = re.match(host_re, part.path)
     host = m.group(1) if m else ""
     read_at = _dt.datetime.now()
+    if part.mark and part.mark not in _marks(part.path, 1)[:1]:
+        return  # emptied since it was listed: the lines are gone, and the next listing has the new content
+    base = (part.generation - 1) * CONTENT_BYTES
     with open(part.path, "rb") as f:
         pos = part.start
         f.seek(pos)
@@ -92,7 +138,7 @@ def _read_range(part: FileRange, host_re: str):
             line = f.readline()
             if not line.endswith(b"\n"):
                 break
-            yield (host, part.path, pos, read_at, line[:-1].decode("utf-8", errors="replace"))
+            yield (host, part.path, base + pos, read_at, line[:-1].decode("utf-8", errors="replace"))
             pos += len(line)
 
 
@@ -104,6 +150,7 @@ class _Options:
         self.pattern = options.get("pattern", "app*.log")
         self.host_re = options.get("host_pattern", DEFAULT_HOST_PATTERN)
         self.part_bytes = int(options.get("partition_bytes", DEFAULT_PARTITION_BYTES))
+        self.state = options.get("state")
 
 
 class LogFilesReader(DataSourceReader):
@@ -122,28 +169,40 @@ class LogFilesReader(DataSourceReader):
 
 
 class LogFilesStreamReader(DataSourceStreamReader):
-    """Offsets are ``{"files": {path: position}}``: bytes before ``position``
-    were delivered as complete lines."""
+    """Offsets are ``{"files": {path: state}}``, see :func:`_look`: bytes before
+    ``end`` of the file's present content were delivered as complete lines."""
 
     def __init__(self, options: dict):
         self.o = _Options(options)
+        self.known: dict[str, dict] = {}
+        if self.o.state and os.path.exists(self.o.state):
+            with open(self.o.state, encoding="utf-8") as f:
+                self.known = json.load(f)
 
     def initialOffset(self) -> dict:
         return {"files": {}}
 
     def latestOffset(self) -> dict:
-        return {"files": {p: _complete_end(p, 0) for p in _files(self.o.root, self.o.pattern)}}
+        changed = False
+        for path in _files(self.o.root, self.o.pattern):
+            stat, old = os.stat(path), self.known.get(path)
+            if not old or (old["size"], old["changed"]) != (stat.st_size, stat.st_mtime_ns):
+                self.known[path] = _look(path, stat.st_size, stat.st_mtime_ns, old)
+                changed = True
+        if changed and self.o.state:  # replaced in one step, so that a reader never finds half a listing
+            with open(self.o.state + ".new", "w", encoding="utf-8") as f:
+                json.dump(self.known, f)
+            os.replace(self.o.state + ".new", self.o.state)
+        return {"files": dict(self.known)}
 
     def partitions(self, start: dict, end: dict):
         before = start.get("files", {})
         parts = []
-        for path, stop in sorted(end.get("files", {}).items()):
-            begin = before.get(path, 0)
-            if stop < begin:
-                # The file was truncated or replaced: read it again from the start.
-                begin = 0
-            if stop > begin:
-                parts.extend(_split(path, begin, stop, self.o.part_bytes))
+        for path, state in sorted(end.get("files", {}).items()):
+            old = before.get(path, {"end": 0, "generation": state["generation"]})
+            begin = old["end"] if old["generation"] == state["generation"] and old["end"] <= state["end"] else 0
+            if state["end"] > begin:
+                parts.extend(_split(path, begin, state["end"], self.o.part_bytes, state["generation"], state["marks"][0]))
         return parts
 
     def read(self, partition):

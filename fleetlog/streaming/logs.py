@@ -194,9 +194,11 @@ def start_log_stream(lines: DataFrame, out_dir: str, checkpoint: str, views: tup
 def start_directory_stream(spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str,
                            views: tuple[str, ...] = VIEWS, pattern: str = "app*.log", trigger: dict | None = None):
     """Tail the application log files under ``log_dir`` (files growing in
-    place) and run the log stream over them."""
+    place) and run the log stream over them. The listing of the files is kept
+    beside the checkpoint, which must then be a mounted path."""
     from fleetlog.sources.logfiles import register
 
     register(spark)
-    lines = spark.readStream.format("fleetlog_logfiles").option("path", log_dir).option("pattern", pattern).load()
+    reader = spark.readStream.format("fleetlog_logfiles").option("path", log_dir).option("pattern", pattern)
+    lines = reader.option("state", checkpoint.removeprefix("file:").rstrip("/") + "_files.json").load()
     return start_log_stream(lines, out_dir, checkpoint, views, trigger)

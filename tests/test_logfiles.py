@@ -9,6 +9,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from fleetlog.operators import ingest
 from fleetlog.sources.logfiles import register
 
@@ -85,3 +87,44 @@ def test_directory_stream_ingests_growing_files_across_restarts(spark):
     assert got == [9, 3000, 3001, 3002, 3003, 3004, 4000]
     (p,) = job.progress(spark).collect()
     assert p["end_position"] == os.path.getsize(path) and p["lines_read"] == 8
+
+
+def test_files_emptied_and_refilled_lose_no_line(spark):
+    from fleetlog.functions.position import generation_of, offset_in_content
+    from fleetlog.streaming.logs import start_directory_stream
+
+    root = tempfile.mkdtemp(prefix="fleetlog-refilled-")
+    logs = os.path.join(root, "logs", "host-d", "w0")
+    os.makedirs(logs)
+    path = os.path.join(logs, "app.log")
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+    # The second content is shorter than the first, the third as long, and the fourth longer.
+    contents = [[LINE.format(c, 100 * c + i) for i in range(n)] for c, n in enumerate((5, 2, 2, 9), 1)]
+    for lines in contents:
+        open(path, "wb").close()
+        for part in (lines[:2], lines[2:]):
+            _append(path, "".join(line + "\n" for line in part))
+            job, q = start_directory_stream(spark, os.path.join(root, "logs"), out, ckpt, (), trigger={"availableNow": True})
+            q.awaitTermination()
+    at = F.col("byte_offset")
+    got = job.entries(spark).select(generation_of(at), offset_in_content(at), "response_time").collect()
+    width = len(LINE.format(1, 100)) + 1
+    assert sorted(map(tuple, got)) == [(c, i * width, 100 * c + i) for c, n in enumerate((5, 2, 2, 9), 1) for i in range(n)]
+
+
+def test_only_changed_files_are_opened(monkeypatch):
+    from fleetlog.sources import logfiles
+
+    root = tempfile.mkdtemp(prefix="fleetlog-listing-")
+    paths = [os.path.join(root, f"app_{i}.log") for i in range(3)]
+    for path in paths:
+        _append(path, "a line\n")
+    opened = []
+    look = logfiles._look
+    monkeypatch.setattr(logfiles, "_look", lambda path, *rest: opened.append(path) or look(path, *rest))
+    options = {"path": root, "state": os.path.join(root, "state.json")}
+    logfiles.LogFilesStreamReader(options).latestOffset()
+    assert opened == paths
+    _append(paths[1], "another\n")
+    offset = logfiles.LogFilesStreamReader(options).latestOffset()  # after a restart
+    assert opened == [*paths, paths[1]] and offset["files"][paths[1]]["end"] == 15
