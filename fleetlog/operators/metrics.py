@@ -86,7 +86,12 @@ def metric_rejects(samples: DataFrame) -> DataFrame:
 
 
 ALERT_TYPES = {"cpu": "High CPU Usage", "memory": "High Memory Usage", "disk": "High Disk Usage"}
-_READING_OF = {"cpu": "cpu_usage", "memory": "memory_usage", "disk": "disk_usage"}
+READING_OF = {"cpu": "cpu_usage", "memory": "memory_usage", "disk": "disk_usage"}
+
+
+def limits_of(thresholds: DataFrame) -> DataFrame:
+    """The limits of the three readings, at most three rows."""
+    return F.broadcast(thresholds.filter(F.col("metric").isin(*READING_OF)).select("metric", "warning_pct", "critical_pct"))
 
 
 def resource_alerts(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -103,13 +108,10 @@ def resource_alerts(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
     wide = metrics.select(
         "host",
         day_of(F.col("metric_timestamp")).alias("day"),
-        *[F.col(src).alias(name) for name, src in _READING_OF.items()],
-    )
-    long = wide.unpivot(["host", "day"], list(_READING_OF), "metric", "value")
-    limits = F.broadcast(
-        thresholds.filter(F.col("metric").isin(*_READING_OF)).select("metric", "warning_pct", "critical_pct")
+        *[F.col(src).alias(name) for name, src in READING_OF.items()],
     )
-    joined = long.join(limits, "metric")
+    long = wide.unpivot(["host", "day"], list(READING_OF), "metric", "value")
+    joined = long.join(limits_of(thresholds), "metric")
     agg = joined.groupBy("host", "metric", "day").agg(
         F.count(F.lit(1)).alias("samples"),
         F.count_if(F.col("value") > F.col("warning_pct")).alias("over_warning"),

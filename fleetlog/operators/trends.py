@@ -37,6 +37,27 @@ def response_time_percentiles(entries: DataFrame) -> DataFrame:
     )
 
 
+def response_time_counts(entries: DataFrame) -> DataFrame:
+    """How often each response time occurs, by date and component. The counts
+    of several dates add up, and give exact percentiles of all of them."""
+    timed = entries.filter(F.col("response_time").isNotNull())
+    return timed.groupBy(day_of(F.col(TS)).alias("log_date"), "component", "response_time").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def weekly_response_percentiles(counts: DataFrame, days: int = 7) -> DataFrame:
+    """Exact interpolated p50, p95 and p99 of the ``days`` dates up to each date
+    on which a component has entries, from :func:`response_time_counts`."""
+    dates = counts.select("component", F.col("log_date").alias("report_date")).distinct()
+    covers = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+    spread = counts.select("component", "response_time", "requests", "log_date", covers.alias("_later")).select(
+        "component", "response_time", "requests", F.date_add("log_date", F.col("_later")).alias("report_date"))
+    q = F.percentile("response_time", [0.5, 0.95, 0.99], F.col("requests"))
+    found = spread.join(dates, ["report_date", "component"]).groupBy("report_date", "component").agg(
+        F.sum("requests").alias("n"), q.alias("_q"), F.max("response_time").alias("max_ms"))
+    return found.select("report_date", "component", F.col("n").alias("requests"), F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),
+                        F.col("_q")[2].alias("p99"), "max_ms")
+
+
 def daily_component_error_trend(entries: DataFrame) -> DataFrame:
     """Daily error rate per component and the change from its previous day
     with entries. The window runs over the small per-day aggregate."""

@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from fleetlog import schemas
 from fleetlog.functions.time import day_of
-from fleetlog.operators import coverage, ingest, metrics as metric_ops, rollup
+from fleetlog.operators import coverage, erase, ingest, metrics as metric_ops, rollup
 from fleetlog.sources.entry_table import EntryTable, is_table_name
 from fleetlog.sources.ranges import RangeTable
 from fleetlog.sources.sinks import read_stored, write_partitions
@@ -188,3 +188,11 @@ def init_tables(spark: SparkSession, out_dir: str) -> dict[str, str]:
 def retention_job(table: EntryTable, as_of, days: int = 7) -> None:
     """Delete the entries of all dates before the cutoff, files included."""
     table.drop_before(table.spark.range(1).select(rollup.retention_cutoff(as_of, days).cast("string")).first()[0])
+
+
+def erase_user_job(entries: EntryTable, rejects: EntryTable, user_id: int) -> None:
+    """Remove a user's id from all stored lines. Dates that mention it are
+    written anew, and no file with a mention stays; others are left alone."""
+    found = erase.mentions(F.col("message"), user_id) | F.col("user_id").eqNullSafe(user_id)
+    entries.change(found, lambda rows: erase.erase_from_entries(rows, user_id))
+    rejects.change(erase.mentions(F.col("value"), user_id), lambda rows: erase.erase_from_lines(rows, user_id))

@@ -25,10 +25,13 @@ from fleetlog.operators import (
     ingest,
     investigate,
     issues as issue_ops,
+    load,
     metrics as metric_ops,
     report,
     rollup,
+    traces,
     trends,
+    word_index,
 )
 from fleetlog.plans import jobs
 from fleetlog.workspace import run_dir
@@ -421,8 +424,53 @@ def daily_report_revisions(spark: SparkSession, d: str) -> DataFrame:
     return read_stored(spark, reports, schemas.REPORT_REVISIONS).select(*schemas.REPORT_REVISIONS.names)
 
 
+def erase_user(spark: SparkSession, d: str, user_id: int = 4242) -> DataFrame:
+    """Erases a user's id from the stored entries and rejected lines, files
+    included. Returns the entries as they then stand."""
+    out = run_dir(spark, "erase_user")
+    name = os.path.basename(out)
+    entries = EntryTable(spark, "fleetlog_entries_" + name)
+    rejects = EntryTable(spark, "fleetlog_rejects_" + name, schemas.STORED_REJECTS, "read_at")
+    try:
+        lines = tables.log_lines(spark, d)
+        entries.add(jobs.stamped(ingest.ingest_entries(lines)), 0)
+        rejects.add(ingest.log_rejects(lines).withColumn("log_date", F.to_date("read_at")), 0)
+        jobs.erase_user_job(entries, rejects, user_id)
+        write_partitions(entries.read(), os.path.join(out, "log_entries"), ["log_date"])
+    finally:
+        entries.drop()
+        rejects.drop()
+    return jobs.read_entries(spark, os.path.join(out, "log_entries"))
+
+
+def log_search_index(spark: SparkSession, d: str) -> DataFrame:
+    """The stored index of all words in the log, by file."""
+    out = run_dir(spark, "log_search_index")
+    parsed = jobs.ingest_logs_job(tables.log_lines(spark, d), out)
+    path = os.path.join(out, "word_index")
+    word_index.write_index(word_index.index_words(
+        jobs.stored_entries(spark, parsed["log_entries"]), jobs.read_rejects(spark, parsed["log_rejects"])), path)
+    return word_index.read_index(spark, path)
+
+
 # -- causes ------------------------------------------------------------------------
 
+def stack_traces(spark: SparkSession, d: str) -> DataFrame:
+    """Stack traces put together from rejected lines, with the entry that each follows."""
+    parsed = jobs.ingest_logs_job(tables.log_lines(spark, d), run_dir(spark, "stack_traces"))
+    return traces.stack_traces(jobs.stored_entries(spark, parsed["log_entries"]), jobs.read_rejects(spark, parsed["log_rejects"]))
+
+
+def overload_episodes(spark: SparkSession, d: str) -> DataFrame:
+    """When each host was above a resource limit, and its log entries meanwhile."""
+    return load.overload_episodes(_metrics(spark, d), tables.alert_thresholds(spark, d), _entries(spark, d))
+
+
+def resource_anomalies(spark: SparkSession, d: str) -> DataFrame:
+    """Hours in which a host was far from its own usual CPU, memory or load."""
+    return load.resource_anomalies(_metrics(spark, d))
+
+
 def error_patterns(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
     """Kinds of error message per component, numbers and ids aside, and which are new."""
     return investigate.error_patterns(_entries(spark, d), resolve_as_of(spark, as_of))
@@ -480,6 +528,15 @@ def response_time_percentiles(spark: SparkSession, d: str) -> DataFrame:
     return trends.response_time_percentiles(_entries(spark, d))
 
 
+def weekly_response_percentiles(spark: SparkSession, d: str) -> DataFrame:
+    """Exact response-time percentiles of the week up to each date, from stored
+    daily counts; a date loaded again replaces its own."""
+    path = os.path.join(run_dir(spark, "weekly_response_percentiles"), "response_time_counts")
+    counts = trends.response_time_counts(_entries(spark, d))
+    write_partitions(counts, path, ["log_date"])
+    return trends.weekly_response_percentiles(read_stored(spark, path, counts.schema))
+
+
 def slow_requests_hourly(spark: SparkSession, d: str) -> DataFrame:
     """Share of requests slower than 3000 ms per hour and component."""
     return trends.slow_requests_hourly(_entries(spark, d))

@@ -699,6 +699,117 @@ SELECT r.run_date, r.report_date,
 FROM runs r JOIN firsts_in f ON f.report_date = r.report_date AND f.run_date <= r.run_date
 GROUP BY r.run_date, r.report_date, added_entries"""
 
+WEEKLY_RESPONSE_PERCENTILES_SQL = ENTRIES_CTE + """,
+timed AS (SELECT CAST(log_timestamp AS DATE) AS day, component, response_time FROM entries WHERE response_time IS NOT NULL),
+dates AS (SELECT DISTINCT day AS report_date, component FROM timed)
+SELECT report_date, d.component, count(*) AS requests, quantile_cont(response_time, 0.5) AS p50,
+       quantile_cont(response_time, 0.95) AS p95, quantile_cont(response_time, 0.99) AS p99, max(response_time) AS max_ms
+FROM dates d JOIN timed t ON t.component = d.component AND t.day BETWEEN report_date - 6 AND report_date GROUP BY ALL"""
+
+STACK_TRACES_SQL = "WITH" + FIRST_DELIVERIES + _parsed("firsts") + f""",
+stripped AS (SELECT *, trim(value, '{_WS}') AS line, trim(bracket, '{_WS}') AS component FROM judged),
+lines AS (
+  SELECT *, reason IS NOT NULL AND (starts_with(line, 'at ') OR starts_with(line, '... ') OR starts_with(line, 'Caused by: ')) AS traced
+  FROM stripped
+),
+before AS (
+  SELECT *, lag(traced) OVER w AS was_traced,
+         lag(CASE WHEN reason IS NULL THEN {{'o': byte_offset, 't': log_timestamp, 'l': log_level, 'c': component, 'm': message}} END) OVER w AS entry
+  FROM lines WINDOW w AS (PARTITION BY file_path ORDER BY byte_offset)
+),
+runs AS (
+  SELECT *, sum(CASE WHEN traced AND was_traced IS NOT TRUE THEN 1 ELSE 0 END) OVER (PARTITION BY file_path ORDER BY byte_offset) AS run
+  FROM before
+)
+SELECT file_path, min(byte_offset) AS trace_offset, count(*) AS trace_lines, string_agg(line, chr(10) ORDER BY byte_offset) AS trace,
+       substr(arg_max(line, byte_offset) FILTER (WHERE starts_with(line, 'Caused by: ')), 12) AS root_cause,
+       min(CASE WHEN was_traced IS NOT TRUE THEN entry.o END) AS entry_offset, min(CASE WHEN was_traced IS NOT TRUE THEN entry.t END) AS log_timestamp,
+       min(CASE WHEN was_traced IS NOT TRUE THEN entry.l END) AS log_level, min(CASE WHEN was_traced IS NOT TRUE THEN entry.c END) AS component,
+       min(CASE WHEN was_traced IS NOT TRUE THEN entry.m END) AS message
+FROM runs WHERE traced GROUP BY file_path, run"""
+
+# Applied twice, as a match takes the character after the number with it.
+_ERASED = "regexp_replace({0}, '(user_id[=:])0*4242($|[^0-9])', '\\1#\\2', 'g')"
+ERASE_USER_SQL = ENTRIES_CTE + f""",
+erased AS (SELECT * REPLACE ({_ERASED.format(_ERASED.format("message"))} AS message) FROM entries)
+SELECT host, file_path, byte_offset, read_at, log_timestamp, log_level, component, message,
+       TRY_CAST(NULLIF(regexp_extract(message, '([0-9]+)ms', 1), '') AS INTEGER) AS response_time,
+       NULLIF(regexp_extract(message, '[0-9]{{3}}', 0), '') AS error_code, NULLIF(user_id, 4242) AS user_id
+FROM erased"""
+
+LOG_SEARCH_INDEX_SQL = "WITH" + FIRST_DELIVERIES + _parsed("firsts") + """,
+texts AS (
+  SELECT file_path, byte_offset,
+         translate(CASE WHEN reason IS NULL THEN message ELSE value END, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+  FROM judged
+),
+terms AS (SELECT file_path, byte_offset, unnest(list_distinct(string_split_regex(text, '[^\\p{L}\\p{Nd}]+'))) AS term FROM texts)
+SELECT term, file_path, count(*) AS lines, min(byte_offset) AS first_offset, max(byte_offset) AS last_offset
+FROM terms WHERE term <> '' GROUP BY ALL"""
+
+OVERLOAD_EPISODES_SQL = BOTH_CTE + """,
+long AS (
+  SELECT host, metric_timestamp AS moment, 'cpu' AS metric, cpu_usage AS value FROM metrics
+  UNION ALL SELECT host, metric_timestamp, 'memory', memory_usage FROM metrics
+  UNION ALL SELECT host, metric_timestamp, 'disk', disk_usage FROM metrics
+),
+marked AS (
+  SELECT l.host, l.metric, moment, max(value) AS value, any_value(critical_pct) AS critical_pct, max(value) > any_value(warning_pct) AS above
+  FROM long l JOIN alert_thresholds t ON l.metric = t.metric GROUP BY ALL
+),
+before AS (SELECT *, lag(above) OVER (PARTITION BY host, metric ORDER BY moment) AS was_above FROM marked),
+starts AS (SELECT * FROM before WHERE above AND was_above IS NOT TRUE),
+episodes AS (
+  SELECT s.host, s.metric, s.moment AS started_at, (SELECT min(m.moment) FROM marked m WHERE m.host = s.host AND m.metric = s.metric AND m.moment > s.moment AND NOT m.above) AS ended_at
+  FROM starts s
+),
+peaks AS (
+  SELECT e.host, e.metric, started_at, ended_at, max(value) AS peak, any_value(critical_pct) AS critical_pct
+  FROM episodes e JOIN marked m ON m.host = e.host AND m.metric = e.metric AND m.moment >= started_at AND (ended_at IS NULL OR m.moment < ended_at)
+  GROUP BY ALL
+)
+SELECT p.host, metric, started_at, ended_at, peak, CASE WHEN peak > critical_pct THEN 'CRITICAL' ELSE 'MEDIUM' END AS severity,
+       count(n.host) AS entries, count(n.host) FILTER (WHERE log_level = 'ERROR') AS errors
+FROM peaks p LEFT JOIN entries n ON n.host = p.host AND log_timestamp >= started_at AND (ended_at IS NULL OR log_timestamp < ended_at)
+GROUP BY ALL"""
+
+RESOURCE_ANOMALIES_SQL = METRICS_CTE + """,
+long AS (
+  SELECT host, date_trunc('hour', metric_timestamp) AS hour, 'cpu' AS metric, cpu_usage AS value FROM metrics
+  UNION ALL SELECT host, date_trunc('hour', metric_timestamp), 'memory', memory_usage FROM metrics
+  UNION ALL SELECT host, date_trunc('hour', metric_timestamp), 'load', load_average FROM metrics
+),
+levels AS (SELECT host, metric, hour, CAST(max(value) AS DECIMAL(5,2)) AS level, CAST(max(value) * 100 AS BIGINT) AS h FROM long GROUP BY ALL),
+pairs AS (
+  SELECT a.host, a.metric, a.hour, a.level, a.h, b.h AS earlier FROM levels a JOIN levels b
+  ON a.host = b.host AND a.metric = b.metric AND b.hour < a.hour AND b.hour >= a.hour - INTERVAL 7 DAY
+),
+usual AS (SELECT host, metric, hour, quantile_cont(earlier, 0.5) AS u FROM pairs GROUP BY ALL),
+spread AS (
+  SELECT p.host, p.metric, p.hour, level, any_value(h) AS h, u, quantile_cont(abs(earlier - u), 0.5) AS s, count(*) AS baseline_hours
+  FROM pairs p JOIN usual USING (host, metric, hour) GROUP BY ALL
+)
+SELECT host, metric, hour, level, u / 100 AS usual, s / 100 AS spread, baseline_hours
+FROM spread WHERE baseline_hours >= 24 AND s > 0 AND abs(h - u) > 5 * s"""
+
+STORED_LOG_RANGES_SQL = """
+WITH lines AS (
+  SELECT file_path, byte_offset AS a, byte_offset + strlen(arg_min(value, read_at)) + 1 AS b, min(read_at) AS read_at
+  FROM log_lines GROUP BY file_path, byte_offset
+),
+begins AS (
+  SELECT *, coalesce(max(b) OVER (PARTITION BY file_path ORDER BY a ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) < a, true) AS begins FROM lines
+),
+runs AS (SELECT *, sum(begins::INT) OVER (PARTITION BY file_path ORDER BY a) AS run FROM begins),
+ranges AS (
+  SELECT file_path, min(a) AS range_start, max(b) AS range_end, count(*) AS lines, min(read_at) AS first_read, max(read_at) AS last_read
+  FROM runs GROUP BY file_path, run
+)
+SELECT file_path, range_start, range_end, lines,
+       range_start - lag(range_end, 1, 0) OVER (PARTITION BY file_path ORDER BY range_start) AS missing_before, first_read, last_read
+FROM ranges"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "parse_logs": PARSE_LOGS_SQL,
     "parse_logs_untrimmed": PARSE_LOGS_UNTRIMMED_SQL,
@@ -773,4 +884,11 @@ ORACLE_SQL: dict[str, str] = {
     "probe_gaps": PROBE_GAPS_SQL,
     "issue_evidence": ISSUE_EVIDENCE_SQL,
     "daily_report_revisions": DAILY_REPORT_REVISIONS_SQL,
+    "weekly_response_percentiles": WEEKLY_RESPONSE_PERCENTILES_SQL,
+    "stack_traces": STACK_TRACES_SQL,
+    "erase_user": ERASE_USER_SQL,
+    "log_search_index": LOG_SEARCH_INDEX_SQL,
+    "overload_episodes": OVERLOAD_EPISODES_SQL,
+    "resource_anomalies": RESOURCE_ANOMALIES_SQL,
+    "stored_log_ranges": STORED_LOG_RANGES_SQL,
 }

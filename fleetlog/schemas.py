@@ -26,6 +26,9 @@ LOG_ENTRIES = _struct(
 LOG_REJECTS = _struct(("file_path", S, True), ("byte_offset", L, True), ("read_at", TS, True),
                       ("value", S, True), ("reason", S, False))
 
+#: Rejected lines in a lasting table, by the date they were read.
+STORED_REJECTS = T.StructType([*LOG_REJECTS.fields, T.StructField("log_date", D, False)])
+
 LOG_RANGES = _struct(("file_path", S, True), ("range_start", L, True), ("range_end", L, True), ("lines", L, True),
                      ("first_read", TS, True), ("last_read", TS, True))
 

@@ -10,6 +10,7 @@ once, wherever a job was interrupted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,13 +48,14 @@ class Part(NamedTuple):
 
 
 class EntryTable:
-    """The managed table ``name``, created if it is missing."""
+    """The managed table ``name``, created if it is missing. Tables of other
+    rows have a ``schema`` that ends in ``log_date``, and their own ``time``."""
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.spark, self.name = spark, name
+    def __init__(self, spark: SparkSession, name: str, schema: StructType = LOG_ENTRIES, time: str = "log_timestamp"):
+        self.spark, self.name, self.columns, self.time = spark, name, schema, time
         if not spark.catalog.tableExists(name):
-            plain = [f for f in LOG_ENTRIES.fields if f.name != "log_date"]
-            schema = StructType([*plain, StructField("first_load", LongType()), StructField("last_load", LongType()), LOG_ENTRIES["log_date"]])
+            plain = schema.fields[:-1]
+            schema = StructType([*plain, StructField("first_load", LongType()), StructField("last_load", LongType()), schema["log_date"]])
             spark.createDataFrame([], schema).write.partitionBy(*PARTITIONS).format("parquet").saveAsTable(name)
 
     def location(self) -> str:
@@ -80,9 +82,8 @@ class EntryTable:
 
     def _write(self, entries: DataFrame, first: int, last: int) -> None:
         """Store ``entries`` as those of the loads ``first`` to ``last``."""
-        columns = [f.name for f in LOG_ENTRIES.fields]
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION (first_load={first}, last_load={last}, log_date) SELECT * FROM {{entries}}",
-                       entries=entries.select(*columns))
+                       entries=entries.select(*self.columns.names))
 
     def add(self, entries: DataFrame, load: int) -> None:
         """Store the entries of a load. Run again, it replaces what it stored;
@@ -94,7 +95,7 @@ class EntryTable:
         table = self.spark.table(self.name)
         for part in self._hidden(self.parts()):
             table = table.filter(~part.is_row())
-        return table.select(*LOG_ENTRIES.names)
+        return table.select(*self.columns.names)
 
     def compact(self) -> list[str]:
         """Give every date one partition, its files and rows in order of event
@@ -103,18 +104,31 @@ class EntryTable:
         self._drop(self._hidden(self.parts()))
         parts = self.parts()
         dates = sorted({p.date for p in parts if any(p.date == q.date and p != q for q in parts)})
-        if dates:
-            first, last = min(p.first for p in parts), max(p.last for p in parts)
-            while any((p.first, p.last) == (first, last) for p in parts):
-                first -= 1  # dates that an interrupted run finished stay as they are
-            # Read by path, as Spark does not write to a table that the same query reads.
-            folders = [f"{self.location()}/{p.folder()}" for p in parts if p.date in dates]
-            chosen = self.spark.read.schema(LOG_ENTRIES).option("basePath", self.location()).parquet(*folders)
-            order = ["log_date", "log_timestamp", "file_path", "byte_offset"]
-            self._write(chosen.repartitionByRange(*order).sortWithinPartitions(*order), first, last)
-            self._drop(self._hidden(self.parts()))
+        self._rewrite(dates, lambda rows: rows)
         return dates
 
+    def change(self, concerned: Column, change: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Rewrite the dates that have ``concerned`` rows with ``change`` applied
+        to all their rows, and delete the files before. Returns the dates."""
+        self._drop(self._hidden(self.parts()))
+        dates = sorted(str(r[0]) for r in self.read().filter(concerned).select("log_date").distinct().collect())
+        self._rewrite(dates, change)
+        return dates
+
+    def _rewrite(self, dates: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        parts = self.parts()
+        if not dates:
+            return
+        first, last = min(p.first for p in parts), max(p.last for p in parts)
+        while any((p.first, p.last) == (first, last) for p in parts):
+            first -= 1  # what is there stays until the new files are complete
+        # Read by path, as Spark does not write to a table that the same query reads.
+        folders = [f"{self.location()}/{p.folder()}" for p in parts if p.date in dates]
+        rows = self.spark.read.schema(self.columns).option("basePath", self.location()).parquet(*folders)
+        order = ["log_date", self.time, "file_path", "byte_offset"]
+        self._write(change(rows).repartitionByRange(*order).sortWithinPartitions(*order), first, last)
+        self._drop(self._hidden(self.parts()))
+
     def drop_before(self, date: str) -> None:
         """Delete all entries of dates before ``date`` (``YYYY-MM-DD``)."""
         self._drop([p for p in self.parts() if p.date < date])
