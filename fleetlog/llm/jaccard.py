@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlog.llm.bitmaps import only_keys_of
 from fleetlog.llm.components import smallest_reachable
 from fleetlog.llm.store import store
 from fleetlog.llm.words import lower_ascii, mix, ranges, text_bytes, window_hashes, word_hashes, word_spans
@@ -276,6 +277,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     members = members.join(F.broadcast(large), "pivot", "left").select("pivot", "_id", F.coalesce("parts", F.lit(1)).alias("parts"))
     members = members.withColumn("own", F.pmod(F.xxhash64("_id"), F.col("parts")))
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    texts = only_keys_of(texts, "doc_id", members, "_id")  # most documents are in no group
     dealt = _deal(members).select(F.xxhash64("pivot", "part").alias("pivot"), "_id")
     groups = dealt.join(texts, dealt["_id"] == texts["doc_id"]).select("pivot", "doc_id", "text")
     found = smallest_reachable(copies.union(_group_links(groups, size, percent)))
