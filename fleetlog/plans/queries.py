@@ -130,15 +130,15 @@ def init_tables(spark: SparkSession, d: str) -> DataFrame:
     each table's rows and columns."""
     out = run_dir(spark, "init_tables")
     paths = jobs.init_tables(spark, out)
-    ingest_paths = jobs.ingest_logs_job(tables.log_lines(spark, d), out)
+    jobs.add_lines(tables.log_lines(spark, d), paths["log_entries"])
     metric_paths = jobs.ingest_metrics_job(tables.metric_samples(spark, d), out)
     tables.issues(spark, d).select(*issue_ops.ISSUE_COLUMNS).write.mode("overwrite").parquet(paths["issues"])
-    entries = jobs.read_entries(spark, ingest_paths["log_entries"])
+    entries = jobs.read_entries(spark, paths["log_entries"])
     metrics = read_stored(spark, metric_paths["system_metrics"], schemas.SYSTEM_METRICS).select(*metric_ops.METRIC_COLUMNS)
     reports = rollup.daily_health_reports(entries, metrics)
     reports.withColumn("generated_at", F.localtimestamp()).write.mode("overwrite").parquet(paths["health_reports"])
     parts = []
-    for name, path in [("log_entries", ingest_paths["log_entries"]), ("system_metrics", metric_paths["system_metrics"]),
+    for name, path in [("log_entries", paths["log_entries"]), ("system_metrics", metric_paths["system_metrics"]),
                        ("issues", paths["issues"]), ("health_reports", paths["health_reports"])]:
         df = read_stored(spark, path, schemas.STORED_TABLES[name][0])
         cols = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields)
