@@ -73,8 +73,8 @@ RESOURCE_ALERTS = _struct(
     ("over_warning", L, True), ("over_critical", L, True), ("peak", PCT, True), ("day", D, True),
 )
 
-ERROR_MESSAGES = _struct(("day", D, True), ("component", S, True), ("message", S, True), ("errors", L, True),
-                         ("last_error", TS, True))
+#: Error messages seen, by hash.
+ERROR_MESSAGES = _struct(("component", S, True), ("message_hash", L, True), ("day", D, True))
 
 # The four stored tables, with the column each is partitioned by (if any).
 STORED_TABLES = {

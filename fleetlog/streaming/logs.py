@@ -29,7 +29,7 @@ from fleetlog.functions.time import day_of, hour_of
 from fleetlog.operators import analytics, coverage, detect, ingest, issues as issue_ops
 from fleetlog.sources.ranges import RangeTable
 from fleetlog.sources.sinks import numbered_folders, read_stored
-from fleetlog.streaming.common import write_batch
+from fleetlog.streaming.common import touched_days, write_batch
 
 POSITION_KEYS = ["file_path", "byte_offset"]
 VIEWS = ("hourly_error_rate", "error_summary", "issues", "progress")
@@ -44,7 +44,7 @@ class LogStream:
         self._steps = {"hourly_error_rate": self._hours, "error_summary": self._messages, "issues": self._issues}
         self.paths = {
             name: os.path.join(out_dir, name)
-            for name in ("log_entries", "log_rejects", "hourly_counts", "error_messages",
+            for name in ("log_entries", "log_rejects", "hourly_counts", "error_messages", "error_totals",
                          "daily_counts", "issue_detections", "issues", "progress", "log_ranges")
         }
         self.ranges = RangeTable(self.paths["log_ranges"])
@@ -64,12 +64,8 @@ class LogStream:
     def error_summary(self, spark: SparkSession) -> DataFrame:
         """ERROR entries per event day and component: count, distinct messages
         and latest time."""
-        stored = read_stored(spark, self.paths["error_messages"], schemas.ERROR_MESSAGES, batches=True)
-        return stored.groupBy("day", "component").agg(
-            F.sum("errors").alias("error_count"),
-            F.count_distinct("message").alias("unique_errors"),
-            F.max("last_error").alias("last_error"),
-        )
+        totals = latest_snapshot(spark, self.paths["error_totals"])
+        return totals.select("day", "component", "error_count", "unique_errors", F.col("last_error_max").alias("last_error"))
 
     # -- one micro-batch ----------------------------------------------------------
 
@@ -111,11 +107,22 @@ class LogStream:
         self._add(spark, "hourly_counts", counts, ["hour"], batch_id)
 
     def _messages(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
+        """Count the batch's errors, and those of its messages that the day and
+        component did not have before. Hashes of all messages seen are kept by
+        day, and only those of the batch's days are read."""
         ts = F.col("log_timestamp")
         errors = ingest.accepted(parsed).filter(analytics.is_error())
-        messages = errors.groupBy(day_of(ts).alias("day"), "component", "message").agg(
-            F.count(F.lit(1)).alias("errors"), F.max(ts).alias("last_error"))
-        write_batch(messages.withColumn("batch_id", F.lit(batch_id)), self.paths["error_messages"], ["batch_id"])
+        messages = errors.groupBy(day_of(ts).alias("day"), "component", F.xxhash64("message").alias("message_hash")).agg(
+            F.count(F.lit(1)).alias("error_count"), F.max(ts).alias("last_error_max"))
+        path, keys = self.paths["error_messages"], ["day", "component", "message_hash"]
+        seen = read_stored(spark, path, schemas.ERROR_MESSAGES, batches=True).filter(
+            (F.col("batch_id") < batch_id) & F.col("day").isin(touched_days(messages, "day")))
+        new = messages.join(seen, keys, "left_anti").select(*keys, F.lit(batch_id).alias("batch_id"))
+        write_batch(new, path, ["day", "batch_id"])
+        stored = read_stored(spark, path, schemas.ERROR_MESSAGES, batches=True).filter(F.col("batch_id") == batch_id)
+        counts = messages.withColumn("unique_errors", F.lit(0)).drop("message_hash").unionByName(
+            stored.select("day", "component", F.lit(1).alias("unique_errors")), allowMissingColumns=True)
+        self._add(spark, "error_totals", counts, ["day", "component"], batch_id)
 
     def _issues(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
         counts = detect.daily_counts(ingest.accepted(parsed))
