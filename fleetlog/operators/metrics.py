@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlog.functions import probes
-from fleetlog.functions.time import as_of_literal, epoch_micros, second_of
+from fleetlog.functions.time import as_of_literal, day_of, epoch_micros, second_of
 from fleetlog.operators.selection import keep_where
 
 SAMPLE_COLUMNS = ["host", "sampled_at", "cpu_line", "mem_line", "df_line", "ps_lines", "uptime_line"]
@@ -94,17 +94,13 @@ def limits_of(thresholds: DataFrame) -> DataFrame:
     return F.broadcast(thresholds.filter(F.col("metric").isin(*READING_OF)).select("metric", "warning_pct", "critical_pct"))
 
 
-def resource_alerts(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Host-days whose CPU, memory or disk readings exceed the warning limit.
+def limit_counts(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Per host, metric and day the samples, those over each limit, and the
+    peak. Counts of separate samples add up.
 
     Readings are unpivoted to ``(host, day, metric, value)`` and joined to the
-    limits. The limits table has one row per metric name, and only the three
-    names used here are kept, so the broadcast side holds at most three rows.
-    Severity is CRITICAL when any reading exceeds the critical limit, else
-    MEDIUM; comparisons are strict.
+    limits; comparisons are strict.
     """
-    from fleetlog.functions.time import day_of
-
     wide = metrics.select(
         "host",
         day_of(F.col("metric_timestamp")).alias("day"),
@@ -112,14 +108,19 @@ def resource_alerts(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
     long = wide.unpivot(["host", "day"], list(READING_OF), "metric", "value")
     joined = long.join(limits_of(thresholds), "metric")
-    agg = joined.groupBy("host", "metric", "day").agg(
+    return joined.groupBy("host", "metric", "day").agg(
         F.count(F.lit(1)).alias("samples"),
         F.count_if(F.col("value") > F.col("warning_pct")).alias("over_warning"),
         F.count_if(F.col("value") > F.col("critical_pct")).alias("over_critical"),
         F.max("value").alias("peak"),
     )
+
+
+def alerts_from_counts(counts: DataFrame) -> DataFrame:
+    """Alerts for the :func:`limit_counts` over the warning limit. Severity is
+    CRITICAL when any reading exceeds the critical limit, else MEDIUM."""
     issue_type = F.element_at(F.create_map(*[x for k, v in ALERT_TYPES.items() for x in (F.lit(k), F.lit(v))]), F.col("metric"))
-    return agg.filter(F.col("over_warning") >= 1).select(
+    return counts.filter(F.col("over_warning") >= 1).select(
         "host",
         "metric",
         "day",
@@ -132,6 +133,11 @@ def resource_alerts(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
+def resource_alerts(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Host-days whose CPU, memory or disk readings exceed the warning limit."""
+    return alerts_from_counts(limit_counts(metrics, thresholds))
+
+
 def disk_full_forecast(metrics: DataFrame, as_of: str | None) -> DataFrame:
     """When each host's disk will be full, by a least-squares line through its
     disk usage.
