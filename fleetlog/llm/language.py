@@ -9,7 +9,6 @@ window of every text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ UNKNOWN = "und"
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 LENGTH = 256
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -113,13 +111,17 @@ def learn(labelled: DataFrame, text: str = "text", language: str = "lang", per_l
     """Train on ``per_language`` texts of each language, drawn by a hash of the
     text, with a stretch of up to ``most_bytes`` characters from each. Rows
     with a null language or without text do not count; without any there is
-    no network."""
+    no network.
+
+    The number of a language's texts tells how small a hash must be to be
+    drawn, so only about twice as many texts as needed are put in order."""
     texts = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).filter("lang is not null and length(text) > 0")
     draw = F.xxhash64("text")
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - most_bytes + 1, F.lit(1)))
     order = Window.partitionBy("lang").orderBy("draw", "text")
+    counts = texts.groupBy("lang").agg(F.count(F.lit(1)).alias("all"))
     sample = (
-        texts.select("lang", draw.alias("draw"), F.col("text").substr(start.cast("int"), F.lit(most_bytes)).alias("text"))
+        texts.join(counts, "lang").filter(F.pmod(F.hash("text"), F.col("all")) < 2 * per_language).select("lang", draw.alias("draw"), F.col("text").substr(start.cast("int"), F.lit(most_bytes)).alias("text"))
         .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).orderBy("lang", "n").collect())
     return train([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
 
@@ -135,7 +137,7 @@ def identify(docs: DataFrame, network: Network | None, text: str = "text") -> Da
 
     def predict(texts: pa.Array) -> tuple[list[str], list[float]]:
         net = model.value
-        known = [net is not None and t is not None and _LETTER.search(t) is not None for t in texts.to_pylist()]
+        known = [net is not None and t is not None and any(map(str.isalpha, t)) for t in texts.to_pylist()]
         names, scores = [UNKNOWN] * len(known), [0.0] * len(known)
         at = np.flatnonzero(known)
         if len(at):

@@ -32,7 +32,7 @@ def test_held_out_accuracy(spark, network):
 
 
 def test_odd_texts_and_clashing_columns(spark, network):
-    rows = [(1, None), (2, ""), (3, "123 ... !"), (4, "é"), (5, made_text("cc", 1) * 3000), (5, made_text("cc", 1) * 3000)]
+    rows = [(1, None), (2, ""), (3, "123 ... ! ² ½ Ⅷ ٣"), (4, "é"), (5, made_text("cc", 1) * 3000), (5, made_text("cc", 1) * 3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' score")
     found = [(r["doc_id"], r["lang_pred"], r["score"]) for r in language.identify(docs, network).orderBy("doc_id").collect()]
     assert found[:3] == [(i, "und", 0.0) for i in (1, 2, 3)]
@@ -44,3 +44,19 @@ def test_learning_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b", None), (2, None, "aa")], "doc_id long, text string, lang string")
     assert language.learn(docs) is None
     assert {r["lang_pred"] for r in language.identify(docs, None).collect()} == {"und"}
+
+
+def test_the_sample_has_the_size_asked_for(spark, monkeypatch):
+    drawn = []
+    monkeypatch.setattr(language, "train", lambda texts, languages: drawn.extend(languages))
+    rows = [(made_text("aa", i), "aa") for i in range(4000)] + [(made_text("bb", i), "bb") for i in range(30)]
+    language.learn(spark.createDataFrame(rows, "text string, lang string"), per_language=100)
+    assert drawn.count("aa") == 100 and drawn.count("bb") == 30
+
+
+def test_network_output_is_what_its_weights_say(network):
+    """Scores against a sum over every filter and place, one by one."""
+    text = np.frombuffer(made_text("bb", 5).encode()[:64].ljust(64), np.uint8)
+    best = [max(sum(table[j, text[at + j], f] for j in range(width)) for at in range(64 - width + 1))
+            for width, table in zip(language.WIDTHS, network.filters, strict=True) for f in range(language.FILTERS)]
+    assert np.allclose(network.logits(text.reshape(1, -1))[0], np.array(best) @ network.weights + network.bias, atol=1e-4)
