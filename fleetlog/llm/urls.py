@@ -18,6 +18,11 @@ from fleetlog.llm.store import store
 #: Example rules: verdict, then host and path in one string.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
+#: Suffixes of two labels under which anyone can register a domain.
+SUFFIXES = ("ac.jp", "ac.uk", "co.id", "co.il", "co.in", "co.jp", "co.kr", "co.nz", "co.th", "co.uk", "co.za", "com.ar", "com.au", "com.br",
+            "com.cn", "com.co", "com.hk", "com.mx", "com.my", "com.pl", "com.sg", "com.tr", "com.tw", "com.ua", "com.vn", "gov.uk", "ne.jp",
+            "net.au", "net.br", "or.jp", "org.au", "org.br", "org.nz", "org.uk")
+
 
 def url_host(url: Column) -> Column:
     """The text between the first ``://`` and the next ``/``, ``?`` or ``#``,
@@ -44,25 +49,30 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
-def host_reputation(outcomes: DataFrame, deviations: float = 1.645) -> DataFrame:
+def host_reputation(outcomes: DataFrame, deviations: float = 1.645, suffixes=SUFFIXES) -> DataFrame:
     """One row per host of ``outcomes(host, bad)``: ``bad_rate``, the shrunk
     rate of bad pages, and ``bad_rate_bound``, its lower posterior bound.
 
     ``bad`` is true, false or null (not labelled). A host without labelled
-    pages has the rate of its domain. The suffix is the last label of the host
-    and the registered domain the last two.
+    pages has the rate of its domain. A port does not count. The suffix is the
+    host's last label, or its last two if they are in ``suffixes``, and the
+    registered domain has one label more.
     """
-    labels = F.split("host", r"\.")
+    labels = F.split(F.regexp_replace("host", ":[0-9]*$", ""), r"\.")
+
+    def last(n: int) -> Column:
+        return F.array_join(F.slice(labels, F.greatest(-F.size(labels), F.lit(-n)), n), ".")
+
+    long = last(2).isin(*suffixes)
     hosts = store(
         outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("k"))
-        .withColumns({"domain": F.array_join(F.slice(labels, F.greatest(-F.size(labels), F.lit(-2)), 2), "."),
-                      "suffix": F.element_at(labels, -1)}), "host_outcomes")
+        .withColumns({"domain": F.when(long, last(3)).otherwise(last(2)), "suffix": F.when(long, last(2)).otherwise(last(1))}), "host_outcomes")
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-    suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-    mean, strength = beta_prior(suffixes, "k", "n")
-    suffixes = suffixes.select("suffix", shrunk_rate(F.col("k"), F.col("n"), mean, strength).alias("suffix_rate"))
+    endings = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+    mean, strength = beta_prior(endings, "k", "n")
+    endings = endings.select("suffix", shrunk_rate(F.col("k"), F.col("n"), mean, strength).alias("suffix_rate"))
     _, strength = beta_prior(domains, "k", "n")
-    domains = domains.join(suffixes, "suffix").select(
+    domains = domains.join(endings, "suffix").select(
         "domain", shrunk_rate(F.col("k"), F.col("n"), F.col("suffix_rate"), strength).alias("domain_rate"))
     _, strength = beta_prior(hosts, "k", "n")
     rate = shrunk_rate(F.col("k"), F.col("n"), F.col("domain_rate"), strength)
