@@ -30,19 +30,25 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 #: Letters of other scripts that look like Latin ones.
 LOOKALIKES = {
-    "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s", "һ": "h", "ԁ": "d",
-    "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P", "С": "C", "Т": "T", "Х": "X",
-    "α": "a", "ο": "o", "ρ": "p", "ν": "v", "ι": "i", "κ": "k", "Α": "A", "Β": "B", "Ε": "E", "Ο": "O", "Τ": "T",
+    "а": "a", "в": "b", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s", "һ": "h", "ԁ": "d",
+    "к": "k", "м": "m", "н": "h", "т": "t", "ѵ": "v", "ԝ": "w", "ԛ": "q", "ӏ": "l", "г": "r", "п": "n", "и": "u", "ь": "b",
+    "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P", "С": "C", "Т": "T", "Х": "X", "Ѕ": "S", "І": "I", "Ј": "J",
+    "У": "Y", "Ү": "Y", "Ԝ": "W", "Ӏ": "I",
+    "α": "a", "ε": "e", "η": "n", "ο": "o", "ρ": "p", "ν": "v", "ι": "i", "κ": "k", "τ": "t", "υ": "u", "χ": "x", "γ": "y", "ω": "w", "σ": "o",
+    "Α": "A", "Β": "B", "Ε": "E", "Ζ": "Z", "Η": "H", "Ι": "I", "Κ": "K", "Μ": "M", "Ν": "N", "Ο": "O", "Ρ": "P", "Τ": "T", "Υ": "Y", "Χ": "X",
 }
+#: Characters without width: soft hyphen, zero-width spaces and joiners, byte order mark.
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+_DIGITS = "".join(c for c in map(chr, range(128, 1 << 17)) if unicodedata.category(c) == "Nd")
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _WORD = "|".join(DIGIT_WORDS)
 #: Endings after which any spelled-out words ("jane at example dot com") count as an address.
 ENDINGS = ("com", "net", "org", "edu", "gov", "info", "biz", "io", "de", "fr", "es", "uk")
 #: Before a "dot" with another ending, these words speak of a spot or a number, not of a domain.
 _NO_DOMAIN = rf"(?:the|an?|th(?:is|at)|each|every|any|some|another|my|your|his|her|its|our|their|polka|{_WORD})[ ]dot\b"
-_LABELS = r"[a-z0-9-]{1,63}(?:[ ]dot[ ][a-z0-9-]{1,63}){0,3}[ ]dot[ ]"
+_LABELS = r"[a-z0-9-]{1,63}(?:[ ]dot[ ][a-z0-9-]{1,63})*[ ]dot[ ]"
 _SPELLED_DOMAIN = rf"(?:{_LABELS}(?:{'|'.join(ENDINGS)})\b|(?!{_NO_DOMAIN}){_LABELS}[a-z]{{2,63}}\b)"
-_SITE = r"[a-z0-9-]{1,63}(?:\.[a-z0-9-]{1,63}){0,3}\.(?-i:[a-z]{2,63})\b"
+_SITE = r"[a-z0-9-]{1,63}(?:\.[a-z0-9-]{1,63})*\.(?-i:[a-z]{2,63})\b"
 _LAST_WORD = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 #: Words that come before "at" and a web site in plain prose.
 _PROSE = re.compile(
@@ -54,12 +60,15 @@ _PROSE = re.compile(
     r"source|sources|version|text|list|guide|forum|tickets|photos|pictures|videos|video|work|home|team|people|staff|sale|"
     r"editor|writer|engineer|manager|director|researcher|reporter|today|tomorrow|anytime|again|else|later|long|much|one|time)",
     re.IGNORECASE)
+#: Happenings before "at" and a spelled-out site ("the meeting at bank dot com"), but for such as are mailboxes too.
+_HAPPENING = re.compile(r"(?!(?:book|bill|market|ship|account|advertis|host|recruit)ing$|accommodation$|reservation$).*(?:ed|ing|tion|ment)", re.IGNORECASE)
 _DISGUISE = re.compile(
     rf"(?P<at>[ ]{{0,2}}[(\[{{<][ ]?at[ ]?[)\]}}>][ ]{{0,2}}|(?<=[a-z0-9])[ ]at[ ](?={_SPELLED_DOMAIN}))"
     rf"|(?P<site>(?<=[a-z0-9])[ ]at[ ](?={_SITE}))"
     rf"|(?P<dot>[ ]{{0,2}}[(\[{{<][ ]?dot[ ]?[)\]}}>][ ]{{0,2}}|(?<=[a-z0-9])[ ]dot[ ](?=[a-z0-9]))"
     rf"|(?P<plus>\bplus[ ](?=[0-9]|(?:{_WORD})\b))|(?P<digit>\b(?:{_WORD})\b)"
-    r"|(?P<letter>[Α-ωЀ-ԯ٠-٩۰-۹०-९！-～\U0001D400-\U0001D7FF])",
+    # Most characters are Latin, and one look at that range spares them the long list.
+    rf"|(?P<letter>(?=[^\x00-\xAC\xAE-\u024F])[Α-ωЀ-ԯ！-～\U0001D400-\U0001D7FF{_DIGITS}{INVISIBLE}])",
     re.IGNORECASE)
 
 Span = tuple[str, int, int]
@@ -99,17 +108,20 @@ def plain_spans(text: str) -> list[Span]:
 
 
 def _plain(letter: str) -> str:
-    """The ASCII character that a letter or digit stands for, or itself."""
+    """The ASCII character that a letter or digit stands for, nothing for one
+    without width, or else the letter itself."""
+    if letter in INVISIBLE:
+        return ""
     found = LOOKALIKES.get(letter) or unicodedata.normalize("NFKC", letter)
     if not found.isascii() and (digit := unicodedata.digit(letter, None)) is not None:
         found = str(digit)
     return found if len(found) == 1 and found.isascii() else letter
 
 
-def _names_mailbox(before: str) -> bool:
-    """Whether the last word before "at" and a web site can be a mailbox."""
+def _names_mailbox(before: str, prose: re.Pattern) -> bool:
+    """Whether the last word before "at" and a site can be a mailbox."""
     word = _LAST_WORD.search(before)
-    return word is not None and not _PROSE.fullmatch(word[0])
+    return word is not None and not prose.fullmatch(word[0])
 
 
 def normalise(text: str) -> tuple[str, list[int], list[int], list[int]] | None:
@@ -117,7 +129,7 @@ def normalise(text: str) -> tuple[str, list[int], list[int], list[int]] | None:
 
     The copy is made of parts. For each part come its start in the copy, and
     its start and length in the source; a replaced part has one character in
-    the copy, every other part is as long as in the source.
+    the copy, or none, and every other part is as long as in the source.
     """
     parts, starts, sources, lengths = [], [], [], []
     size = at = 0
@@ -133,7 +145,8 @@ def normalise(text: str) -> tuple[str, list[int], list[int], list[int]] | None:
 
     for m in _DISGUISE.finditer(text):
         kind, unit = m.lastgroup, m[0]
-        if kind == "site" and not _names_mailbox(text[max(0, m.start() - 64) : m.start()]):
+        prose = _PROSE if kind == "site" else _HAPPENING if unit.lower() == " at " else None
+        if prose and not _names_mailbox(text[max(0, m.start() - 64) : m.start()], prose):
             continue
         new = {"at": "@", "site": "@", "dot": ".", "plus": "+"}.get(kind) or (
             str(DIGIT_WORDS.index(unit.lower())) if kind == "digit" else _plain(unit))

@@ -46,6 +46,12 @@ def test_plain_spans_equal_the_patterns(text):
     ("call plus four nine three zero one two three four five six", "plus four nine three zero one two three four five six"),
     ("card four one one one 1111 1111 one one one one.", "four one one one 1111 1111 one one one one"),
     ("٤١١١ 1111 1111 1111", "٤١١١ 1111 1111 1111"),
+    ("x кaтe@example.com", "кaтe@example.com"),  # a Cyrillic k and t
+    ("mail jane\u200b@example.com", "jane\u200b@example.com"),
+    ("host ๑๐.๐.๐.๗ up", "๑๐.๐.๐.๗"),
+    ("jane at a dot b dot c dot d dot e dot f dot com", "jane at a dot b dot c dot d dot e dot f dot com"),
+    ("mail jane at a.b.c.d.e.f.example.com", "jane at a.b.c.d.e.f.example.com"),
+    ("mail booking at example dot com", "booking at example dot com"),
 ])
 def test_disguises_map_back_to_the_source(text, found):
     plain, more = privacy.find_spans(text)
@@ -55,6 +61,7 @@ def test_disguises_map_back_to_the_source(text, found):
 
 @pytest.mark.parametrize("text", [
     "Read more at example.com, available at example.org.", "We arrive at home.Then we look at a dot in it.",
+    "the meeting at bank dot com", "a soft\u00adhyphen and a zero\u200bwidth space, 42 ٤٢",
     None, "", "Look at example.com or at the dot on one two three.", "one, two at four dot", "ab@cd", "é" * 10])
 def test_clean_texts_stay(text):
     assert privacy.find_spans(text) == ([], [])
@@ -62,7 +69,7 @@ def test_clean_texts_stay(text):
 
 
 def test_long_runs_take_linear_time():
-    for unit in ("a", "1", "1.", "+1", " at ", "a at b.", "a at b dot ", "one ", "(", " ", "a@", "1 "):
+    for unit in ("a", "1", "1.", "+1", " at ", "a at b.", "a at b dot ", " dot b", "a at b dot b dot b", "at b.b.b.b", "\u200b", "one ", "(", " ", "a@", "1 "):
         privacy.find_spans(unit * 100_000)
 
 
