@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from fleetlog import schemas
 from fleetlog.functions.time import day_of, hour_of
 from fleetlog.operators import analytics, coverage, detect, ingest, issues as issue_ops
+from fleetlog.sources.entry_table import EntryTable
 from fleetlog.sources.ranges import RangeTable
 from fleetlog.sources.sinks import numbered_folders, read_stored
 from fleetlog.streaming.common import touched_days, write_batch
@@ -36,10 +37,11 @@ VIEWS = ("hourly_error_rate", "error_summary", "issues", "progress")
 
 
 class LogStream:
-    """Per-batch logic of the log stream, writing under ``out_dir``."""
+    """Per-batch logic of the log stream, writing under ``out_dir``. Entries can
+    go to a managed table instead, which can be compacted meanwhile."""
 
-    def __init__(self, out_dir: str, views: tuple[str, ...] = ()):
-        self.out_dir = out_dir
+    def __init__(self, out_dir: str, views: tuple[str, ...] = (), entries_table: str | None = None):
+        self.out_dir, self.entries_table = out_dir, entries_table
         self.views = views
         self._steps = {"hourly_error_rate": self._hours, "error_summary": self._messages, "issues": self._issues}
         self.paths = {
@@ -52,6 +54,8 @@ class LogStream:
     # -- reading the sinks ------------------------------------------------------
 
     def entries(self, spark: SparkSession) -> DataFrame:
+        if self.entries_table:
+            return EntryTable(spark, self.entries_table).read()
         return read_stored(spark, self.paths["log_entries"], schemas.LOG_ENTRIES, batches=True)
 
     def progress(self, spark: SparkSession) -> DataFrame:
@@ -77,7 +81,10 @@ class LogStream:
         try:
             entries = ingest.accepted(parsed.drop("batch_id")).withColumn("batch_id", F.lit(batch_id))
             entries = entries.withColumn("log_date", day_of(F.col("log_timestamp")))
-            write_batch(entries, self.paths["log_entries"], ["log_date", "batch_id"], POSITION_KEYS)
+            if self.entries_table:
+                EntryTable(spark, self.entries_table).add(entries.withColumn("created_at", F.localtimestamp()), batch_id)
+            else:
+                write_batch(entries, self.paths["log_entries"], ["log_date", "batch_id"], POSITION_KEYS)
             # The entries' write has stored the parsed batch; what follows is small
             # and independent, so its jobs run side by side.
             steps = [self._rejects, self._ranges, *(self._steps[view] for view in self.views if view != "progress")]
@@ -186,13 +193,13 @@ def previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFram
 
 
 def start_log_stream(lines: DataFrame, out_dir: str, checkpoint: str, views: tuple[str, ...] = (),
-                     trigger: dict | None = None):
+                     trigger: dict | None = None, entries_table: str | None = None):
     """Start the log stream over a streaming DataFrame of deliveries.
 
     ``trigger`` defaults to a micro-batch every 5 seconds, the collector's
     poll interval; pass ``{"availableNow": True}`` to drain the input and stop.
     """
-    job = LogStream(out_dir, views)
+    job = LogStream(out_dir, views, entries_table)
     writer = lines.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
     query = writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
     return job, query

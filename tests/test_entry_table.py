@@ -10,6 +10,7 @@ import pytest
 from fleetlog.operators import ingest
 from fleetlog.plans import jobs
 from fleetlog.sources.entry_table import EntryTable
+from fleetlog.streaming.logs import LogStream
 from tests.helpers import entry_lines, lines_df
 
 
@@ -91,3 +92,16 @@ def test_lines_are_added_once_and_reports_read_the_table(spark, table):
     for _ in range(2):
         jobs.add_lines(lines, table.name)
     assert jobs.read_entries(spark, table.name).count() == 4
+
+
+def test_a_stream_writes_to_a_table_that_is_compacted(spark, table, tmp_path):
+    job = LogStream(str(tmp_path), entries_table=table.name)
+    lines = lines_df(spark, entry_lines(9, "INFO", "API", "ok"))
+    for batch in range(3):
+        job(lines.filter(f"byte_offset < {(batch + 1) * 3 * 42}"), batch)
+        if batch == 1:
+            assert table.compact() == ["2026-03-01"]
+            job(lines.filter("byte_offset < 252"), 1)  # the last batch again
+    assert job.entries(spark).count() == 9 and len(table.parts()) == 3
+    table.compact()
+    assert job.entries(spark).count() == 9 and len(table.parts()) == 1
