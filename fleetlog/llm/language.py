@@ -114,14 +114,16 @@ def learn(labelled: DataFrame, text: str = "text", language: str = "lang", per_l
     no network.
 
     The number of a language's texts tells how small a hash must be to be
-    drawn, so only about twice as many texts as needed are put in order."""
+    drawn, so only about twice as many texts as needed are shuffled. There is
+    one such number for each language, of which the network has a row too."""
     texts = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).filter("lang is not null and length(text) > 0")
     draw = F.xxhash64("text")
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - most_bytes + 1, F.lit(1)))
     order = Window.partitionBy("lang").orderBy("draw", "text")
     counts = texts.groupBy("lang").agg(F.count(F.lit(1)).alias("all"))
     sample = (
-        texts.join(counts, "lang").filter(F.pmod(F.hash("text"), F.col("all")) < 2 * per_language).select("lang", draw.alias("draw"), F.col("text").substr(start.cast("int"), F.lit(most_bytes)).alias("text"))
+        texts.join(F.broadcast(counts), "lang").filter(F.pmod(F.hash("text"), F.col("all")) < 2 * per_language)
+        .select("lang", draw.alias("draw"), F.col("text").substr(start.cast("int"), F.lit(most_bytes)).alias("text"))
         .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).orderBy("lang", "n").collect())
     return train([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
 
