@@ -61,3 +61,14 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([(1, "x", 2)], "doc_id long, text string, n_spans int")
     assert suffixes.remove_repeats(docs.limit(0)).count() == 0
     assert suffixes.remove_repeats(docs).first()["n_spans"] == 0
+
+
+def test_later_copies_of_a_text_stay_out_of_the_search(spark, monkeypatch):
+    text = "".join(random.Random(5).choices("abcdefgh", k=400))
+    searched = []
+    search = suffixes._search
+    monkeypatch.setattr(suffixes, "_search", lambda docs, *rest: searched.extend(docs.collect()) or search(docs, *rest))
+    docs = [(i, text) for i in range(20)] + [(3, text), (0, text), (None, text), (30, "x" + text), (31, "short"), (32, "short")]
+    found = suffixes.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(4), bits=18).collect()
+    assert sorted(((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept_bytes"])) for r in found), key=str) == directly(docs, 50)
+    assert sorted(str(r["doc_id"]) for r in searched) == ["0", "0", "30", "31", "32", "None"]
