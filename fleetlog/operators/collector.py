@@ -19,16 +19,26 @@ def _line_end(offset: str = "byte_offset", value: str = "value"):
 def scan_log_files(lines: DataFrame) -> DataFrame:
     """One row per file: name, whether it is an application log, distinct
     lines, deliveries, size in bytes and first/last read time."""
-    # max_by on a fixed-width value keeps the aggregation buffers hashable.
+    # Dealt out by position first: a task groups its share of the positions,
+    # not all lines of the input that it reads.
+    positions = (
+        lines.select("file_path", "byte_offset", "host", "read_at", F.octet_length("value").alias("_size"))
+        .repartition("file_path", "byte_offset")
+        .groupBy("file_path", "byte_offset")
+        .agg(
+            F.max("host").alias("host"), F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_size"),
+            F.min("read_at").alias("_first"), F.max("read_at").alias("_last"),
+        )
+    )
     return (
-        lines.groupBy("file_path")
+        positions.groupBy("file_path")
         .agg(
             F.max("host").alias("host"),
-            F.count_distinct("byte_offset").alias("lines"),
-            F.count(F.lit(1)).alias("deliveries"),
-            (F.max("byte_offset") + F.max_by(F.octet_length("value"), "byte_offset") + F.lit(1)).alias("size_bytes"),
-            F.min("read_at").alias("first_read"),
-            F.max("read_at").alias("last_read"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("_rows").alias("deliveries"),
+            (F.max("byte_offset") + F.max_by("_size", "byte_offset") + F.lit(1)).alias("size_bytes"),
+            F.min("_first").alias("first_read"),
+            F.max("_last").alias("last_read"),
         )
         .select(
             "file_path",

@@ -90,3 +90,10 @@ def test_removal_of_repeats_shuffles_no_line_text(spark):
     project = next(line for line in mapped if "Project [" in line)
     columns = project[project.index("["):].split(" AS reject_reason")[0].split(", ")
     assert "log_level" in project and not any(c.startswith(("value#", "message#")) for c in columns)
+
+
+def test_file_inventory_groups_no_lines_before_the_shuffle(spark):
+    """Lines are dealt out by position before any step that keeps them in memory."""
+    plan = _plan(Q.scan_log_files(spark, tables_dir("sf0.001")))
+    below = plan[plan.rindex("Exchange hashpartitioning(file_path"):]
+    assert "FileScan" in below and not [node for node in ("Sort", "Aggregate", "Window") if node in below]
