@@ -436,7 +436,8 @@ def erase_user(spark: SparkSession, d: str, user_id: int = 4242) -> DataFrame:
         entries.add(jobs.stamped(ingest.ingest_entries(lines)), 0)
         rejects.add(ingest.log_rejects(lines).withColumn("log_date", F.to_date("read_at")), 0)
         jobs.erase_user_job(entries, rejects, user_id)
-        write_partitions(entries.read(), os.path.join(out, "log_entries"), ["log_date"])
+        # The table's files hold one date each, so they are copied as they lie.
+        entries.read().write.partitionBy("log_date").parquet(os.path.join(out, "log_entries"))
     finally:
         entries.drop()
         rejects.drop()

@@ -104,12 +104,15 @@ class EntryTable:
         self._drop(self._hidden(self.parts()))
         parts = self.parts()
         dates = sorted({p.date for p in parts if any(p.date == q.date and p != q for q in parts)})
-        self._rewrite(dates, lambda rows: rows)
+        order = ["log_date", self.time, "file_path", "byte_offset"]
+        self._rewrite(dates, lambda rows: rows.repartitionByRange(*order).sortWithinPartitions(*order))
         return dates
 
     def change(self, concerned: Column, change: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Rewrite the dates that have ``concerned`` rows with ``change`` applied
-        to all their rows, and delete the files before. Returns the dates."""
+        to all their rows, and delete the files before. Returns the dates.
+
+        Rows stay in the file order they have, so none is shuffled."""
         self._drop(self._hidden(self.parts()))
         dates = sorted(str(r[0]) for r in self.read().filter(concerned).select("log_date").distinct().collect())
         self._rewrite(dates, change)
@@ -125,8 +128,7 @@ class EntryTable:
         # Read by path, as Spark does not write to a table that the same query reads.
         folders = [f"{self.location()}/{p.folder()}" for p in parts if p.date in dates]
         rows = self.spark.read.schema(self.columns).option("basePath", self.location()).parquet(*folders)
-        order = ["log_date", self.time, "file_path", "byte_offset"]
-        self._write(change(rows).repartitionByRange(*order).sortWithinPartitions(*order), first, last)
+        self._write(change(rows), first, last)
         self._drop(self._hidden(self.parts()))
 
     def drop_before(self, date: str) -> None:

@@ -6,6 +6,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlog.operators import ingest
 from fleetlog.plans import jobs
@@ -105,3 +106,13 @@ def test_a_stream_writes_to_a_table_that_is_compacted(spark, table, tmp_path):
     assert job.entries(spark).count() == 9 and len(table.parts()) == 3
     table.compact()
     assert job.entries(spark).count() == 9 and len(table.parts()) == 1
+
+
+def test_a_change_moves_no_entry_to_another_task(spark, table, monkeypatch):
+    table.add(entries(spark, 0), 0)
+    plans, write = [], EntryTable._write
+    monkeypatch.setattr(EntryTable, "_write", lambda self, rows, first, last: (
+        plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(self, rows, first, last)))
+    dates = table.change(F.to_date("log_timestamp") == "2026-03-02", lambda rows: rows.withColumn("message", F.lit("changed")))
+    assert dates == ["2026-03-02"] and len(plans) == 1 and "Exchange" not in plans[0]
+    assert [m for _, m, _ in stored(table)] == ["load 0"] * 2 + ["changed"] * 2 + ["load 0"] * 2
