@@ -40,7 +40,10 @@ import json
 import os
 import re
 import sys
+from bisect import bisect_left
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
@@ -49,6 +52,8 @@ SCHEMA = "host string, file_path string, byte_offset bigint, read_at timestamp_n
 # <root>/<host>/<worker>/<file>.
 DEFAULT_HOST_PATTERN = r".*/([^/]+)/[^/]+/[^/]+$"
 DEFAULT_PARTITION_BYTES = 64 << 20
+#: About as many bytes of lines are handed to Spark at once.
+BLOCK_BYTES = 1 << 20
 
 
 #: Bytes from one content of a file to the next in the offsets of its lines.
@@ -117,8 +122,17 @@ def _split(path: str, start: int, end: int, size: int, generation: int = 1, mark
     return [FileRange(path, s, min(s + size, end), start, generation, mark) for s in range(start, end, size)]
 
 
+def _text(lines: list[bytes]) -> pa.Array:
+    """Lines without their newlines; bytes that are not UTF-8 are replaced."""
+    values = [line[:-1] for line in lines]
+    try:
+        return pa.array(values, pa.binary()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([value.decode("utf-8", errors="replace") for value in values], pa.string())
+
+
 def _read_range(part: FileRange, host_re: str):
-    """Lines whose first byte lies in ``[part.start, part.end)``."""
+    """Record batches of the lines whose first byte lies in ``[part.start, part.end)``."""
     m = re.match(host_re, part.path)
     host = m.group(1) if m else ""
     read_at = _dt.datetime.now()
@@ -134,12 +148,20 @@ def _read_range(part: FileRange, host_re: str):
             f.seek(pos - 1)
             if f.read(1) != b"\n":
                 pos += len(f.readline())
-        while pos < part.end:
-            line = f.readline()
-            if not line.endswith(b"\n"):
-                break
-            yield (host, part.path, base + pos, read_at, line[:-1].decode("utf-8", errors="replace"))
-            pos += len(line)
+        complete = True
+        while complete and pos < part.end:
+            lines = f.readlines(BLOCK_BYTES)
+            complete = bool(lines) and lines[-1].endswith(b"\n")
+            if not complete:
+                lines = lines[:-1]
+            starts = list(accumulate(map(len, lines), initial=base + pos))
+            n = bisect_left(starts, base + part.end, hi=len(lines))
+            if n:
+                yield pa.record_batch({
+                    "host": pa.repeat(host, n), "file_path": pa.repeat(part.path, n), "byte_offset": pa.array(starts[:n], pa.int64()),
+                    "read_at": pa.repeat(pa.scalar(read_at, pa.timestamp("us")), n), "value": _text(lines[:n]),
+                })
+            pos = starts[n] - base
 
 
 class _Options:

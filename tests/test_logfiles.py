@@ -128,3 +128,21 @@ def test_only_changed_files_are_opened(monkeypatch):
     _append(paths[1], "another\n")
     offset = logfiles.LogFilesStreamReader(options).latestOffset()  # after a restart
     assert opened == [*paths, paths[1]] and offset["files"][paths[1]]["end"] == 15
+
+
+def test_lines_are_read_in_blocks(monkeypatch):
+    from fleetlog.sources import logfiles
+
+    root = tempfile.mkdtemp(prefix="fleetlog-blocks-")
+    # One line is deliberately not UTF-8.
+    lines = [b"line %d" % i for i in range(40)] + [b"bad \xff byte", b""] + [b"y" * 90] * 3
+    with open(os.path.join(root, "app.log"), "wb") as f:
+        f.write(b"".join(line + b"\n" for line in lines) + b"half a line")
+    monkeypatch.setattr(logfiles, "BLOCK_BYTES", 64)
+    for size in ("50", "100000"):
+        reader = logfiles.LogFilesReader({"path": root, "partition_bytes": size})
+        batches = [batch for part in reader.partitions() for batch in reader.read(part)]
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        assert [row["value"] for row in rows] == [line.decode("utf-8", "replace") for line in lines]
+        assert [row["byte_offset"] for row in rows] == [sum(len(x) + 1 for x in lines[:i]) for i in range(len(lines))]
+        assert len(batches) < len(rows) / 2
