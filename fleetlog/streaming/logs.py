@@ -75,7 +75,7 @@ class LogStream:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        app = ingest.app_log_lines(batch).persist()
+        app = ingest.app_log_lines(batch)
         fresh = ingest.first_deliveries(coverage.not_stored(app, self.ranges.read(spark, before=batch_id)))
         parsed = ingest.parse_deliveries(fresh).withColumn("batch_id", F.lit(batch_id)).persist()
         try:
@@ -96,7 +96,6 @@ class LogStream:
                     step.result()
         finally:
             parsed.unpersist()
-            app.unpersist()
 
     def _rejects(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
         # Most polls have no rejected line; skip the write job for them.
@@ -154,30 +153,32 @@ class LogStream:
         """Per-file read progress after this batch: the previous snapshot,
         this batch's deliveries (latest read time) and its new positions
         (lines read, end of the last line) folded in one aggregation; one
-        small row per file.
+        small row per file. Of the deliveries only file, host and time are read
+        again; the raw lines are not kept.
 
         ``end_position`` is the offset just past the greatest delivered line,
         so a reader resumes at the start of the next complete line.
         """
-        none_l, none_t = F.lit(None).cast("bigint"), F.lit(None).cast("timestamp_ntz")
+        none_l = F.lit(None).cast("bigint")
         delivered = lines.select("file_path", "host", F.lit(0).cast("bigint").alias("lines_read"),
                                  none_l.alias("_last_offset"), none_l.alias("end_position"),
                                  F.col("read_at").alias("last_read"))
         new = fresh.select("file_path", "host", F.lit(1).cast("bigint").alias("lines_read"),
                            F.col("byte_offset").alias("_last_offset"),
                            (F.col("byte_offset") + F.octet_length("value") + F.lit(1)).alias("end_position"),
-                           none_t.alias("last_read"))
+                           F.col("read_at").alias("last_read"))
         parts = delivered.unionByName(new)
         prev = previous_snapshot(spark, self.paths["progress"], batch_id)
         if prev is not None:
             parts = parts.unionByName(prev.select(*parts.columns))
-        merged = parts.groupBy("file_path").agg(
-            F.max("host").alias("host"),
+        folded = [
             F.sum("lines_read").alias("lines_read"),
             F.max_by("end_position", "_last_offset").alias("end_position"),
             F.max("last_read").alias("last_read"),
             F.max("_last_offset").alias("_last_offset"),
-        )
+        ]
+        # By host first: a maximum of strings would have every task sort its lines.
+        merged = parts.groupBy("file_path", "host").agg(*folded).groupBy("file_path").agg(F.max("host").alias("host"), *folded)
         self._snapshot(spark, "progress", merged, batch_id)
 
 

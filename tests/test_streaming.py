@@ -139,3 +139,15 @@ def test_a_batch_does_not_read_stored_entries(spark):
     os.rename(entries, entries + "_away")
     job(lines, 1)
     assert job.entries(spark).count() + spark.read.parquet(entries + "_away").count() == 6
+
+
+def test_a_batch_keeps_no_raw_lines(spark, monkeypatch):
+    """While the views are counted, only the parsed lines are cached."""
+    spark.catalog.clearCache()
+    job = LogStream(os.path.join(tempfile.mkdtemp(prefix="fleetlog-cache-"), "out"), ("progress",))
+    cached = spark.sparkContext._jsc.sc().getPersistentRDDs
+    before, during = cached().size(), []
+    monkeypatch.setattr(job, "_rejects", lambda *step: during.append(cached().size()))
+    job(lines_df(spark, entry_lines(3, "INFO", "API", "ok")), 0)
+    assert during == [before + 1]
+    assert job.progress(spark).select("lines_read").collect() == [(3,)]
