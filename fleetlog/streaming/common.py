@@ -3,6 +3,8 @@ per-batch position bookkeeping."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -81,6 +83,22 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str], sort_cols:
     )
 
 
+def persist_in_parts(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``parse`` makes of ``lines``, cached in parts whose size does not
+    grow with the batch. A task reads a cached part whole, whatever columns it needs.
+
+    The lines are dealt out by reading time, as dealing them out without a key
+    would sort them. Spark fits cached parts to their size only if told so.
+    """
+    conf, name = lines.sparkSession.conf, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return parse(lines.hint("rebalance", F.col("read_at"))).persist()
+    finally:
+        conf.set(name, before)
+
+
 def touched_days(df: DataFrame, col: str) -> list:
     """The distinct dates of a batch, for pruning."""
     return [r[0] for r in df.select(col).distinct().collect() if r[0] is not None]

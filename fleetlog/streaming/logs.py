@@ -30,7 +30,7 @@ from fleetlog.operators import analytics, coverage, detect, ingest, issues as is
 from fleetlog.sources.entry_table import EntryTable
 from fleetlog.sources.ranges import RangeTable
 from fleetlog.sources.sinks import numbered_folders, read_stored
-from fleetlog.streaming.common import touched_days, write_batch
+from fleetlog.streaming.common import persist_in_parts, touched_days, write_batch
 
 POSITION_KEYS = ["file_path", "byte_offset"]
 VIEWS = ("hourly_error_rate", "error_summary", "issues", "progress")
@@ -77,7 +77,7 @@ class LogStream:
         spark = batch.sparkSession
         app = ingest.app_log_lines(batch)
         fresh = ingest.first_deliveries(coverage.not_stored(app, self.ranges.read(spark, before=batch_id)))
-        parsed = ingest.parse_deliveries(fresh).withColumn("batch_id", F.lit(batch_id)).persist()
+        parsed = persist_in_parts(fresh, lambda lines: ingest.parse_deliveries(lines).withColumn("batch_id", F.lit(batch_id)))
         try:
             entries = ingest.accepted(parsed.drop("batch_id")).withColumn("batch_id", F.lit(batch_id))
             entries = entries.withColumn("log_date", day_of(F.col("log_timestamp")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.operators import detect, ingest, issues as issue_ops, metrics as metric_ops
 from fleetlog.sources import tables
-from fleetlog.streaming.common import parquet_stream
+from fleetlog.streaming.common import parquet_stream, persist_in_parts
 from fleetlog.streaming.logs import LogStream, latest_snapshot, start_log_stream
 from fleetlog.streaming.metrics import MetricStream, start_metric_stream
 from tests.conftest import tables_dir
@@ -151,3 +151,19 @@ def test_a_batch_keeps_no_raw_lines(spark, monkeypatch):
     job(lines_df(spark, entry_lines(3, "INFO", "API", "ok")), 0)
     assert during == [before + 1]
     assert job.progress(spark).select("lines_read").collect() == [(3,)]
+
+
+def test_parts_of_a_cached_batch_do_not_grow(spark):
+    """A larger batch is cached in more parts, beyond the partitions of a shuffle."""
+    lines = spark.range(200_000).select(F.timestamp_seconds("id").cast("timestamp_ntz").alias("read_at"), F.uuid().alias("value"))
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100k")
+    try:
+        cached = persist_in_parts(lines, lambda rows: rows.withColumn("size", F.length("value")))
+        parts = cached.groupBy(F.spark_partition_id()).count().collect()
+        cached.unpersist()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(parts) > 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(n for _, n in parts) == 200_000 and max(n for _, n in parts) < 10_000
