@@ -72,3 +72,12 @@ def test_later_copies_of_a_text_stay_out_of_the_search(spark, monkeypatch):
     found = suffixes.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(4), bits=18).collect()
     assert sorted(((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept_bytes"])) for r in found), key=str) == directly(docs, 50)
     assert sorted(str(r["doc_id"]) for r in searched) == ["0", "0", "30", "31", "32", "None"]
+
+
+def test_strings_of_one_document_do_not_fill_the_sketch(spark):
+    letters = random.Random(8)
+    texts = ["".join(letters.choices("abcdefghijklmnop", k=2000)) for _ in range(200)]
+    marked = lambda rows: int(np.unpackbits(repeats.repeated_anchors(
+        spark.createDataFrame(rows, "text string").repartition(3), "text", suffixes._units, 50, 24, 18)).sum())
+    assert marked([(t,) for t in texts]) == 0
+    assert 0 < marked([(t,) for t in [*texts, texts[0]]]) < 400
